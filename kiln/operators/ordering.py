@@ -56,10 +56,12 @@ def rank_within_groups(
     ranged = ranged.withColumn(
         _LOCAL, F.col(_LOCAL) - F.col(_PART).cast("long") * F.lit(_SHIFT)
     )
-    per_part = ranged.groupBy(*group_cols, _PART).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min(_LOCAL).alias("_first")
-    )
-    gw = Window.partitionBy(*group_cols).orderBy(_PART)
+    gkeys = [f"_kiln_g{i}" for i in range(len(group_cols))]
+    per_part = ranged.groupBy(
+        *[F.col(c).alias(g) for c, g in zip(group_cols, gkeys)],
+        F.col(_PART).alias("_kiln_p"),
+    ).agg(F.count(F.lit(1)).alias("_cnt"), F.min(_LOCAL).alias("_first"))
+    gw = Window.partitionBy(*gkeys).orderBy("_kiln_p")
     per_part = per_part.withColumn(
         "_offset",
         F.coalesce(
@@ -68,22 +70,17 @@ def rank_within_groups(
     )
     if count_col:
         per_part = per_part.withColumn(
-            count_col, F.sum("_cnt").over(Window.partitionBy(*group_cols))
+            count_col, F.sum("_cnt").over(Window.partitionBy(*gkeys))
         )
     per_part = per_part.drop("_cnt")
-    join_keys = [*group_cols, _PART]
-    cond = [ranged[_PART] == per_part[_PART]] + [
-        ranged[c].eqNullSafe(per_part[c]) for c in group_cols
+    cond = [F.col(_PART) == F.col("_kiln_p")] + [
+        F.col(c).eqNullSafe(F.col(g)) for c, g in zip(group_cols, gkeys)
     ]
     joined = ranged.join(broadcast_if_small(per_part), cond, "inner")
-    out_cols = [ranged[c] for c in df.columns]
-    extra = [
-        (F.col("_offset") + ranged[_LOCAL] - F.col("_first")).cast("long").alias(pos_col)
-    ]
+    extra = [(F.col("_offset") + F.col(_LOCAL) - F.col("_first")).cast("long").alias(pos_col)]
     if count_col:
-        extra.append(per_part[count_col].cast("long").alias(count_col))
-    del join_keys
-    return joined.select(*out_cols, *extra)
+        extra.append(F.col(count_col).cast("long").alias(count_col))
+    return joined.select(*[F.col(c) for c in df.columns], *extra)
 
 
 def with_dense_id(
