@@ -226,3 +226,24 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def split_bad_positions(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good, quarantine): a NULL or repeated position_id is bad, with all its copies.
+
+    Repeats are found with one aggregation (combined map-side); NULL ids are
+    split off before it so they never form one hot group.
+    """
+    nulls = positions.filter(F.col("position_id").isNull())
+    keyed = positions.filter(F.col("position_id").isNotNull())
+    repeated = keyed.groupBy("position_id").count().filter(F.col("count") > 1).select("position_id")
+    good = keyed.join(repeated, "position_id", "left_anti").select(*positions.columns)
+    bad = keyed.join(repeated, "position_id", "left_semi").select(*positions.columns).unionByName(nulls)
+    return good, bad
+
+
+def clustered(df: DataFrame, keys: Sequence[str], num_partitions: int | None = None) -> DataFrame:
+    """Rows laid out for lookups on ``keys``: range-partitioned and sorted within files."""
+    cols = [F.col(k).asc_nulls_last() for k in keys]
+    ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    return ranged.sortWithinPartitions(*cols)

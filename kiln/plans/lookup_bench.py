@@ -1,0 +1,82 @@
+"""Lookup benchmark: concurrent point lookups and roll-ups on plain and clustered layouts.
+
+The store is built once (plain and clustered copies).  For each layout and
+concurrency level, that many driver threads submit Spark queries drawn from
+the generated request table with the weighted query mix, and every query's
+latency and outcome is recorded in the 13-column results form, ready for the
+benchmark analytics.  The plain layout is reported as ``STANDARD`` and the
+clustered one as ``INTERACTIVE``.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import time
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kiln.operators import portfolio as ops
+from kiln.plans.portfolio import build_store
+from kiln.session import new_work_path
+from kiln.sources import files
+from kiln.sources.tables import BENCHMARK_RESULTS, read_table
+
+LAYOUTS = {"STANDARD": ("positions", "securities"), "INTERACTIVE": ("positions_clustered", "securities_clustered")}
+
+
+def _one_query(spark, positions, securities, req, layout, level, thread, mode, run_id, run_ts):
+    started = _dt.datetime.now()
+    t0 = time.perf_counter()
+    error = None
+    try:
+        if req["query_type"] == "POINT_LOOKUP":
+            ops.point_lookup(positions, securities, req["account_id"], req["trade_date"], k=200).collect()
+        else:
+            ops.portfolio_agg(positions, securities, req["account_id"]).collect()
+        ok = True
+    except Exception as exc:
+        ok, error = False, f"{type(exc).__name__}: {exc}"[:500]
+    latency = (time.perf_counter() - t0) * 1000.0
+    ended = _dt.datetime.now()
+    return (run_id, run_ts, f"BENCH_{layout}", layout, level, req["query_type"], thread, started, ended,
+            latency, ok, error, mode)
+
+
+def run_lookup_benchmark(
+    spark: SparkSession,
+    store: dict[str, DataFrame],
+    requests: list[dict],
+    levels: tuple[int, ...] = (1, 2, 4),
+    queries_per_level: int = 8,
+    mode: str = "MIXED",
+) -> DataFrame:
+    """Run the request list at each concurrency level on both layouts; one result row per query."""
+    run_id = uuid.uuid4().hex[:8]
+    run_ts = _dt.datetime.now().replace(microsecond=0)
+    rows = []
+    for layout, (pname, sname) in LAYOUTS.items():
+        positions, securities = store[pname], store[sname]
+        for level in levels:
+            batch = [requests[i % len(requests)] for i in range(queries_per_level)]
+            with ThreadPoolExecutor(max_workers=level) as pool:
+                futs = [
+                    pool.submit(_one_query, spark, positions, securities, r, layout, level, i % level, mode, run_id, run_ts)
+                    for i, r in enumerate(batch)
+                ]
+                rows.extend(f.result() for f in futs)
+    return spark.createDataFrame(rows, BENCHMARK_RESULTS)
+
+
+def lookup_benchmark_run(spark: SparkSession, root: str) -> DataFrame:
+    """Build the store from the tables, then benchmark lookups drawn from generated requests."""
+    positions, securities = read_table(spark, root, "positions"), read_table(spark, root, "securities")
+    work = new_work_path(spark, "lookup_bench")
+    store = build_store(spark, positions, securities, f"{work}/store")
+    reqs = ops.generate_requests(store["positions"], n=64, seed=7)
+    mix = ops.assign_query_mix(reqs, seed=7)
+    sample = reqs.join(mix, "request_id").orderBy("request_id").limit(16)
+    requests = [r.asDict() for r in sample.collect()]
+    results = run_lookup_benchmark(spark, store, requests)
+    return files.materialize(results, f"{work}/results")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kiln.operators import portfolio as ops
+from kiln.session import new_work_path
 from kiln.sources.tables import read_table
 
 
@@ -102,3 +103,42 @@ def batch_point_lookup(spark: SparkSession, root: str) -> DataFrame:
     positions, securities = _pos_sec(spark, root)
     requests = ops.generate_requests(positions, n=100_000, seed=42, as_of="2026-01-09")
     return ops.batch_point_lookup(requests, positions, securities, k=200)
+
+
+def build_store(
+    spark: SparkSession, positions: DataFrame, securities: DataFrame, out_dir: str
+) -> dict[str, DataFrame]:
+    """Validate, compute P&L and write plain and lookup-clustered copies of both tables.
+
+    Returns the written tables read back, the quarantine and a row-count report.
+    """
+    from kiln.sources import files
+
+    good, bad = ops.split_bad_positions(positions)
+    good = ops.with_pnl(good)
+    files.materialize(bad, f"{out_dir}/positions_quarantine")
+    plain = files.materialize(good, f"{out_dir}/positions")
+    files.materialize(securities, f"{out_dir}/securities")
+    files.materialize(ops.clustered(plain, ["account_id", "trade_date"]), f"{out_dir}/positions_clustered")
+    files.materialize(ops.clustered(spark.read.parquet(f"{out_dir}/securities"), ["security_id"]), f"{out_dir}/securities_clustered")
+    names = ["positions", "positions_clustered", "securities", "securities_clustered", "positions_quarantine"]
+    tables = {n: spark.read.parquet(f"{out_dir}/{n}") for n in names}
+    tables["counts"] = ops.table_row_counts(tables)
+    return tables
+
+
+def portfolio_store_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the store from the raw tables; returns the written positions table."""
+    positions, securities = _pos_sec(spark, root)
+    out = build_store(spark, positions, securities, new_work_path(spark, "portfolio_store"))
+    return out["positions"]
+
+
+PORTFOLIO_STORE_BUILD_SQL = """
+SELECT position_id, account_id, security_id, trade_date, quantity, market_value, cost_basis,
+       CAST(market_value - cost_basis AS DECIMAL(12,2)) AS unrealized_pnl
+FROM positions
+WHERE position_id IS NOT NULL
+  AND position_id NOT IN (SELECT position_id FROM positions WHERE position_id IS NOT NULL
+                          GROUP BY position_id HAVING count(*) > 1)
+"""

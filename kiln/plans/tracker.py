@@ -463,3 +463,25 @@ def tracker_sync(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "bundle_feed"), _t(spark, root, "doc_pages"), NOW, new_work_path(spark, "tracker_sync"),
     )
     return res["outcomes"]
+
+
+def _brief_input(spark: SparkSession, root: str) -> DataFrame:
+    registry = _t(spark, root, "registry")
+    cands = tr.brief_candidates(registry, _t(spark, root, "assessments"))
+    return cands.join(registry.select("bcr_id", "description"), "bcr_id", "left")
+
+
+def build_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """Impact-brief prompts for every registered change."""
+    from kiln.operators import briefs
+
+    view = _view(spark, root).select("bcr_id", "title", "category", "effective_impact", "ebd", "description")
+    return briefs.build_prompts(view, "brief")
+
+
+def generate_briefs(spark: SparkSession, root: str) -> DataFrame:
+    """Briefs for the brief candidates with the offline completion; persisted once."""
+    from kiln.operators import briefs
+
+    out = briefs.generate_briefs(_brief_input(spark, root), briefs.offline_brief)
+    return files.materialize(out, new_work_path(spark, "briefs"))
