@@ -2,8 +2,9 @@
 
 Pages arrive already fetched (``doc_pages``: url, status, body).  Parsing is
 done with native column rules from :mod:`kiln.functions.text` over whole
-tables; per-page ordered logic (the category carried down a bundle table) is
-array logic inside one row, so no page is shuffled to parse it.
+tables.  The one piece of ordered logic, the category carried down a bundle
+table, is a running ``last(ignorenulls)`` window over the page's exploded
+rows, so its cost is linear in the rows of a page.
 """
 
 from __future__ import annotations
@@ -114,19 +115,37 @@ def extract_bundle_dates(docs: DataFrame) -> DataFrame:
 
 
 def extract_change_rows(docs: DataFrame, base: str = DOCS_BASE) -> DataFrame:
-    """One row per linked change in each bundle page's tables, numbered from 0."""
+    """One row per linked change in each bundle page's tables, numbered from 0.
+
+    ``docs`` holds one page per ``bundle_id``.  Table rows are exploded in page
+    order; a row's category is the last heading at or above it (``General``
+    before any), carried down by a window over the page's rows.  Only the
+    table rows of bundle pages are shuffled, by bundle.
+    """
     d = tx.bundle_dates(F.col("text"))
-    rows = docs.select(
+    cells = docs.select(
         "bundle_id", d["dbd"].alias("dbd"), d["ebd"].alias("ebd"), d["ge"].alias("ge"),
-        F.posexplode(tx.change_rows(F.col("text"))).alias("position", "_c"),
+        F.posexplode(tx.table_rows(F.col("text"))).alias("_row", "_c"),
+    )
+    parts = tx.row_parts(F.col("_c.c1"), F.col("_c.c2"))
+    marked = cells.select(
+        "bundle_id", "dbd", "ebd", "ge", "_row",
+        *[c.alias(name) for name, c in parts.items()],
     )
+    page = Window.partitionBy("bundle_id").orderBy("_row")
+    above = page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    heading = F.when(F.col("path").isNull(), F.col("heading"))
+    rows = marked.withColumn(
+        "category", F.coalesce(F.last(heading, ignorenulls=True).over(above), F.lit("General"))
+    ).filter(F.col("path").isNotNull())
+    rows = rows.withColumn("position", (F.row_number().over(page) - 1).cast("int"))
     return rows.select(
-        "bundle_id", F.col("position").cast("int").alias("position"),
-        F.concat(F.col("bundle_id"), F.lit("/bcr-"), F.col("_c.num")).alias("bcr_id"),
-        F.col("_c.category").alias("category"),
-        F.concat(F.lit("BCR-"), F.col("_c.num")).alias("title"),
-        F.col("_c.impact").alias("impact"),
-        F.concat(F.lit(base + BUNDLE_PATH), F.col("_c.path")).alias("url"),
+        "bundle_id", "position",
+        F.concat(F.col("bundle_id"), F.lit("/bcr-"), F.col("num")).alias("bcr_id"),
+        "category",
+        F.concat(F.lit("BCR-"), F.col("num")).alias("title"),
+        "impact",
+        F.concat(F.lit(base + BUNDLE_PATH), F.col("path")).alias("url"),
         "dbd", "ebd", "ge",
     )
 

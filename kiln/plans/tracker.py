@@ -408,9 +408,10 @@ def run_sync(
     """
     from kiln.functions.columns import ts_lit
 
-    bundles = tr.sync_bundles(feed)
-    docs = tr.bundle_documents(bundles, pages)
-    parsed = tr.extract_change_rows(docs)
+    bundles = files.materialize(tr.sync_bundles(feed), f"{out_dir}/bundles")
+    # Pages are resolved and parsed once; every later step reads the stored rows.
+    docs = files.materialize(tr.bundle_documents(bundles, pages), f"{out_dir}/bundle_pages")
+    parsed = files.materialize(tr.extract_change_rows(docs), f"{out_dir}/parsed")
     new = mt.new_changes(parsed, registry)
     counts = docs.select("bundle_id", "text").join(
         parsed.groupBy("bundle_id").agg(F.count(F.lit(1)).alias("parsed")), "bundle_id", "left"
