@@ -1,0 +1,100 @@
+"""Synthetic portfolio tables for sizing a lookup benchmark at any scale.
+
+Rows come from ``spark.range`` and every random value is a keyed hash of
+``(seed, row id, column)``, so a table is the same whatever the partitioning
+or the number of executors, and any slice can be regenerated on its own.
+Bounds of the random draws are inclusive.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kiln.functions.columns import date_lit, to_date
+
+# Category cycles of the generated dimensions, in the order rows take them (row i gets entry i mod length).
+ASSET_CLASSES = ["EQUITY", "FIXED_INCOME", "ALTERNATIVES", "CASH", "DERIVATIVES"]
+SECTORS = [
+    "TECHNOLOGY", "HEALTHCARE", "FINANCIALS", "ENERGY", "CONSUMER", "INDUSTRIALS",
+    "UTILITIES", "REAL_ESTATE", "MATERIALS", "TELECOM", "STAPLES",
+]
+CURRENCIES = ["USD", "EUR", "GBP"]
+ACCOUNT_TYPES = ["INSTITUTIONAL", "RETAIL", "PENSION", "ENDOWMENT"]
+ACCOUNT_STATUSES = ["ACTIVE", "ACTIVE", "DORMANT"]
+
+
+def _cycle(values: list[str], i: Column) -> Column:
+    """Entry ``i mod len(values)`` of ``values`` (zero-based ``i``)."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (F.pmod(i, F.lit(len(values))) + 1).cast("int"))
+
+
+def uniform_int(seed: int, key: Column, tag: str, low: int, high: int) -> Column:
+    """Integer drawn uniformly from ``low..high`` inclusive, fixed by (seed, key, tag)."""
+    h = F.xxhash64(F.lit(seed), key, F.lit(tag))
+    return (F.lit(low) + F.pmod(h, F.lit(high - low + 1))).cast("long")
+
+
+def _numbered(spark: SparkSession, n: int, id_col: str) -> DataFrame:
+    return spark.range(0, n).select(F.col("id").alias("_i"), (F.col("id") + 1).alias(id_col))
+
+
+def gen_securities(spark: SparkSession, n: int = 100_000) -> DataFrame:
+    """Securities 1..n: cusip ``SEC-`` + 8-digit id, name, cycled class, sector and currency."""
+    df = _numbered(spark, n, "security_id")
+    i = F.col("_i")
+    return df.select(
+        "security_id",
+        F.concat(F.lit("SEC-"), F.lpad(F.col("security_id").cast("string"), 8, "0")).alias("cusip"),
+        F.concat(F.lit("Security "), F.col("security_id").cast("string")).alias("security_name"),
+        _cycle(ASSET_CLASSES, i).alias("asset_class"),
+        _cycle(SECTORS, i).alias("sector"),
+        _cycle(CURRENCIES, i).alias("currency"),
+    )
+
+
+def gen_accounts(spark: SparkSession, n: int = 1_000_000) -> DataFrame:
+    """Accounts 1..n: number ``ACCT-`` + 10-digit id, cycled type and status."""
+    df = _numbered(spark, n, "account_id")
+    i = F.col("_i")
+    return df.select(
+        "account_id",
+        F.concat(F.lit("ACCT-"), F.lpad(F.col("account_id").cast("string"), 10, "0")).alias("account_number"),
+        _cycle(ACCOUNT_TYPES, i).alias("account_type"),
+        _cycle(ACCOUNT_STATUSES, i).alias("status"),
+    )
+
+
+def gen_positions(
+    spark: SparkSession,
+    n: int = 100_000_000,
+    n_accounts: int = 1_000_000,
+    n_securities: int = 100_000,
+    as_of: _dt.date | str | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """Positions 1..n with uniform account, security, age 0-90 days and amounts.
+
+    Quantity is 1-10,000; market value 1.00-10,000.00 and cost basis
+    0.80-9,000.00 in cents; ``unrealized_pnl`` is 0.00 as generated (see
+    :func:`kiln.operators.portfolio.with_pnl`).
+    """
+    day = date_lit(to_date(as_of)) if as_of is not None else F.current_date()
+    df = spark.range(1, n + 1).withColumnRenamed("id", "position_id")
+    k = F.col("position_id")
+
+    def cents(tag: str, low: int, high: int) -> Column:
+        return (uniform_int(seed, k, tag, low, high).cast("decimal(14,0)") / 100).cast("decimal(12,2)")
+
+    return df.select(
+        "position_id",
+        uniform_int(seed, k, "account", 1, n_accounts).alias("account_id"),
+        uniform_int(seed, k, "security", 1, n_securities).alias("security_id"),
+        F.date_sub(day, uniform_int(seed, k, "age", 0, 90).cast("int")).alias("trade_date"),
+        uniform_int(seed, k, "quantity", 1, 10_000).alias("quantity"),
+        cents("market_value", 100, 1_000_000).alias("market_value"),
+        cents("cost_basis", 80, 900_000).alias("cost_basis"),
+        F.lit(0).cast("decimal(12,2)").alias("unrealized_pnl"),
+    )

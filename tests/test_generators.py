@@ -1,0 +1,54 @@
+"""Generated portfolio tables: cycles, inclusive bounds and partition independence."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from kiln.operators import generators as gen
+from kiln.operators import portfolio as ops
+
+
+def test_securities_cycle_and_codes(spark):
+    rows = gen.gen_securities(spark, 12).orderBy("security_id").collect()
+    assert [r.security_id for r in rows] == list(range(1, 13))
+    assert rows[0].cusip == "SEC-00000001" and rows[0].security_name == "Security 1"
+    assert [r.asset_class for r in rows[:6]] == gen.ASSET_CLASSES + ["EQUITY"]
+    assert [r.sector for r in rows] == gen.SECTORS + [gen.SECTORS[0]]
+    assert [r.currency for r in rows[:4]] == ["USD", "EUR", "GBP", "USD"]
+
+
+def test_accounts_cycle(spark):
+    rows = gen.gen_accounts(spark, 6).orderBy("account_id").collect()
+    assert rows[0].account_number == "ACCT-0000000001"
+    assert [r.account_type for r in rows[:5]] == gen.ACCOUNT_TYPES + ["INSTITUTIONAL"]
+    assert [r.status for r in rows] == ["ACTIVE", "ACTIVE", "DORMANT"] * 2
+
+
+def test_positions_bounds_and_slices(spark):
+    df = gen.gen_positions(spark, 20_000, n_accounts=50, n_securities=7, as_of="2026-01-09", seed=3)
+    s = df.agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("position_id").alias("ids"),
+        F.min("account_id").alias("a0"), F.max("account_id").alias("a1"),
+        F.min("security_id").alias("s0"), F.max("security_id").alias("s1"),
+        F.min("trade_date").alias("d0"), F.max("trade_date").alias("d1"),
+        F.min("quantity").alias("q0"), F.max("quantity").alias("q1"),
+        F.min("market_value").alias("m0"), F.max("market_value").alias("m1"),
+        F.min("cost_basis").alias("c0"), F.max("cost_basis").alias("c1"),
+        F.max(F.abs("unrealized_pnl")).alias("pnl"),
+    ).first()
+    assert s.n == s.ids == 20_000
+    assert (s.a0, s.a1, s.s0, s.s1) == (1, 50, 1, 7)
+    assert str(s.d0) == "2025-10-11" and str(s.d1) == "2026-01-09"
+    assert 1 <= s.q0 and s.q1 <= 10_000
+    assert Decimal("1.00") <= s.m0 and s.m1 <= Decimal("10000.00")
+    assert Decimal("0.80") <= s.c0 and s.c1 <= Decimal("9000.00")
+    assert s.pnl == 0
+    # Values depend on the row id only: a regenerated slice equals the same rows of the whole.
+    whole = df.filter(F.col("position_id").between(100, 140))
+    again = gen.gen_positions(spark, 20_000, n_accounts=50, n_securities=7, as_of="2026-01-09", seed=3)
+    again = again.repartition(7).filter(F.col("position_id").between(100, 140))
+    assert sorted(whole.collect()) == sorted(again.collect())
+    pnl = ops.with_pnl(df).filter(F.col("position_id") == 1).first()
+    assert pnl.unrealized_pnl == pnl.market_value - pnl.cost_basis
