@@ -68,7 +68,7 @@ def filter_results(
 ) -> DataFrame:
     """Rows of one run (default: the greatest run id in string order)."""
     if run_id is None:
-        top = results.agg(F.max("run_id").alias("_run"))
+        top = results.agg(F.max("run_id").alias("_run"))  # one row: safe to broadcast
         out = results.join(F.broadcast(top), results["run_id"] == top["_run"], "left_semi")
     else:
         out = results.filter(F.col("run_id") == F.lit(run_id))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.columns import is_blank, not_true, strip_ws, to_datetime, ts_lit
+from kiln.functions.joins import broadcast_if_small
 from kiln.operators.ordering import with_dense_id
 from kiln.sources.tables import ASSESSMENTS, DETECTION_QUERIES, REGISTRY
 
@@ -93,7 +94,7 @@ def refresh_bundle_status(registry: DataFrame, statuses: DataFrame, parsed: Data
     has_new = new_rows.select("bundle_id").distinct()
     eligible = statuses.join(has_parsed, "bundle_id", "left_semi").join(has_new, "bundle_id", "left_anti")
     el = eligible.select(F.col("bundle_id").alias("_b"), F.col("status").alias("_status"))
-    j = registry.join(F.broadcast(el), F.col("bundle_id") == F.col("_b"), "left")
+    j = registry.join(broadcast_if_small(el), F.col("bundle_id") == F.col("_b"), "left")
     hit = F.col("_b").isNotNull() & not_true(F.col("unbundled"))
     return j.withColumn("bundle_status", F.when(hit, F.col("_status")).otherwise(F.col("bundle_status"))).select(*registry.columns)
 

@@ -53,7 +53,7 @@ def parse_active_bundles(feed: DataFrame, json_col: str = "payload") -> DataFram
 
 def latest_announcement(parsed: DataFrame) -> DataFrame:
     """Rows of the latest announcement that named any bundle."""
-    top = parsed.agg(F.max("fetched_at").alias("_latest"))
+    top = parsed.agg(F.max("fetched_at").alias("_latest"))  # one row: safe to broadcast
     return parsed.join(F.broadcast(top), F.col("fetched_at") == F.col("_latest"), "left_semi")
 
 

@@ -169,5 +169,5 @@ def stream_detect_all(
 def latest_result(spark: SparkSession, result_table: str) -> DataFrame:
     """The newest version of a per-batch result table."""
     versions = spark.read.parquet(result_table)
-    top = versions.agg(F.max("batch").alias("_top"))
+    top = versions.agg(F.max("batch").alias("_top"))  # one row: safe to broadcast
     return versions.join(F.broadcast(top), F.col("batch") == F.col("_top"), "left_semi").drop("batch")
