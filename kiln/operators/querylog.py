@@ -329,3 +329,27 @@ def dense_query_ids(log: DataFrame, start: int = 1) -> DataFrame:
 def as_of_date(value: _dt.date | str) -> Column:
     """Date literal helper for callers building their own filters."""
     return date_lit(to_date(value))
+
+
+def queue_pressure(log: DataFrame) -> DataFrame:
+    """Per warehouse, size and hour: statements, queued and elapsed seconds, queued share.
+
+    A high share of elapsed time spent queued for overload shows an hour in
+    which the warehouse size was too small for its load.  Statements without a
+    warehouse (metadata commands) are left out; a NULL timing counts as a
+    statement but adds no seconds.  The share is NULL when nothing elapsed.
+    """
+    rows = once(log).filter(F.col("warehouse_name").isNotNull())
+    g = rows.groupBy(
+        "warehouse_name", "warehouse_size", F.date_trunc("hour", F.col("start_time")).alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("statements"),
+        F.sum("queued_overload_time").alias("_q"),
+        F.sum("total_elapsed_time").alias("_e"),
+    )
+    return g.select(
+        "warehouse_name", "warehouse_size", "hour", "statements",
+        ms_to_sec(F.col("_q")).alias("queued_sec"),
+        ms_to_sec(F.col("_e")).alias("elapsed_sec"),
+        F.when(F.col("_e") > 0, ratio_half_up(F.col("_q") * F.lit(100), F.col("_e"), 2)).alias("queued_pct"),
+    )

@@ -272,3 +272,20 @@ def with_dense_id(spark: SparkSession, root: str) -> DataFrame:
 WITH_DENSE_ID_SQL = _ONCE + """
 SELECT row_number() OVER (ORDER BY start_time NULLS LAST, query_id) AS row_id, query_id, start_time FROM q
 """
+
+
+def queue_pressure(spark: SparkSession, root: str) -> DataFrame:
+    return ops.queue_pressure(_log(spark, root))
+
+
+QUEUE_PRESSURE_SQL = _ONCE + """
+, g AS (
+  SELECT warehouse_name, warehouse_size, date_trunc('hour', start_time) AS hour, count(*) AS statements,
+         sum(queued_overload_time) AS qs, sum(total_elapsed_time) AS es
+  FROM q WHERE warehouse_name IS NOT NULL GROUP BY ALL)
+SELECT warehouse_name, warehouse_size, hour, statements,
+       """ + _SEC.format(ms="qs") + """ AS queued_sec,
+       """ + _SEC.format(ms="es") + """ AS elapsed_sec,
+       CASE WHEN es > 0 THEN ((qs * 100 * 200 + es) // (2 * es)) / 100.0 END AS queued_pct
+FROM g
+"""

@@ -383,6 +383,21 @@ WHERE rank <= 20
 """
 
 
+def detection_trend(spark: SparkSession, root: str) -> DataFrame:
+    return det.detection_trend(_t(spark, root, "detection_results"))
+
+
+DETECTION_TREND_SQL = """
+WITH r AS (SELECT bcr_id, result_id, run_at, coalesce(affected_count, 0) AS affected_count,
+                  row_number() OVER (PARTITION BY bcr_id ORDER BY run_at NULLS LAST, result_id NULLS LAST) AS run_number
+           FROM detection_results)
+SELECT bcr_id, run_number, result_id, run_at, affected_count,
+       lag(affected_count) OVER (PARTITION BY bcr_id ORDER BY run_number) AS previous_count,
+       affected_count - lag(affected_count) OVER (PARTITION BY bcr_id ORDER BY run_number) AS count_change
+FROM r
+"""
+
+
 def bundle_exposure(spark: SparkSession, root: str) -> DataFrame:
     detections = det.detect_all(_log(spark, root), _t(spark, root, "detection_queries"), days=7, now=NOW)
     return det.bundle_exposure(_active(spark, root), _t(spark, root, "registry"), detections)

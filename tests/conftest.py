@@ -52,6 +52,21 @@ def duck(root):
     con.close()
 
 
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_root):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_root}/{t}.parquet')")
+    yield con
+    con.close()
+
+
 @pytest.fixture()
 def tmp_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

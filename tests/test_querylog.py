@@ -13,7 +13,7 @@ NAMES = [
     "load_timings", "load_summary", "load_detail", "attributed_credits", "reconcile_credits",
     "service_credits_by_type", "top_service_cost_loads", "recent_loads", "tag_cost_summary",
     "scan_query_history", "daily_error_rate", "error_rate_anomalies", "snapshot_error_rates",
-    "snapshot_series", "with_dense_id",
+    "snapshot_series", "with_dense_id", "queue_pressure",
 ]
 
 
@@ -88,3 +88,24 @@ def test_dense_ids_are_gap_free_and_partition_free(spark, root):
     assert a == b
     keys = [(r.start_time, r.query_id) for r in a]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("name", ["queue_pressure", "daily_error_rate", "load_summary"])
+def test_job_matches_sql_on_odd_rows(spark, odd_root, odd_duck, name):
+    assert_matches(getattr(jobs, name)(spark, odd_root), odd_duck, getattr(jobs, f"{name.upper()}_SQL"))
+
+
+def test_queue_pressure_example(spark):
+    t = dt.datetime(2026, 1, 5, 10, 15)
+    rows = [
+        _log_row("a", t, elapsed=3000), _log_row("a", t, elapsed=3000),
+        _log_row("b", t + dt.timedelta(minutes=30), elapsed=1000),
+        _log_row("c", t + dt.timedelta(hours=1), elapsed=None),
+    ]
+    log = spark.createDataFrame(rows, QUERY_HISTORY)
+    log = log.withColumn("queued_overload_time", log["total_elapsed_time"] / 4)
+    log = log.withColumn("queued_overload_time", log["queued_overload_time"].cast("long"))
+    got = {r.hour.hour: r for r in ops.queue_pressure(log).collect()}
+    assert got[10].statements == 2 and got[10].queued_sec == 1.0 and got[10].elapsed_sec == 4.0
+    assert got[10].queued_pct == 25.0
+    assert got[11].statements == 1 and got[11].queued_sec is None and got[11].queued_pct is None

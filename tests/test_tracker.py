@@ -16,6 +16,7 @@ WITH_SQL = [
     "registry_view", "filter_changes", "status_counts", "triage_order", "category_breaks",
     "bundle_impact_counts", "enrichment_candidates", "flag_polluted", "brief_candidates",
     "resolve_documents", "detect_all", "run_detection", "detection_summary", "detection_history",
+    "detection_trend",
 ]
 
 SMOKE = [
@@ -183,3 +184,31 @@ def test_record_detections_appends(spark, root):
     top = old.agg(F.max("result_id")).first()[0]
     assert all(r.result_id > top and r.notes is None and r.run_by == "kit.vale" for r in new.collect())
     assert rows_of(out.join(old.select("result_id"), "result_id", "left_semi")) == rows_of(old)
+
+
+@pytest.mark.parametrize("name", ["detection_trend", "detection_history", "registry_view"])
+def test_job_matches_sql_on_odd_rows(spark, odd_root, odd_duck, name):
+    assert_matches(getattr(jobs, name)(spark, odd_root), odd_duck, getattr(jobs, f"{name.upper()}_SQL"))
+
+
+def test_detection_trend_hot_change(spark):
+    import datetime as dt
+
+    from kiln.operators import detection as det
+    from kiln.sources.tables import DETECTION_RESULTS
+
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [(i, "hot", t0 + dt.timedelta(hours=i), None if i % 7 == 0 else i % 5, None, "s", None, "q", "u")
+            for i in range(1, 301)]
+    rows += [(1000, "cold", t0, 4, None, "s", None, "q", "u"), (1001, "cold", t0, None, None, "s", None, "q", "u")]
+    out = det.detection_trend(spark.createDataFrame(rows, DETECTION_RESULTS).repartition(5))
+    got = {(r.bcr_id, r.run_number): r for r in out.collect()}
+    assert len(got) == 302
+    counts = {i: (0 if i % 7 == 0 else i % 5) for i in range(1, 301)}
+    for i in range(1, 301):
+        r = got[("hot", i)]
+        assert r.result_id == i and r.affected_count == counts[i]
+        prev = counts[i - 1] if i > 1 else None
+        assert r.previous_count == prev
+        assert r.count_change == (None if prev is None else counts[i] - prev)
+    assert (got[("cold", 1)].result_id, got[("cold", 2)].previous_count, got[("cold", 2)].count_change) == (1000, 4, -4)
