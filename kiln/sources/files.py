@@ -138,15 +138,24 @@ def read_staged(
         return StagedRead(rows, rejects)
     if fmt != "csv":
         raise ValueError(f"unknown staged format {fmt!r}")
-    bad = "_corrupt_record"
-    full = T.StructType(list(schema.fields) + [T.StructField(bad, T.StringType())])
-    opts = {**CSV_OPTIONS, **(options or {}), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": bad}
-    raw = spark.read.schema(full).options(**opts).csv(path).withColumn(
-        "_path", F.col("_metadata.file_path")
-    )
-    rows = raw.filter(F.col(bad).isNull()).select(*schema.names)
-    rejects = raw.filter(F.col(bad).isNotNull()).select(
-        F.col("_path").alias("path"), F.col(bad).alias("line")
+    # Fields are read as text and typed with try_cast, so a line whose field
+    # does not parse is told apart by a plain column test (the CSV reader's
+    # corrupt-record column cannot be queried on its own, e.g. by a count).
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    opts = {**CSV_OPTIONS, **(options or {}), "mode": "PERMISSIVE"}
+    raw = spark.read.schema(text).options(**opts).csv(path)
+    typed = {
+        f.name: F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)
+        for f in schema.fields
+    }
+    failed = F.lit(False)
+    for f in schema.fields:
+        if not isinstance(f.dataType, T.StringType):
+            failed = failed | (F.col(f.name).isNotNull() & typed[f.name].isNull())
+    rows = raw.filter(~failed).select(*[c.alias(n) for n, c in typed.items()])
+    rejects = raw.filter(failed).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.to_csv(F.struct(*[F.col(f.name) for f in schema.fields])).alias("line"),
     )
     return StagedRead(rows, rejects)
 
