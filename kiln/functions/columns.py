@@ -115,3 +115,13 @@ def like_ci(text: Column, pattern: Column | str) -> Column:
     """
     pat = F.lit(pattern) if isinstance(pattern, str) else pattern
     return F.ilike(text, pat)
+
+
+def like_lowered(lowered_text: Column, lowered_pattern: Column) -> Column:
+    """SQL LIKE of text and pattern that are both lower-cased already.
+
+    Equal to :func:`like_ci` on the original values.  In a join of many
+    statements with many patterns, lower-casing each side once before the join
+    avoids lower-casing every statement again for every pattern.
+    """
+    return F.like(lowered_text, lowered_pattern)

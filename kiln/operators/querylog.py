@@ -32,8 +32,18 @@ BENCH_TAG = "IT_BENCH_%"
 ACCOUNT_WIDE = "ACCOUNT_WIDE"
 
 
-def once(log: DataFrame) -> DataFrame:
-    """Each ``query_id`` once (re-delivered rows are identical copies)."""
+def once(log: DataFrame, *columns: str) -> DataFrame:
+    """Each statement once (a re-delivered statement arrives as identical rows).
+
+    With ``columns``, the result is the distinct rows of ``query_id`` and those
+    columns: identical copies project to identical rows, so this holds each
+    statement once, and the distinct is a hash aggregation on a few narrow
+    columns, combined map-side before the shuffle.  Without ``columns``, whole
+    rows are kept, one per ``query_id``.
+    """
+    if columns:
+        keep = ["query_id", *[c for c in columns if c != "query_id"]]
+        return log.select(*keep).distinct()
     return log.dropDuplicates(["query_id"])
 
 
@@ -169,7 +179,8 @@ def service_credits_by_type(log: DataFrame, now: _dt.datetime | str, hours: int
             (F.col("start_time") >= _since(now, hours=hours))
             & (F.col("start_time") < ts_lit(to_datetime(now)))
             & (F.col("credits_used_cloud_services") > 0)
-        )
+        ),
+        "query_type", "credits_used_cloud_services",
     )
     agg = rows.groupBy("query_type").agg(
         F.count(F.lit(1)).alias("num_queries"),
@@ -227,7 +238,8 @@ def tag_cost_summary(log: DataFrame, now: _dt.datetime | str, hours: int = 4) ->
             F.col("query_tag").like(BENCH_TAG)
             & (F.col("start_time") > _since(now, hours=hours))
             & (F.col("start_time") < ts_lit(to_datetime(now)))
-        )
+        ),
+        "query_tag", "warehouse_name", "total_elapsed_time",
     )
     return rows.groupBy("query_tag", "warehouse_name").agg(
         F.count(F.lit(1)).alias("query_count"),
@@ -261,7 +273,7 @@ def scan_query_history(
 def daily_error_rate(log: DataFrame, as_of: _dt.date | str, days: int = 30) -> DataFrame:
     """Per day since ``as_of - days`` (today included): statements, errors, percent (2 dp)."""
     start = _dt.datetime.combine(to_date(as_of) - _dt.timedelta(days=days), _dt.time())
-    rows = once(log.filter(F.col("start_time") >= ts_lit(start)))
+    rows = once(log.filter(F.col("start_time") >= ts_lit(start)), "start_time", "error_code")
     agg = rows.groupBy(F.to_date("start_time").alias("day")).agg(
         F.count(F.lit(1)).alias("total"),
         F.count(F.when(F.col("error_code").isNotNull(), 1)).alias("errors"),
@@ -287,7 +299,9 @@ def daily_error_totals(log: DataFrame, as_of: _dt.date | str, days: int = 30) ->
     day0 = to_date(as_of)
     start = _dt.datetime.combine(day0 - _dt.timedelta(days=days), _dt.time())
     end = _dt.datetime.combine(day0, _dt.time())
-    rows = once(log.filter((F.col("start_time") >= ts_lit(start)) & (F.col("start_time") < ts_lit(end))))
+    rows = once(
+        log.filter((F.col("start_time") >= ts_lit(start)) & (F.col("start_time") < ts_lit(end))), "start_time", "error_code"
+    )
     agg = rows.groupBy(F.to_date("start_time").alias("snapshot_date")).agg(
         F.count(F.lit(1)).alias("total_queries"),
         F.count(F.when(F.col("error_code").isNotNull(), 1)).alias("error_count"),
@@ -320,7 +334,7 @@ def snapshot_series(snapshots: DataFrame) -> DataFrame:
 
 def dense_query_ids(log: DataFrame, start: int = 1) -> DataFrame:
     """Gap-free ids for the distinct statements in (start_time, query_id) order."""
-    rows = once(log).select("query_id", "start_time")
+    rows = once(log, "start_time")
     return with_dense_id(
         rows, [F.col("start_time").asc_nulls_last(), F.col("query_id").asc()], id_col="row_id", start=start
     )
@@ -339,7 +353,10 @@ def queue_pressure(log: DataFrame) -> DataFrame:
     warehouse (metadata commands) are left out; a NULL timing counts as a
     statement but adds no seconds.  The share is NULL when nothing elapsed.
     """
-    rows = once(log).filter(F.col("warehouse_name").isNotNull())
+    rows = once(
+        log.filter(F.col("warehouse_name").isNotNull()),
+        "warehouse_name", "warehouse_size", "start_time", "queued_overload_time", "total_elapsed_time",
+    )
     g = rows.groupBy(
         "warehouse_name", "warehouse_size", F.date_trunc("hour", F.col("start_time")).alias("hour")
     ).agg(
