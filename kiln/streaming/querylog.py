@@ -139,8 +139,9 @@ def stream_detect_all(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        stmts = batch.filter(F.col("query_id").isNotNull()).dropDuplicates(["query_id"])
-        m = det.rule_matches(stmts, rs).select("bcr_id", "query_id", "start_time").withColumn(DAY, F.to_date("start_time"))
+        stmts = batch.filter(F.col("query_id").isNotNull())
+        m = det.rule_matches(stmts, rs).select("bcr_id", "query_id", "start_time").distinct()
+        m = m.withColumn(DAY, F.to_date("start_time"))
         stored = _existing(s, matches_table, m.schema)
         if stored is not None:
             days = m.select(DAY).distinct()
