@@ -25,6 +25,7 @@ from kiln.functions.columns import (
     to_datetime,
     ts_lit,
 )
+from kiln.functions.joins import BROADCAST_MAX_ROWS
 from kiln.operators.ordering import with_dense_id
 
 LOAD_TAG = "LOAD_TEST_%"
@@ -262,9 +263,13 @@ def scan_query_history(
         cond = cond & (F.col("start_time") < ts_lit(to_datetime(end)))
     if warehouse_name is not None:
         cond = cond & (F.col("warehouse_name") == F.lit(warehouse_name))
-    rows = once(log.filter(cond))
+    rows = log.filter(cond)
     order = [F.col("start_time").desc_nulls_last(), F.col("query_id").desc()]
-    top = rows.orderBy(*order).limit(limit)
+    # The newest ``limit`` statements are picked on narrow (id, time) rows; only
+    # their copies are then read whole and de-duplicated.
+    keys = once(rows, "start_time").orderBy(*order).limit(limit).select("query_id")
+    keys = F.broadcast(keys) if limit <= BROADCAST_MAX_ROWS else keys
+    top = once(rows.join(keys, "query_id", "left_semi"))
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"), *log.columns
     )
