@@ -71,10 +71,10 @@ def list_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the data files of a folder, as Spark's file sources see them."""
+def data_file_count(spark: SparkSession, path: str) -> int:
+    """Number of data files in a folder, as Spark's file sources see them (contents are not read)."""
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return [r.path for r in df.select("path").collect()]
+    return df.select("path").count()
 
 
 def csv_line_width(df: DataFrame, options: dict[str, str] = CSV_OPTIONS) -> DataFrame:
@@ -196,7 +196,7 @@ def bulk_load(
     """
     if truncate:
         materialize_empty(spark, schema, table)
-    files = len(data_files(spark, stage))
+    files = data_file_count(spark, stage)
     before = table_rows(spark, table)
     report = []
     for call in range(1, calls + 1):
