@@ -83,6 +83,35 @@ def rank_within_groups(
     return joined.select(*[F.col(c) for c in df.columns], *extra)
 
 
+def with_previous(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order: Sequence[Column],
+    value_cols: Sequence[str],
+    prefix: str = "previous_",
+    pos_col: str = "_pos",
+) -> DataFrame:
+    """Add, per row, the values of the row before it in its group (``lag`` by one).
+
+    Rows are numbered within their group by :func:`rank_within_groups` and
+    joined to the row numbered one lower, so a group of any size is spread
+    over many tasks.  The first row of a group gets NULLs.  The zero-based
+    position stays in ``pos_col``.
+    """
+    ranked = rank_within_groups(df, group_cols, order, pos_col=pos_col)
+    gkeys = [f"_kiln_prev_g{i}" for i in range(len(group_cols))]
+    prev = ranked.select(
+        *[F.col(c).alias(g) for c, g in zip(group_cols, gkeys)],
+        (F.col(pos_col) + 1).alias("_kiln_prev_pos"),
+        *[F.col(c).alias(prefix + c) for c in value_cols],
+    )
+    cond = [F.col(pos_col) == F.col("_kiln_prev_pos")] + [
+        F.col(c).eqNullSafe(F.col(g)) for c, g in zip(group_cols, gkeys)
+    ]
+    joined = ranked.join(prev, cond, "left")
+    return joined.select(*df.columns, pos_col, *[prefix + c for c in value_cols])
+
+
 def with_dense_id(
     df: DataFrame,
     order: Sequence[Column],

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kiln.functions import text as tx
 from kiln.functions.columns import is_blank, not_true, strip_ws
 from kiln.functions.joins import broadcast_if_small
-from kiln.operators.ordering import with_dense_id
+from kiln.operators.ordering import with_dense_id, with_previous
 
 DOCS_BASE = "https://docs.example.test"
 BUNDLE_PATH = "/en/release-notes/bcr-bundles/"
@@ -269,9 +269,10 @@ def triage_order(view: DataFrame) -> DataFrame:
 def category_breaks(triaged: DataFrame) -> DataFrame:
     """Mark where the display category changes from the previous row within a bundle."""
     disp = F.when(is_blank(F.col("category")), F.lit("Other")).otherwise(F.col("category"))
-    w = Window.partitionBy("bundle_id").orderBy("triage_order")
-    rows = triaged.withColumn("display_category", disp)
-    prev = F.lag("display_category").over(w)
+    rows = triaged.select("bcr_id", "bundle_id", "triage_order", disp.alias("display_category"))
+    # The previous row of the bundle comes from a join on positions, not one task per bundle.
+    rows = with_previous(rows, ["bundle_id"], [F.col("triage_order").asc()], ["display_category"], prefix="_prev_")
+    prev = F.col("_prev_display_category")
     return rows.select(
         "bcr_id", "bundle_id", "display_category",
         (prev.isNull() | (prev != F.col("display_category"))).alias("is_break"),

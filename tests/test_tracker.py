@@ -186,7 +186,7 @@ def test_record_detections_appends(spark, root):
     assert rows_of(out.join(old.select("result_id"), "result_id", "left_semi")) == rows_of(old)
 
 
-@pytest.mark.parametrize("name", ["detection_trend", "detection_history", "registry_view"])
+@pytest.mark.parametrize("name", ["detection_trend", "detection_history", "registry_view", "category_breaks", "triage_order"])
 def test_job_matches_sql_on_odd_rows(spark, odd_root, odd_duck, name):
     assert_matches(getattr(jobs, name)(spark, odd_root), odd_duck, getattr(jobs, f"{name.upper()}_SQL"))
 
