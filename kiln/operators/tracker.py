@@ -323,6 +323,32 @@ def urgent_changes(view: DataFrame, progress: DataFrame, horizon_days: int = 30)
     return j.select("bcr_id", "bundle_id", "effective_impact", "nonprod_status", F.col("days").cast("int").alias("days"))
 
 
+# Review statuses that close a review; any other status (or none) leaves it open.
+FINAL_STATUSES = ["Confirmed Safe", "N/A"]
+
+
+def review_backlog(view: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per active bundle and owner: reviews still open, with the bundle's default date and days left.
+
+    A review is open while its non-production status is not final.  Changes
+    without an owner are counted under a NULL owner, so nobody's work is lost
+    from the list.  Counts are one grouped aggregate (combined map-side); the
+    active-bundle progress joined to it has one row per bundle.
+    """
+    status = F.col("nonprod_status")
+    rows = view.filter(not_true(F.col("unbundled")) & ~F.coalesce(status, F.lit("")).isin(FINAL_STATUSES))
+    agg = rows.groupBy("bundle_id", "owner").agg(
+        F.count(F.lit(1)).alias("open_reviews"),
+        F.count(F.when(F.col("effective_impact") == "High", 1)).alias("high_open"),
+        F.count(F.when(status == "Action Required", 1)).alias("action_required"),
+        F.count(F.when(status.isin(NOT_STARTED, ""), 1)).alias("not_started"),
+    )
+    dates = broadcast_if_small(progress.select("bundle_id", "ebd", "days"))
+    return agg.join(dates, "bundle_id", "inner").select(
+        "bundle_id", "owner", "ebd", "days", "open_reviews", "high_open", "action_required", "not_started",
+    )
+
+
 def attention_summary(urgent: DataFrame, progress: DataFrame, horizon_days: int = 30) -> DataFrame:
     """One alert row from the urgent changes and the active-bundle progress (a single aggregate)."""
     u = urgent.select(F.lit("u").alias("_src"), "effective_impact", F.lit(None).cast("int").alias("days"), F.lit(0).cast("long").alias("action"))

@@ -210,6 +210,11 @@ def urgent_changes(spark: SparkSession, root: str) -> DataFrame:
     return tr.urgent_changes(_view(spark, root), _progress(spark, root))
 
 
+def review_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Open reviews per active bundle and owner, with the days left to each bundle's default date."""
+    return tr.review_backlog(_view(spark, root), _progress(spark, root))
+
+
 def attention_summary(spark: SparkSession, root: str) -> DataFrame:
     progress = _progress(spark, root)
     return tr.attention_summary(tr.urgent_changes(_view(spark, root), progress), progress)

@@ -25,7 +25,7 @@ SMOKE = [
     "historical_bundles", "markdown_synopsis", "html_synopsis", "extract_bundle_dates",
     "extract_change_rows", "parse_diagnostics", "new_changes", "register_changes", "seed_assessments",
     "refresh_bundle_status", "apply_enrichment", "change_enrichment", "record_detections",
-    "bundle_exposure", "tracker_sync",
+    "bundle_exposure", "tracker_sync", "review_backlog",
 ]
 
 
@@ -212,3 +212,24 @@ def test_detection_trend_hot_change(spark):
         assert r.previous_count == prev
         assert r.count_change == (None if prev is None else counts[i] - prev)
     assert (got[("cold", 1)].result_id, got[("cold", 2)].previous_count, got[("cold", 2)].count_change) == (1000, 4, -4)
+
+
+def test_review_backlog_brute_force(spark, root):
+    view = jobs.registry_view(spark, root).collect()
+    progress = {r.bundle_id: r for r in jobs.bundle_progress(spark, root).collect()}
+    want = {}
+    for r in view:
+        if r.unbundled or (r.nonprod_status or "") in ("Confirmed Safe", "N/A") or r.bundle_id not in progress:
+            continue
+        k = (r.bundle_id, r.owner)
+        c = want.setdefault(k, [0, 0, 0, 0])
+        c[0] += 1
+        c[1] += r.effective_impact == "High"
+        c[2] += r.nonprod_status == "Action Required"
+        c[3] += r.nonprod_status in ("Not Started", "")
+    got = {(r.bundle_id, r.owner): r for r in jobs.review_backlog(spark, root).collect()}
+    assert set(got) == set(want) and want
+    for k, c in want.items():
+        r = got[k]
+        assert [r.open_reviews, r.high_open, r.action_required, r.not_started] == c
+        assert (r.ebd, r.days) == (progress[k[0]].ebd, progress[k[0]].days)
