@@ -84,16 +84,24 @@ def csv_line_width(df: DataFrame, options: dict[str, str] = CSV_OPTIONS) -> Data
     return df.agg(F.max(F.octet_length(line)).alias("width"))
 
 
-def unload_csv(df: DataFrame, path: str, max_file_bytes: int = 2**30) -> DataFrame:
+def unload_csv(df: DataFrame, path: str, max_file_bytes: int = 2**30, writers: int | None = None) -> DataFrame:
     """Overwrite ``path`` with gzip CSV files (header, '"' quoting), capped before compression.
 
     The cap becomes a row limit per file from the widest line of the table, so
-    no file exceeds it.  Returns one ``(path, row_count)`` row per written file
-    (read lazily from the files).
+    no file exceeds it.  Files are written by at least ``writers`` tasks in
+    parallel (default: the cluster's parallelism), so a small table still
+    unloads into several files that later load in parallel; a table that
+    already has that many partitions is written as it is, without a shuffle.
+    Returns one ``(path, row_count)`` row per written file (read lazily from
+    the files).
     """
+    spark = df.sparkSession
     header = len(",".join(df.columns).encode("utf-8")) + 1
     width = csv_line_width(df).first()["width"] or 1
     rows_per_file = max(1, (max_file_bytes - header) // (int(width) + 1))
+    writers = writers or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < writers:
+        df = df.repartition(writers)
     (
         df.write.mode("overwrite")
         .options(**GZIP_CSV)
