@@ -4,18 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension (in rows) that is shipped whole to every executor.
+# Largest side (in rows and in estimated bytes) that is shipped whole to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
+# Estimated bytes per value of a column that is not text or binary.
+_FIXED_WIDTH = 8
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows.
 
-    Above the bound the plain DataFrame is returned and Spark plans a shuffle
-    join (adaptive execution can still pick a broadcast at run time).  The row
-    count is one cheap job over a dimension table.
+def estimated_size(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[int, int]:
+    """(rows, estimated bytes) of ``df``, reading at most ``max_rows + 1`` rows.
+
+    Text and binary columns count their actual byte lengths; other columns
+    count a fixed width each.  One job over the probed rows.
+    """
+    varying = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    fixed = (len(df.schema.fields) - len(varying)) * _FIXED_WIDTH
+    lengths = [F.coalesce(F.octet_length(F.col(c)), F.lit(0)).cast("long") for c in varying]
+    row_bytes = F.lit(fixed).cast("long")
+    for length in lengths:
+        row_bytes = row_bytes + length
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
+    return int(probe["n"]), int(probe["b"] or 0)
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    Above either bound the plain DataFrame is returned and Spark plans a
+    shuffle join (adaptive execution can still pick a broadcast at run time).
+    The probe is one cheap job over a dimension-sized input.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows, size = estimated_size(df, max_rows)
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return df

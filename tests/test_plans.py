@@ -6,6 +6,9 @@ import contextlib
 import io
 import os
 
+from pyspark.sql import functions as F
+
+from kiln.functions.joins import broadcast_if_small, estimated_size
 from kiln.operators import detection as det
 from kiln.operators import portfolio as ops
 from kiln.operators import querylog as qlog
@@ -82,3 +85,18 @@ def test_clustered_layout_answers_like_plain(spark, root, tmp_dir):
     assert rows_of(ops.portfolio_agg(store["positions"], store["securities"], 7)) == rows_of(
         ops.portfolio_agg(store["positions_clustered"], store["securities_clustered"], 7)
     )
+
+
+def test_broadcast_only_below_both_bounds(spark):
+    df = spark.range(0, 1000).select("id", F.repeat(F.lit("x"), 100).alias("t"))
+    assert estimated_size(df) == (1000, 1000 * (8 + 100))
+    small = df.join(broadcast_if_small(df.select("id").limit(10)), "id")
+    assert "BroadcastHashJoin" in plan_of(small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by_rows = df.join(broadcast_if_small(df, max_rows=999), "id")
+        by_bytes = df.join(broadcast_if_small(df, max_bytes=50_000), "id")
+        assert "BroadcastHashJoin" not in plan_of(by_rows)
+        assert "BroadcastHashJoin" not in plan_of(by_bytes)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
