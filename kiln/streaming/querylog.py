@@ -59,13 +59,18 @@ def ingest_query_log(
     """Ingest a log stream into ``table`` with each query_id once; bad rows to ``quarantine``.
 
     Rows without query_id or start_time cannot be keyed or placed in a day and
-    go to the quarantine table.  Late rows, however late, are kept.
+    go to the quarantine table, one folder per micro-batch.  Late rows,
+    however late, are kept.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         bad = batch.filter(F.col("query_id").isNull() | F.col("start_time").isNull())
-        bad.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(quarantine)
+        # One folder per micro-batch: a replayed batch whose bad rows were already
+        # committed (the folder has its success marker) writes them no second time.
+        target = f"{quarantine}/_batch={batch_id}"
+        if not path_exists(s, f"{target}/_SUCCESS"):
+            bad.write.mode("append").parquet(target)
         good = batch.filter(F.col("query_id").isNotNull() & F.col("start_time").isNotNull())
         good = good.dropDuplicates(["query_id"]).withColumn(DAY, F.to_date("start_time"))
         stored = _existing(s, table, good.schema)
