@@ -7,12 +7,13 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from kiln.llm import near_copies as module
 from kiln.llm.components import connected_components
 from kiln.llm.exact_copies import drop_exact_copies, exact_copies
 from kiln.llm.near_copies import _blocks, drop_near_copies, near_copies
-from kiln.llm import near_copies as module
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -111,7 +112,9 @@ def test_empty_tables_give_empty_results(documents):
     assert exact_copies(empty).count() == near_copies(empty).count() == drop_exact_copies(empty).count() == drop_near_copies(empty).count() == 0
 
 
-def test_components_of_chains_stars_and_odd_edges(spark):
+@pytest.mark.parametrize("task_links", [500_000, 20])
+def test_components_of_chains_stars_and_odd_edges(spark, monkeypatch, task_links):
+    monkeypatch.setattr("kiln.llm.components.TASK_LINKS", task_links)
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     found = {tuple(row) for row in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {(i, 0) for i in range(51)} | {(i, 100) for i in range(100, 140)} | {(200, 200), (201, 200)}
