@@ -86,11 +86,6 @@ def ms_to_sec(col: Column, digits: int = 2) -> Column:
     return ratio_half_up(col, F.lit(1000), digits)
 
 
-def round_double_half_up(col: Column, digits: int) -> Column:
-    """Half-up rounding of a double through its exact decimal value."""
-    return F.round(col.cast("decimal(38,18)"), digits).cast("double")
-
-
 def size_rank(col: Column, other: int | None = None) -> Column:
     """Rank of a warehouse size in billing order; ``other`` for any other size."""
     expr = F.lit(other) if other is not None else F.lit(None).cast("int")
@@ -107,6 +102,17 @@ def credits_per_hour(col: Column) -> Column:
     return expr.cast("int")
 
 
+def _plain_backslashes(pattern: Column) -> Column:
+    """A LIKE pattern in which a backslash stands for itself; Spark's LIKE takes it as an escape."""
+    return F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
+
+
+def longest_piece(pattern: Column) -> Column:
+    """The longest run of ordinary characters in a LIKE pattern; every match contains it."""
+    pieces = F.transform(F.split(pattern, "[%_]"), lambda x: F.struct(F.length(x).alias("size"), x.alias("piece")))
+    return F.array_max(pieces)["piece"]
+
+
 def like_ci(text: Column, pattern: Column | str) -> Column:
     """Case-insensitive SQL LIKE (``%`` any run, ``_`` one character).
 
@@ -114,7 +120,7 @@ def like_ci(text: Column, pattern: Column | str) -> Column:
     lower-casing.  ``pattern`` may be a column, e.g. one saved rule per row.
     """
     pat = F.lit(pattern) if isinstance(pattern, str) else pattern
-    return F.ilike(text, pat)
+    return F.ilike(text, _plain_backslashes(pat))
 
 
 def like_lowered(lowered_text: Column, lowered_pattern: Column) -> Column:
@@ -124,4 +130,4 @@ def like_lowered(lowered_text: Column, lowered_pattern: Column) -> Column:
     statements with many patterns, lower-casing each side once before the join
     avoids lower-casing every statement again for every pattern.
     """
-    return F.like(lowered_text, lowered_pattern)
+    return F.like(lowered_text, _plain_backslashes(lowered_pattern))

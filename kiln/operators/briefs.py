@@ -29,14 +29,14 @@ def _line(label: str, value: Column) -> Column:
 def brief_prompt(df: DataFrame) -> Column:
     """Prompt asking for a six-key impact brief of one change."""
     d = F.col("description")
-    before, after, todo = (tx.section(d, s, cap) for s, cap in tx.SECTION_CAPS.items())
+    before, after, todo = (tx.section(d, s) for s in tx.SECTION_CAPS)
     has_sections = (before != "") | (after != "")
-    clean = F.when(F.coalesce(d, F.lit("")) != "", F.when(~tx.is_polluted(d), F.substring(d, 1, 1200)))
+    clean = F.when(F.coalesce(d, F.lit("")) != "", F.when(~tx.is_polluted(d), d))
     body = F.when(
         has_sections,
         F.concat_ws("\n", _line("Before", before), _line("After", after), _line("To do", todo)),
     ).otherwise(F.coalesce(clean, F.col("title")))
-    examples = F.array_join(F.slice(tx.code_examples(d), 1, 4), "\n")
+    examples = F.array_join(tx.code_examples(d, limit=None), "\n")
     ebd = F.when(is_blank(F.col("ebd")), F.lit("TBD")).otherwise(F.col("ebd"))
     keys = "\n".join(f"{k}: ..." for k in BRIEF_KEYS)
     return F.concat_ws(
@@ -55,26 +55,40 @@ def brief_prompt(df: DataFrame) -> Column:
     )
 
 
-def detection_prompt(df: DataFrame) -> Column:
-    """Prompt asking for a query-log condition that finds affected statements."""
+def detection_prompts(df: DataFrame) -> DataFrame:
+    """Requests for queries that find the statements each change affects, with what they are built from.
+
+    ``df`` has ``bcr_id, title, category, effective_impact, ebd, description``.  Every
+    section and code sample goes in whole.  Without a sample or a "before" section the
+    whole description stands in (``fallback`` is ``description``), unless it is site
+    navigation (``missing``).
+    """
     d = F.col("description")
-    secs = [(lab, tx.section(d, s, cap)) for (s, cap), lab in zip(tx.SECTION_CAPS.items(), ("Before", "After", "To do"))]
-    ex = tx.code_examples(d)
-    numbered = F.array_join(F.transform(ex, lambda x, i: F.concat((i + 1).cast("string"), F.lit(". "), x)), "\n")
-    fallback = F.when(
-        (F.size(ex) == 0) & (secs[0][1] == ""),
-        F.when(tx.is_polluted(d), F.lit("(the fetched description is site navigation, not content)")).otherwise(
-            F.substring(F.coalesce(d, F.lit("")), 1, 1200)
-        ),
-    )
-    parts = [F.when(v != "", _line(lab, v)) for lab, v in secs]
-    return F.concat_ws(
+    labels = {"before": "Before", "after": "After", "what_to_do": "To do"}
+    sections = [(label, tx.section(d, name)) for name, label in labels.items()]
+    filled = F.filter(F.array(*[text for _, text in sections]), lambda x: x != "")
+    examples = tx.code_examples(d, limit=None)
+    numbered = F.transform(examples, lambda x, i: F.concat((i + 1).cast("string"), F.lit(". "), x))
+    told = (F.size(examples) > 0) | (sections[0][1] != "") | (F.coalesce(d, F.lit("")) == "")
+    fallback = F.when(~told, F.when(tx.is_polluted(d), "missing").otherwise("description"))
+
+    def known(name: str, otherwise: Column) -> Column:
+        return F.when(F.coalesce(F.col(name), F.lit("")) == "", otherwise).otherwise(F.col(name))
+
+    prompt = F.concat_ws(
         "\n",
-        F.lit("Write one SQL condition on query_text that matches statements affected by this change."),
-        _line("Change", F.col("title")),
-        *parts,
-        F.when(F.size(ex) > 0, F.concat(F.lit("Examples:\n"), numbered)),
-        fallback,
+        F.lit("Write two queries on the query log for this upcoming change: one lists the statements of the last 7 days"
+              " that it affects, the other gives the affected share of all statements."),
+        _line("Change", known("title", F.col("bcr_id"))),
+        F.when(F.col("category") != "", _line("Category", F.col("category"))),
+        _line("Impact", known("effective_impact", F.lit("TBD"))),
+        _line("Default from", known("ebd", F.lit("TBD"))),
+        *[F.when(text != "", _line(label, text)) for label, text in sections],
+        F.when(F.size(examples) > 0, F.concat(F.lit("Examples:\n"), F.array_join(numbered, "\n"))),
+        F.when(fallback == "description", _line("Description", d)).when(fallback == "missing", "The description isn't loaded yet."),
+    )
+    return df.select(
+        "bcr_id", F.size(filled).alias("sections"), F.size(examples).alias("examples"), fallback.alias("fallback"), prompt.alias("prompt")
     )
 
 
@@ -90,7 +104,9 @@ def repair_prompt(df: DataFrame) -> Column:
 
 def build_prompts(df: DataFrame, kind: str = "brief") -> DataFrame:
     """(bcr_id, kind, prompt) for every row of ``df``."""
-    makers = {"brief": brief_prompt, "detection": detection_prompt, "repair": repair_prompt}
+    if kind == "detection":
+        return detection_prompts(df).select("bcr_id", F.lit(kind).alias("kind"), "prompt")
+    makers = {"brief": brief_prompt, "repair": repair_prompt}
     if kind not in makers:
         raise ValueError(f"kind must be one of {PROMPT_KINDS}")
     return df.select("bcr_id", F.lit(kind).alias("kind"), makers[kind](df).alias("prompt"))
@@ -111,23 +127,21 @@ def complete_batches(prompts: DataFrame, complete_fn: Callable[[str], str]) -> D
                     err.append(None)
                 except Exception as exc:
                     out.append(None)
-                    err.append(f"{type(exc).__name__}: {exc}"[:500])
+                    err.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"bcr_id": b["bcr_id"], "response": out, "error": err})
 
     return prompts.select("bcr_id", "prompt").mapInPandas(run, COMPLETION_SCHEMA)
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
-    """Replies to brief maps and stored JSON text; no pairs gives NULL (clears the brief)."""
+    """Add each reply's brief map and stored JSON text; no pairs gives NULL (clears the brief)."""
     m = tx.reply_pairs(F.col("response"))
-    return replies.select("bcr_id", m.alias("brief"), tx.json_text(m).alias("brief_json"), "error")
+    return replies.select("bcr_id", "response", "error", m.alias("brief"), tx.json_text(m).alias("brief_json"))
 
 
 def generate_briefs(candidates: DataFrame, complete_fn: Callable[[str], str]) -> DataFrame:
     """Prompt each candidate, complete, parse: (bcr_id, response, error, brief, brief_json)."""
-    replies = complete_batches(build_prompts(candidates, "brief"), complete_fn)
-    parsed = parse_replies(replies)
-    return replies.join(parsed.drop("error"), "bcr_id", "left")
+    return parse_replies(complete_batches(build_prompts(candidates, "brief"), complete_fn))
 
 
 def offline_brief(prompt: str) -> str:

@@ -10,7 +10,6 @@ write the result as a new table version.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -272,9 +271,3 @@ def add_unbundled(
     new_registry = _cast_to(registry, REGISTRY).unionByName(_cast_to(add, REGISTRY))
     new_assess = seed_assessments(assessments, add.select("bcr_id", "bundle_id"), user, now)
     return Unbundled(new_registry, new_assess, rejected)
-
-
-def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """First row per key in ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kiln.functions.columns import date_lit, to_date
 from kiln.functions.joins import broadcast_if_small
 from kiln.operators.ordering import with_dense_id
+from kiln.session import cut_lineage
 
 SECURITY_ATTRS = ["cusip", "security_name", "asset_class", "sector"]
 POSITION_COLS = [
@@ -236,14 +237,19 @@ def split_bad_positions(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     nulls = positions.filter(F.col("position_id").isNull())
     keyed = positions.filter(F.col("position_id").isNotNull())
-    repeated = keyed.groupBy("position_id").count().filter(F.col("count") > 1).select("position_id")
+    repeated = broadcast_if_small(cut_lineage(
+        keyed.groupBy("position_id").count().filter(F.col("count") > 1).select("position_id")
+    ))
     good = keyed.join(repeated, "position_id", "left_anti").select(*positions.columns)
     bad = keyed.join(repeated, "position_id", "left_semi").select(*positions.columns).unionByName(nulls)
     return good, bad
 
 
 def clustered(df: DataFrame, keys: Sequence[str], num_partitions: int | None = None) -> DataFrame:
-    """Rows laid out for lookups on ``keys``: range-partitioned and sorted within files."""
+    """Rows laid out for lookups on ``keys``: range-partitioned and sorted within files.
+
+    End ``keys`` with a unique column, so that the rows of one common key can be split over files.
+    """
     cols = [F.col(k).asc_nulls_last() for k in keys]
     ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
     return ranged.sortWithinPartitions(*cols)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from kiln.functions.columns import (
     credits_per_hour,
-    date_lit,
     ms_to_sec,
     ratio_half_up,
     size_rank,
@@ -345,11 +344,6 @@ def dense_query_ids(log: DataFrame, start: int = 1) -> DataFrame:
     )
 
 
-def as_of_date(value: _dt.date | str) -> Column:
-    """Date literal helper for callers building their own filters."""
-    return date_lit(to_date(value))
-
-
 def queue_pressure(log: DataFrame) -> DataFrame:
     """Per warehouse, size and hour: statements, queued and elapsed seconds, queued share.
 

@@ -10,7 +10,6 @@ rows, so its cost is linear in the rows of a page.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +38,7 @@ def bundle_status(is_default: Column, is_enabled: Column) -> Column:
 def parse_active_bundles(feed: DataFrame, json_col: str = "payload") -> DataFrame:
     """One row per named bundle of each announcement that is a JSON array."""
     is_array = F.coalesce(strip_ws(F.col(json_col)).startswith("["), F.lit(False))
-    parsed = feed.filter(is_array).select("fetched_at", F.from_json(F.col(json_col), BUNDLE_JSON).alias("_a"))
+    parsed = feed.filter(is_array).select("fetched_at", tx.whole_json(F.col(json_col), BUNDLE_JSON).alias("_a"))
     items = parsed.select("fetched_at", F.posexplode("_a").alias("position", "_e"))
     named = items.filter(F.col("_e.name").isNotNull() & (F.col("_e.name") != ""))
     d = F.coalesce(F.col("_e.isDefault"), F.lit(False))
@@ -411,17 +410,17 @@ def enrichment_candidates(registry: DataFrame, k: int = 50, force: bool = False)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "bcr_id", "docs_url", "fetched_at")
 
 
-def flag_polluted(df: DataFrame, text_col: str = "description", extra_phrases: Sequence[str] = ()) -> DataFrame:
+def flag_polluted(df: DataFrame, text_col: str = "description") -> DataFrame:
     """Navigation-phrase hits and the polluted flag of each row's text."""
     empty = F.col(text_col).isNull() | (F.col(text_col) == "")
-    hits = F.when(empty, F.lit(0)).otherwise(tx.nav_hits(F.col(text_col), extra_phrases=extra_phrases))
-    return df.select("bcr_id", hits.cast("int").alias("hits"), tx.is_polluted(F.col(text_col), extra_phrases).alias("polluted"))
+    hits = F.when(empty, F.lit(0)).otherwise(tx.nav_hits(F.col(text_col)))
+    return df.select("bcr_id", hits.cast("int").alias("hits"), tx.is_polluted(F.col(text_col)).alias("polluted"))
 
 
-def brief_candidates(registry: DataFrame, assessments: DataFrame, extra_phrases: Sequence[str] = ()) -> DataFrame:
+def brief_candidates(registry: DataFrame, assessments: DataFrame) -> DataFrame:
     """Changes with a clean (possibly empty) description and no stored brief."""
     briefed = assessments.filter(F.col("coe_brief").isNotNull()).select("bcr_id")
-    rows = registry.filter(F.col("description").isNotNull() & ~tx.is_polluted(F.col("description"), extra_phrases))
+    rows = registry.filter(F.col("description").isNotNull() & ~tx.is_polluted(F.col("description")))
     rows = rows.join(briefed, "bcr_id", "left_anti")
     over = assessments.select("bcr_id", "impact_override").withColumnRenamed("bcr_id", "_a")
     j = rows.join(over, rows["bcr_id"] == over["_a"], "left")

@@ -38,7 +38,9 @@ def unload_csv(spark: SparkSession, root: str) -> DataFrame:
 def read_staged(spark: SparkSession, root: str) -> DataFrame:
     """Positions unloaded to gzip CSV and read back through the declared schema."""
     stage, _ = _unloaded_positions(spark, root)
-    return files.read_staged(spark, stage, POSITIONS, "csv").rows
+    staged = files.read_staged(spark, stage, POSITIONS, "csv")
+    files.materialize(staged.rejects, f"{stage}_rejects")
+    return staged.rows
 
 
 READ_STAGED_SQL = "SELECT * FROM positions"
@@ -48,7 +50,8 @@ def bulk_load(spark: SparkSession, root: str) -> DataFrame:
     """Truncate, then force-load the unloaded positions five times; the target after it."""
     stage, _ = _unloaded_positions(spark, root)
     target = new_work_path(spark, "bulk_target")
-    files.bulk_load(spark, stage, target, POSITIONS, truncate=True, calls=5)
+    report = files.bulk_load(spark, stage, target, POSITIONS, truncate=True, calls=5)
+    files.materialize(report, f"{target}_report")
     return spark.read.schema(POSITIONS).parquet(target)
 
 
@@ -56,11 +59,11 @@ BULK_LOAD_SQL = " UNION ALL ".join(["SELECT * FROM positions"] * 5)
 
 
 def load_new_files(spark: SparkSession, root: str) -> DataFrame:
-    """Incremental load of a stage in several files, run twice; the second run adds nothing."""
-    stage, _ = _unloaded_positions(spark, root, max_file_bytes=256 * 1024)
+    """Incremental load of a stage, run twice; the second run adds nothing."""
+    stage, _ = _unloaded_positions(spark, root)
     target = new_work_path(spark, "incremental_target")
     checkpoint = new_work_path(spark, "incremental_checkpoint")
-    stream_new_files(spark, stage, target, checkpoint, POSITIONS, max_files_per_trigger=2)
+    stream_new_files(spark, stage, target, checkpoint, POSITIONS)
     return stream_new_files(spark, stage, target, checkpoint, POSITIONS)
 
 
@@ -185,7 +188,9 @@ def sizing_run(
     stage = f"{work}/stage"
     files.unload_csv(payload, stage, max_file_bytes)
     listing = files.list_stage(spark, stage)
-    audit = staging.stage_sizing_audit(listing.withColumnRenamed("path", "name"))
+    # Markers and checksums that writers leave aren't load files.
+    data = listing.filter(~F.substring_index("path", "/", -1).rlike("^[._]"))
+    audit = files.materialize(staging.stage_sizing_audit(data.withColumnRenamed("path", "name")), f"{work}/stage_audit")
     rows, log = [], []
     sc = spark.sparkContext
     for size, conf in sizes.items():

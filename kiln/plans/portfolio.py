@@ -119,11 +119,11 @@ def build_store(
     files.materialize(bad, f"{out_dir}/positions_quarantine")
     plain = files.materialize(good, f"{out_dir}/positions")
     files.materialize(securities, f"{out_dir}/securities")
-    files.materialize(ops.clustered(plain, ["account_id", "trade_date"]), f"{out_dir}/positions_clustered")
+    files.materialize(ops.clustered(plain, ["account_id", "trade_date", "position_id"]), f"{out_dir}/positions_clustered")
     files.materialize(ops.clustered(spark.read.parquet(f"{out_dir}/securities"), ["security_id"]), f"{out_dir}/securities_clustered")
     names = ["positions", "positions_clustered", "securities", "securities_clustered", "positions_quarantine"]
     tables = {n: spark.read.parquet(f"{out_dir}/{n}") for n in names}
-    tables["counts"] = ops.table_row_counts(tables)
+    tables["counts"] = files.materialize(ops.table_row_counts(tables), f"{out_dir}/row_counts")
     return tables
 
 

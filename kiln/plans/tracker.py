@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -307,7 +308,9 @@ def _enrich(spark: SparkSession, registry: DataFrame, pages: DataFrame, force: b
 
 def apply_enrichment(spark: SparkSession, root: str) -> DataFrame:
     res = _enrich(spark, _t(spark, root, "registry"), _t(spark, root, "doc_pages"))
-    return files.materialize(res.registry, new_work_path(spark, "registry"))
+    work = new_work_path(spark, "enrichment")
+    files.materialize(res.attempted.join(F.broadcast(res.updated)), f"{work}/counts")
+    return files.materialize(res.registry, f"{work}/registry")
 
 
 def change_enrichment(spark: SparkSession, root: str) -> DataFrame:
@@ -452,8 +455,16 @@ def run_sync(
     files.materialize(mt.seed_assessments(assessments, registered, SYNC_USER, now), f"{out_dir}/assessments")
     refreshed = mt.refresh_bundle_status(registered, bundles, parsed, new)
     refreshed = files.materialize(refreshed, f"{out_dir}/registry_2")
-    enriched = _enrich(spark, refreshed, pages).registry
-    files.materialize(enriched, f"{out_dir}/registry")
+    # The registry is complete without the backfill, so a failure there is recorded and the sync goes on.
+    error = None
+    try:
+        enriched = _enrich(spark, refreshed, pages)
+        files.materialize(enriched.attempted.join(F.broadcast(enriched.updated)), f"{out_dir}/enrichment_counts")
+        files.materialize(enriched.registry, f"{out_dir}/registry")
+    except PySparkException as failure:
+        error = str(failure)
+        files.materialize(refreshed, f"{out_dir}/registry")
+    files.materialize(spark.createDataFrame([(error,)], "error string"), f"{out_dir}/enrichment_error")
     any_added = outcomes.filter(F.col("outcome") == "added").limit(1).count() > 0
     if any_added:
         settings = settings.filter(F.col("setting_key") != SETTINGS_KEY).unionByName(
@@ -500,6 +511,13 @@ def build_prompts(spark: SparkSession, root: str) -> DataFrame:
     return briefs.build_prompts(view, "brief")
 
 
+def detection_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests for detection queries for every registered change."""
+    from kiln.operators import briefs
+
+    return briefs.detection_prompts(_view(spark, root).select("bcr_id", "title", "category", "effective_impact", "ebd", "description"))
+
+
 def generate_briefs(spark: SparkSession, root: str) -> DataFrame:
     """Briefs for the brief candidates with the offline completion; persisted once."""
     from kiln.operators import briefs

@@ -15,7 +15,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,37 +77,32 @@ def data_file_count(spark: SparkSession, path: str) -> int:
     return df.select("path").count()
 
 
-def csv_line_width(df: DataFrame, options: dict[str, str] = CSV_OPTIONS) -> DataFrame:
-    """One-row DataFrame with the widest CSV line of ``df`` in bytes."""
-    opts = {k: v for k, v in options.items() if k not in ("header", "compression", "multiLine")}
-    line = F.to_csv(F.struct(*[F.col(c) for c in df.columns]), opts)
-    return df.agg(F.max(F.octet_length(line)).alias("width"))
+def _line_bytes(df: DataFrame) -> Column:
+    """Bytes of each row's CSV line."""
+    opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "multiLine")}
+    return F.octet_length(F.to_csv(F.struct(*[F.col(c) for c in df.columns]), opts))
 
 
 def unload_csv(df: DataFrame, path: str, max_file_bytes: int = 2**30, writers: int | None = None) -> DataFrame:
     """Overwrite ``path`` with gzip CSV files (header, '"' quoting), capped before compression.
 
-    The cap becomes a row limit per file from the widest line of the table, so
-    no file exceeds it.  Files are written by at least ``writers`` tasks in
-    parallel (default: the cluster's parallelism), so a small table still
-    unloads into several files that later load in parallel; a table that
-    already has that many partitions is written as it is, without a shuffle.
+    The cap becomes a row limit per file from the widest line, so no file exceeds
+    it.  Lines wider than a thousandth of the cap go to files of their own, so a few
+    of them don't shorten all others.  The table's own partitions write in parallel;
+    with ``writers`` its rows are first dealt to that many tasks.
     Returns one ``(path, row_count)`` row per written file (read lazily from
     the files).
     """
     spark = df.sparkSession
     header = len(",".join(df.columns).encode("utf-8")) + 1
-    width = csv_line_width(df).first()["width"] or 1
-    rows_per_file = max(1, (max_file_bytes - header) // (int(width) + 1))
-    writers = writers or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < writers:
+    wide = _line_bytes(df) > max_file_bytes // 1000
+    if writers:
         df = df.repartition(writers)
-    (
-        df.write.mode("overwrite")
-        .options(**GZIP_CSV)
-        .option("maxRecordsPerFile", rows_per_file)
-        .csv(path)
-    )
+    widths = df.agg(F.max(F.when(~wide, _line_bytes(df))), F.max(F.when(wide, _line_bytes(df)))).first()
+    for mode, rows, width in (("overwrite", df.filter(~wide), widths[0]), ("append", df.filter(wide), widths[1])):
+        if width or mode == "overwrite":
+            rows_per_file = max(1, (max_file_bytes - header) // (int(width or 1) + 1))
+            rows.write.mode(mode).options(**GZIP_CSV).option("maxRecordsPerFile", rows_per_file).csv(path)
     return file_row_counts(df.sparkSession, path)
 
 
@@ -146,26 +141,28 @@ def read_staged(
         return StagedRead(rows, rejects)
     if fmt != "csv":
         raise ValueError(f"unknown staged format {fmt!r}")
-    # Fields are read as text and typed with try_cast, so a line whose field
-    # does not parse is told apart by a plain column test (the CSV reader's
-    # corrupt-record column cannot be queried on its own, e.g. by a count).
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    opts = {**CSV_OPTIONS, **(options or {}), "mode": "PERMISSIVE"}
-    raw = spark.read.schema(text).options(**opts).csv(path)
-    typed = {
-        f.name: F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)
-        for f in schema.fields
-    }
-    failed = F.lit(False)
-    for f in schema.fields:
-        if not isinstance(f.dataType, T.StringType):
-            failed = failed | (F.col(f.name).isNotNull() & typed[f.name].isNull())
-    rows = raw.filter(~failed).select(*[c.alias(n) for n, c in typed.items()])
-    rejects = raw.filter(failed).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.to_csv(F.struct(*[F.col(f.name) for f in schema.fields])).alias("line"),
+    raw = spark.read.schema(with_line(schema)).options(**CSV_OPTIONS, **LINE_OPTION, **(options or {})).csv(path)
+    return split_lines(raw, schema)
+
+
+# Column that holds the text of a line which doesn't fit the declared schema.
+LINE = "_line"
+LINE_OPTION = {"columnNameOfCorruptRecord": LINE, "mode": "PERMISSIVE"}
+
+
+def with_line(schema: T.StructType) -> T.StructType:
+    """``schema`` with room for the text of lines that don't fit it."""
+    return T.StructType([*schema.fields, T.StructField(LINE, T.StringType())])
+
+
+def split_lines(raw: DataFrame, schema: T.StructType) -> StagedRead:
+    """Tell the lines that fit ``schema`` from those with unreadable, missing or extra fields."""
+    # Spark only tries the fields that a query needs, so the test, always true, needs them all.
+    tried = F.hash(*schema.names) >= -(2**31)
+    return StagedRead(
+        raw.filter(F.col(LINE).isNull() & tried).select(*schema.names),
+        raw.filter(F.col(LINE).isNotNull() & tried).select(F.col("_metadata.file_path").alias("path"), F.col(LINE).alias("line")),
     )
-    return StagedRead(rows, rejects)
 
 
 LOAD_REPORT_SCHEMA = T.StructType(
@@ -200,21 +197,23 @@ def bulk_load(
     With ``truncate`` the target is emptied once before the first call, so it
     ends with exactly ``calls`` copies.  Returns one report row per call with
     the rows and files it loaded, the target's rows after it and its seconds.
-    Row counts are observed during the write itself, not by re-reading.
+    Row counts are observed during the write itself, not by re-reading.  Lines that
+    don't fit the schema are written to the table ``<table>_rejects`` on every call.
     """
     if truncate:
         materialize_empty(spark, schema, table)
+    rejects = f"{table}_rejects"
     files = data_file_count(spark, stage)
     before = table_rows(spark, table)
     report = []
     for call in range(1, calls + 1):
         obs = Observation(f"bulk_load_{call}")
-        batch = read_staged(spark, stage, schema, fmt).rows.observe(
-            obs, F.count(F.lit(1)).alias("rows")
-        )
+        staged = read_staged(spark, stage, schema, fmt)
+        batch = staged.rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         t0 = time.perf_counter()
         batch.write.mode("append").parquet(table)
         secs = time.perf_counter() - t0
+        staged.rejects.write.mode("overwrite").parquet(rejects)
         loaded = int(obs.get["rows"])
         before += loaded
         report.append((call, loaded, files, before, secs))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kiln.sources.files import CSV_OPTIONS
+from kiln.sources.files import CSV_OPTIONS, LINE_OPTION, split_lines, with_line
 
 
 def load_new_files(
@@ -23,22 +23,29 @@ def load_new_files(
     fmt: str = "csv",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Append the rows of every staged file not loaded before to ``table``; return the table."""
-    reader = spark.readStream.schema(schema)
+    """Append the rows of every staged file not loaded before to ``table``; return the table.
+
+    Lines that don't fit the schema are appended to ``<table>_rejects`` with their
+    file, by a second stream with its own record of files, so each is kept once too.
+    """
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        src = reader.options(**CSV_OPTIONS).csv(stage)
+        staged = split_lines(reader.schema(with_line(schema)).options(**CSV_OPTIONS, **LINE_OPTION).csv(stage), schema)
+        _append(staged.rejects, f"{table}_rejects", f"{checkpoint}_rejects")
+        _append(staged.rows, table, checkpoint)
     elif fmt == "parquet":
-        src = reader.parquet(stage)
+        _append(reader.schema(schema).parquet(stage), table, checkpoint)
     else:
         raise ValueError(f"unknown staged format {fmt!r}")
+    return spark.read.schema(schema).parquet(table)
+
+
+def _append(rows: DataFrame, table: str, checkpoint: str) -> None:
+    """Append all that a stream has to a table and stop."""
     query = (
-        src.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(table)
+        rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+        .outputMode("append").trigger(availableNow=True).start(table)
     )
     query.awaitTermination()
-    return spark.read.schema(schema).parquet(table)

@@ -18,20 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.functions.joins import broadcast_if_small
 from kiln.operators import detection as det
 from kiln.operators.querylog import ACCOUNT_WIDE, snapshot_rows
+from kiln.session import cut_lineage
 from kiln.sources.files import path_exists
 from kiln.sources.tables import QUERY_HISTORY
 
 DAY = "_day"
 
 
-def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The query log as a stream of Parquet files in arrival order, with the declared schema."""
     reader = spark.readStream.schema(QUERY_HISTORY)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -49,6 +47,12 @@ def _existing(spark: SparkSession, table: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(table) if path_exists(spark, table) else None
 
 
+def _of_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the few days that a batch has; the day folders of others aren't read."""
+    days = [row[0] for row in batch.select(DAY).distinct().collect()]
+    return stored.filter(F.col(DAY).isin(days) if days else F.lit(False))
+
+
 def ingest_query_log(
     spark: SparkSession,
     stream: DataFrame,
@@ -75,8 +79,7 @@ def ingest_query_log(
         good = good.dropDuplicates(["query_id"]).withColumn(DAY, F.to_date("start_time"))
         stored = _existing(s, table, good.schema)
         if stored is not None:
-            days = good.select(DAY).distinct()
-            seen = stored.join(broadcast_if_small(days), DAY, "left_semi").select("query_id", DAY)
+            seen = _of_days(stored, good).select("query_id", DAY)
             good = good.join(seen, ["query_id", DAY], "left_anti")
         good.write.mode("append").partitionBy(DAY).parquet(table)
 
@@ -140,7 +143,7 @@ def stream_detect_all(
     partitions they fall in); the result table is then rebuilt from the stored
     matches, so a replayed batch cannot double-count.
     """
-    rs = det.active_rules(rules).select("bcr_id", "pattern").cache()
+    rs = cut_lineage(det.active_rules(rules).select("bcr_id", "pattern"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -149,8 +152,7 @@ def stream_detect_all(
         m = m.withColumn(DAY, F.to_date("start_time"))
         stored = _existing(s, matches_table, m.schema)
         if stored is not None:
-            days = m.select(DAY).distinct()
-            seen = stored.join(broadcast_if_small(days), DAY, "left_semi").select("bcr_id", "query_id")
+            seen = _of_days(stored, m).select("bcr_id", "query_id")
             m = m.join(seen, ["bcr_id", "query_id"], "left_anti")
         m.write.mode("append").partitionBy(DAY).parquet(matches_table)
         all_m = s.read.schema(m.schema).parquet(matches_table)

@@ -85,3 +85,29 @@ def test_forced_and_incremental_loads(spark, root, tmp_dir):
     assert first.count() == n
     second = load_new_files(spark, stage, inc, ck, POSITIONS)
     assert _same_rows(second, positions)
+
+
+def test_lines_that_do_not_fit_reach_the_rejects_of_every_load(spark, tmp_dir):
+    stage = os.path.join(tmp_dir, "stage")
+    os.makedirs(stage)
+    # Made-up lines for the test: good, unreadable, short, long, good.
+    good = ["1,7,3,2026-01-05,10,100.50,90.25,0.00", "5,7,3,2026-01-05,10,\\N,90.25,0.00"]
+    bad = ["2,7,3,2026-01-05,ten,100.50,90.25,0.00", "3,7,3", "4,7,3,2026-01-05,10,1.00,1.00,0.00,9"]
+    with open(os.path.join(stage, "part-0.csv"), "w") as fh:
+        fh.write("\n".join([",".join(POSITIONS.names), good[0], *bad, good[1]]) + "\n")
+    staged = files.read_staged(spark, stage, POSITIONS)
+    assert staged.rows.count() == 2 and {r.line for r in staged.rejects.collect()} == set(bad)
+    forced, added, checkpoint = (os.path.join(tmp_dir, name) for name in ("forced", "added", "checkpoint"))
+    assert files.bulk_load(spark, stage, forced, POSITIONS, calls=2).agg(F.sum("rows_loaded")).first()[0] == 4
+    for _ in range(2):
+        assert load_new_files(spark, stage, added, checkpoint, POSITIONS).count() == 2
+    for table in (forced, added):
+        rejects = spark.read.parquet(f"{table}_rejects").collect()
+        assert sorted(r.line for r in rejects) == sorted(bad) and all(r.path.endswith("part-0.csv") for r in rejects)
+
+
+def test_one_wide_row_adds_one_file(spark, tmp_dir):
+    rows = spark.range(20_000).select("id", F.when(F.col("id") == 7, F.repeat(F.lit("x"), 1_000_000)).otherwise("y").alias("text")).coalesce(1)
+    stage = os.path.join(tmp_dir, "stage")
+    assert files.unload_csv(rows, stage, max_file_bytes=16 << 20).agg(F.sum("row_count")).first()[0] == 20_000
+    assert files.data_file_count(spark, stage) == 2

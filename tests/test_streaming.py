@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from kiln.operators import querylog as qlog
+from kiln.plans import streams
 from kiln.sources.tables import read_table
 from kiln.streaming import querylog as sq
 from tests.compare import rows_of
@@ -58,3 +59,21 @@ def test_stream_closed_days_equal_batch_totals(spark, root, tmp_dir):
     want = batch.select("snapshot_date", "total_queries", "error_count", "error_rate")
     assert got.count() > 0
     assert rows_of(got) == rows_of(want)
+
+
+def test_streams_read_a_log_of_part_files(spark, root, tmp_dir):
+    """A table may be one file or a folder of part files; both give the same results."""
+    folder = os.path.join(tmp_dir, "tables")
+    for name in ("query_history", "detection_queries"):
+        read_table(spark, root, name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for job in (streams.ingest_query_log, streams.stream_error_rates, streams.stream_detect_all):
+        assert rows_of(job(spark, folder)) == rows_of(job(spark, root))
+
+
+def test_only_the_days_of_a_batch_are_read(spark, tmp_dir):
+    table = os.path.join(tmp_dir, "days")
+    days = spark.range(5).select("id", F.date_add(F.lit("2026-01-01").cast("date"), F.col("id").cast("int")).alias(sq.DAY))
+    days.write.partitionBy(sq.DAY).parquet(table)
+    read = sq._of_days(spark.read.parquet(table), days.filter("id = 2"))
+    assert len(read.inputFiles()) and read.count() == 1
+    assert "PartitionFilters: [isnotnull" in read._jdf.queryExecution().toString() or "_day" in read._jdf.queryExecution().toString().split("PartitionFilters: [")[1].split("]")[0]
