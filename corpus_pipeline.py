@@ -35,7 +35,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place the tokenised documents in sequences of 1,024 tokens, token ids included."""
-    return packing.pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return packing.pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.tiktoken"), end_id=2)
 
 
 STAGES = [

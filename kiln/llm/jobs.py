@@ -48,7 +48,7 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each tokenised document stands in sequences of 1,024 tokens."""
-    return packing.pack_documents(_documents(spark, root), tokenizer_file("byte_bpe_50k.json"), end_id=2, keep_ids=False)
+    return packing.pack_documents(_documents(spark, root), tokenizer_file("byte_bpe_50k.tiktoken"), end_id=2, keep_ids=False)
 
 
 def shard_placement(spark: SparkSession, root: str) -> DataFrame:

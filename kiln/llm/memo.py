@@ -9,7 +9,7 @@ import numpy as np
 from kiln.llm.words import Texts
 
 # Strings remembered by one task before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class Memo:

@@ -8,9 +8,11 @@ in every capacity, where the weighted norm of what stays free is least.
 
 from __future__ import annotations
 
+import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from kiln.llm.memo import Memo
-from kiln.llm.words import IS_SPACE, Texts, chunks
 
 # Pieces that one task packs together; those that fill a sequence alone don't count.
-PACKED_TOGETHER = 20_000
+PACKED_TOGETHER = 10_000
+
+# Pieces that fill a sequence alone are handed on in batches of this many.
+FULL_AT_ONCE = 5_000
 
 
 @dataclass(frozen=True)
@@ -63,27 +66,8 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequence, offset
 
 
-def spaced_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Bounds of runs of white space with what follows up to the next such run.
-
-    Byte-level BPE tokenises each by itself, as its split pattern never joins a
-    character to white space after it.  Next to white space outside ASCII, which the
-    pattern knows too, no cut is made.
-    """
-    data, space = texts.data, IS_SPACE[texts.data]
-    cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[texts.offsets] = True
-    starts = space.copy()
-    starts[1:] &= ~space[:-1]
-    starts[2:] &= (data[1:-1] < 128) | (data[:-2] != 0xC2)
-    starts[3:] &= (data[2:-1] < 128) | (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    cut[:-1] |= starts
-    bounds = np.flatnonzero(cut)
-    return bounds[:-1], bounds[1:]
-
-
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: Capacity = Capacity(), keep_ids: bool = True
+    docs: DataFrame, rank_file: str, end_id: int, capacity: Capacity = Capacity(), keep_ids: bool = True
 ) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset[, ids])`` per piece of each row of ``docs``.
 
@@ -93,35 +77,40 @@ def pack_documents(
     unsigned 32-bit numbers.  A null or empty text is packed as its end mark alone.
     Rows that repeat a ``doc_id`` are packed one by one.
 
+    ``rank_file`` lists the vocabulary as ranks, one base64 token a line.  The name of
+    the special token within a text stands for that token.
+
     Each task packs the documents it reads, up to :data:`PACKED_TOGETHER` at a time,
     so nothing is shuffled and at most one sequence a time is left part-filled.
     """
     if capacity.tokens**2 > capacity.attention or capacity.documents < 1:
         raise ValueError("a full piece exceeds the capacity for attention or documents")
-    docs.sparkSession.sparkContext.addFile(tokenizer_file)
-    name = tokenizer_file.rsplit("/", 1)[-1]
+    docs.sparkSession.sparkContext.addFile(rank_file)
+    name = rank_file.rsplit("/", 1)[-1]
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"] + ["ids"] * keep_ids
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = Memo(_encoder(SparkFiles.get(name)))
+        encode = _encoder(SparkFiles.get(name), end_id)
         # The partition makes the numbers differ between tasks, and a lost task repeats its own.
         numbers = iter(range(TaskContext.get().partitionId() << 40, 1 << 62))
         waiting: list[tuple] = []
         for batch in batches:
-            for first, texts in chunks(batch.column(1)):
-                ids = batch.column(0).slice(first, len(texts)).to_pylist()
-                full = []
-                for doc_id, tokens in zip(ids, _tokens(texts, memo, end_id), strict=True):
-                    head = (len(tokens) - 1) % capacity.tokens + 1
-                    for piece, start in enumerate(range(head - capacity.tokens, len(tokens), capacity.tokens)):
-                        part = tokens[max(start, 0): start + capacity.tokens]
-                        row = (doc_id, piece, max(start, 0), len(part), zlib.crc32(part), part.tobytes() if keep_ids else None)
-                        (full if len(part) == capacity.tokens else waiting).append(row)
-                if full:
+            full: list[tuple] = []
+            for doc_id, text in zip(*batch.columns, strict=True):
+                tokens = encode(text.as_py())
+                head = (len(tokens) - 1) % capacity.tokens + 1
+                for piece, start in enumerate(range(head - capacity.tokens, len(tokens), capacity.tokens)):
+                    part = tokens[max(start, 0): start + capacity.tokens]
+                    row = (doc_id.as_py(), piece, max(start, 0), len(part), zlib.crc32(part), part.tobytes() if keep_ids else None)
+                    (full if len(part) == capacity.tokens else waiting).append(row)
+                if len(full) >= FULL_AT_ONCE:
                     yield batch_of(full, [next(numbers) for _ in full], [0] * len(full))
+                    full = []
                 if len(waiting) >= PACKED_TOGETHER:
                     yield packed(waiting, numbers)
                     waiting = []
+            if full:
+                yield batch_of(full, [next(numbers) for _ in full], [0] * len(full))
         if waiting:
             yield packed(waiting, numbers)
 
@@ -141,26 +130,35 @@ def pack_documents(
     return docs.select("doc_id", "text").mapInArrow(pack, schema + ", ids binary" * keep_ids)
 
 
-def _encoder(tokenizer_file: str):
-    """Token ids of strings by the tokenizer, which runs within the task's own core."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+# How this vocabulary's texts are split before merging, and its one special token.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+
+# White space too long for the split pattern, which fails on a million characters.  But for the last
+# character, which goes with what follows, the pattern would take it whole.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    return lambda spans: [
-        np.array(x.ids, dtype=np.int32)
-        for x in tokenizer.encode_batch_fast([span.decode() for span in spans], add_special_tokens=False)
-    ]
+def _encoder(rank_file: str, end_id: int) -> Callable[[str | None], np.ndarray]:
+    """Token ids of a text, with the end mark, under a byte-level BPE vocabulary given as ranks."""
+    import tiktoken
+
+    with open(rank_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding(
+        os.path.basename(rank_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
+    )
 
+    def encode(text: str | None) -> np.ndarray:
+        text, parts, at = text or "", [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            parts += [encoding.encode_to_numpy(text[at: space.start()], allowed_special="all"), encoding._encode_single_piece(text[space.start(): end])]
+            at = end
+        parts += [encoding.encode_to_numpy(text[at:], allowed_special="all"), [end_id]]
+        return np.concatenate(parts).astype("<u4")
 
-def _tokens(texts: Texts, memo: Memo, end_id: int) -> Iterator[np.ndarray]:
-    """The token ids of each text, with the end mark."""
-    starts, ends = spaced_words(texts)
-    ids, lengths = memo.look_up(texts, starts, ends)
-    sizes = texts.per_text(texts.text_of(starts), lengths)
-    stops = np.cumsum(sizes)
-    for start, stop in zip((stops - sizes).tolist(), stops.tolist(), strict=True):
-        yield np.append(ids[start:stop], end_id).astype("<u4")
+    return encode
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

@@ -59,7 +59,15 @@ class PieceMerger:
         for piece, _ in pieces:
             if len(piece) == 1:
                 self._cost[ord(piece)] = 1
-        self.joined = {ord(c) for piece, _ in pieces if len(piece) > 1 for c in piece}
+        # ASCII characters, and neighbours among them, that no piece holds together.
+        self.apart = np.zeros((256, 256), dtype=bool)
+        self.apart[:128, :128] = True
+        self.alone = np.arange(256) < 128
+        self.alone[32] = False
+        for piece, _ in pieces:
+            marked = piece.replace(SPACE, " ").encode()
+            for left, right in zip(marked, marked[1:], strict=False):
+                self.apart[left, right] = self.alone[left] = self.alone[right] = False
 
     def counts(self, words: list[str]) -> np.ndarray:
         """The number of tokens of each word."""
@@ -135,12 +143,16 @@ def read_pieces(model_file: str) -> list[tuple[str, float]]:
 
 
 def pretokens(texts: Texts, merger: PieceMerger) -> tuple[np.ndarray, np.ndarray]:
-    """Bounds of the pre-tokens: cuts are made before a space that follows another character,
-    and around single-byte characters that no longer piece holds."""
+    """Bounds of the pre-tokens: cuts are made between neighbours that no piece holds together.
+
+    Those are pairs of ASCII characters that the vocabulary doesn't join, and a space
+    behind any other character.
+    """
     data = texts.data
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[texts.offsets] = True
-    alone = np.array([b < 128 and b != 32 and b not in merger.joined for b in range(256)])[data]
+    cut[1:-1] |= merger.apart[data[:-1], data[1:]]
+    alone = merger.alone[data]
     cut[:-1] |= alone
     cut[1:] |= alone
     if not merger.spans_words:
