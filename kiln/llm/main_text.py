@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.llm.batches import map_texts
+
 # Elements whose content is code or data, not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noembed", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -224,4 +226,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     rows = pages.select("page_id", "url", "html")
     schema = rows.select("page_id", "url", F.lit("").alias("text")).schema
-    return rows.mapInArrow(extract, schema).withColumn("n_chars", F.length("text").cast("long"))
+    return map_texts(rows, extract, schema).withColumn("n_chars", F.length("text").cast("long"))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.joins import broadcast_if_small
+from kiln.llm.batches import map_texts
 from kiln.llm.components import connected_components
 from kiln.llm.shingles import band_keys, circulant_minhash, shingle_sets
 from kiln.session import cut_lineage
@@ -55,8 +56,8 @@ def signatures(docs: DataFrame, width: int = 5, bands: int = 25, rows: int = 4)
                     first, held = row, []
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {id_type}, n_shingles long, digest binary, bands array<long>"
+    return map_texts(
+        docs.select("doc_id", "text"), sign, f"doc_id {id_type}, n_shingles long, digest binary, bands array<long>"
     )
 
 

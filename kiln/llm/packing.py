@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from kiln.llm.batches import map_texts
+
 
 # Pieces that one task packs together; those that fill a sequence alone don't count.
 PACKED_TOGETHER = 10_000
 
 # Pieces that fill a sequence alone are handed on in batches of this many.
-FULL_AT_ONCE = 5_000
+FULL_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,7 @@ def pack_documents(
     kinds = [to_arrow_type(docs.schema["doc_id"].dataType), pa.int32(), *[pa.int64()] * 5]
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return docs.select("doc_id", "text").mapInArrow(pack, schema + ", ids binary" * keep_ids)
+    return map_texts(docs.select("doc_id", "text"), pack, schema + ", ids binary" * keep_ids)
 
 
 # How this vocabulary's texts are split before merging, and its one special token.

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.joins import broadcast_if_small
+from kiln.llm.batches import map_texts
 from kiln.llm.words import IS_SPACE, Texts, chunks, mix64
 from kiln.session import cut_lineage
 
@@ -95,7 +96,7 @@ def _with_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     rows = docs.select(F.struct(*keep).alias("doc"), "text")
     schema = rows.select("doc", *[F.lit(0).cast("long").alias(c) for c in COUNTS]).schema
-    return rows.mapInArrow(count, schema)
+    return map_texts(rows, count, schema)
 
 
 def fails_alone() -> Column:

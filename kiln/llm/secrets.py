@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.llm.batches import map_texts
 from kiln.session import cut_lineage
 
 # Repositories of one owner that may hold a live value.
@@ -70,7 +71,7 @@ def _scan(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     names = ["doc_id", "repository", "owner", "spans"]
     rows = docs.select("doc_id", F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"), "text")
     schema = rows.drop("text").withColumn("spans", F.array().cast("array<struct<start:long,stop:long,kind:int,value:binary>>")).schema
-    return rows.mapInArrow(scan, schema).withColumn("row", F.monotonically_increasing_id())
+    return map_texts(rows, scan, schema).withColumn("row", F.monotonically_increasing_id())
 
 
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:

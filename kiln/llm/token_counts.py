@@ -18,6 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.llm.batches import map_texts
 from kiln.llm.memo import Memo
 from kiln.llm.words import Texts, chunks
 
@@ -197,6 +198,6 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        count, f"doc_id {id_type}, n_bytes long, n_tokens long"
+    return map_texts(
+        docs.select("doc_id", "text"), count, f"doc_id {id_type}, n_bytes long, n_tokens long"
     ).withColumn("over_limit", F.col("n_tokens") > limit)

@@ -96,11 +96,14 @@ def chunks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Texts]]
 
     With ``lower`` the letters A to Z are made small.
     """
-    column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
+    if column.null_count:
+        column = column.fill_null("")
+    # Views of the column's own buffers: a batch of long texts isn't copied as a whole.
+    kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
     _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset: column.offset + len(column) + 1]
+    offsets = np.frombuffer(offsets, dtype=kind)[column.offset: column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(column):
