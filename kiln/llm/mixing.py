@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kiln.session import cut_lineage
 
 # Documents of a source that one task adds up at a time.
-SLOT_ROWS = 20_000
+SLOT_ROWS = 5_000
 
 
 def word_count(text: Column | str) -> Column:
