@@ -231,6 +231,19 @@ def recent_loads(log: DataFrame, now: _dt.datetime | str, days: int = 30, k: int
     )
 
 
+def tag_credit_share(attribution: DataFrame) -> DataFrame:
+    """Per day, warehouse and tag: queries, compute credits and their share of the warehouse's day.
+
+    NULL and '' are tags of their own, so that untagged work is charged too.  The
+    share is NULL where a warehouse used nothing that day.
+    """
+    per_tag = attribution.groupBy(F.to_date("start_time").alias("day"), "warehouse_name", "query_tag").agg(
+        F.count(F.lit(1)).alias("queries"), F.sum("credits_attributed_compute").alias("credits")
+    )
+    total = F.sum("credits").over(Window.partitionBy("day", "warehouse_name"))
+    return per_tag.withColumn("share", F.when(total != 0, F.col("credits") / total))
+
+
 def tag_cost_summary(log: DataFrame, now: _dt.datetime | str, hours: int = 4) -> DataFrame:
     """Benchmark-tagged statements strictly within the last ``hours``, per tag and warehouse."""
     rows = once(

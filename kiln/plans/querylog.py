@@ -35,6 +35,19 @@ _LOADS = _ONCE + """
 _SEC = "(({ms} * 2 * 100 + 1000) // 2000) / 100.0"
 
 
+def tag_credit_share(spark: SparkSession, root: str) -> DataFrame:
+    """What each team's tagged work used of every warehouse, day by day."""
+    return ops.tag_credit_share(read_table(spark, root, "query_attribution"))
+
+
+TAG_CREDIT_SHARE_SQL = """
+WITH g AS (SELECT CAST(start_time AS DATE) AS day, warehouse_name, query_tag, count(*) AS queries,
+                  sum(credits_attributed_compute) AS credits
+           FROM query_attribution GROUP BY ALL)
+SELECT *, credits / nullif(sum(credits) OVER (PARTITION BY day, warehouse_name), 0) AS share FROM g
+"""
+
+
 def load_timings(spark: SparkSession, root: str) -> DataFrame:
     return ops.load_timings(_log(spark, root))
 

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.columns import strip_ws
 from kiln.operators import detection as det
 from kiln.operators import maintenance as mt
 from kiln.operators import tracker as tr
@@ -419,19 +420,20 @@ def run_sync(
     registry: DataFrame,
     assessments: DataFrame,
     settings: DataFrame,
-    feed: DataFrame,
+    bundles: DataFrame,
     pages: DataFrame,
     now: _dt.datetime,
     out_dir: str,
+    enrich: bool = True,
 ) -> dict[str, DataFrame]:
-    """The whole sync over all active bundles at once; new tables go under ``out_dir``.
+    """The whole sync over all ``bundles(bundle_id, status, position)`` at once; new tables go under ``out_dir``.
 
     Returns the outcome per bundle and the written tables (registry,
     assessments, settings, diagnostics), each read back from ``out_dir``.
     """
     from kiln.functions.columns import ts_lit
 
-    bundles = files.materialize(tr.sync_bundles(feed), f"{out_dir}/bundles")
+    bundles = files.materialize(bundles, f"{out_dir}/bundles")
     # Pages are resolved and parsed once; every later step reads the stored rows.
     docs = files.materialize(tr.bundle_documents(bundles, pages), f"{out_dir}/bundle_pages")
     parsed = files.materialize(tr.extract_change_rows(docs), f"{out_dir}/parsed")
@@ -458,9 +460,12 @@ def run_sync(
     # The registry is complete without the backfill, so a failure there is recorded and the sync goes on.
     error = None
     try:
-        enriched = _enrich(spark, refreshed, pages)
-        files.materialize(enriched.attempted.join(F.broadcast(enriched.updated)), f"{out_dir}/enrichment_counts")
-        files.materialize(enriched.registry, f"{out_dir}/registry")
+        final = refreshed
+        if enrich:
+            enriched = _enrich(spark, refreshed, pages)
+            files.materialize(enriched.attempted.join(F.broadcast(enriched.updated)), f"{out_dir}/enrichment_counts")
+            final = enriched.registry
+        files.materialize(final, f"{out_dir}/registry")
     except PySparkException as failure:
         error = str(failure)
         files.materialize(refreshed, f"{out_dir}/registry")
@@ -488,11 +493,57 @@ def initial_settings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(SETTINGS_KEY, None, NOW)], SETTINGS)
 
 
+def sync_named_bundles(
+    spark: SparkSession,
+    registry: DataFrame,
+    assessments: DataFrame,
+    settings: DataFrame,
+    requests: DataFrame,
+    pages: DataFrame,
+    now: _dt.datetime,
+    out_dir: str,
+) -> dict[str, DataFrame]:
+    """Sync the bundles of ``requests(name, status)``, active or not, as :func:`run_sync` does.
+
+    Names are trimmed; those that aren't like ``2026_01`` get the outcome ``invalid_id``
+    and change nothing.  Registry rows take the requested status.  Descriptions aren't
+    fetched; the next regular sync does that.
+    """
+    named = requests.select(strip_ws(F.col("name")).alias("bundle_id"), "status", F.lit(0).alias("position"))
+    valid = F.coalesce(F.col("bundle_id").rlike(r"^\d{4}_\d{2}$"), F.lit(False))
+    done = run_sync(spark, registry, assessments, settings, named.filter(valid), pages, now, out_dir, enrich=False)
+    none = F.lit(0).cast("int")
+    refused = named.filter(~valid).select(
+        "bundle_id", "status", none.alias("parsed"), none.alias("added"), F.lit("invalid_id").alias("outcome")
+    )
+    return {**done, "outcomes": done["outcomes"].unionByName(refused)}
+
+
+REVIEW_COLUMNS = [
+    "bcr_id", "bundle_id", "category", "title", "effective_impact", "nonprod_status", "prod_status", "owner", "notes",
+    "sign_off_date", "case_id", "risk_accepted",
+]
+
+
+def export_reviews_csv(spark: SparkSession, root: str) -> DataFrame:
+    """All changes with their reviews as CSV for work outside the tracker, read back."""
+    view = _view(spark, root).withColumn("risk_accepted", F.initcap(F.col("risk_accepted").cast("string")))
+    written = files.export_csv(view, new_work_path(spark, "reviews_csv"), REVIEW_COLUMNS)
+    return written.withColumns({
+        "sign_off_date": F.col("sign_off_date").cast("date"), "risk_accepted": F.col("risk_accepted").cast("boolean")
+    })
+
+
+EXPORT_REVIEWS_CSV_SQL = "SELECT " + ", ".join(
+    c if c in ("sign_off_date", "risk_accepted") else f"nullif({c}, '') AS {c}" for c in REVIEW_COLUMNS
+) + f" FROM ({REGISTRY_VIEW_SQL})"
+
+
 def tracker_sync(spark: SparkSession, root: str) -> DataFrame:
     """One sync run from the stored tables; returns one outcome row per active bundle."""
     res = run_sync(
         spark, _t(spark, root, "registry"), _t(spark, root, "assessments"), initial_settings(spark),
-        _t(spark, root, "bundle_feed"), _t(spark, root, "doc_pages"), NOW, new_work_path(spark, "tracker_sync"),
+        tr.sync_bundles(_t(spark, root, "bundle_feed")), _t(spark, root, "doc_pages"), NOW, new_work_path(spark, "tracker_sync"),
     )
     return res["outcomes"]
 

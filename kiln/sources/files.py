@@ -256,6 +256,13 @@ def materialize_table(
     raise ValueError("mode must be 'replace', 'clone_empty' or 'truncate'")
 
 
+# Exports are for any CSV reader: NULL and '' are empty fields, and outer spaces are part of a text.
+EXPORT_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def export_csv(df: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
     """Plain CSV (header, fixed column order, NULL as an empty field).
 
@@ -267,12 +274,8 @@ def export_csv(df: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
     if df.limit(1).count() == 0:
         return spark.createDataFrame([], text_schema)
     out = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-    out.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"').csv(path)
-    return (
-        spark.read.schema(text_schema)
-        .option("header", "true").option("quote", '"').option("escape", '"')
-        .option("multiLine", "true").csv(path)
-    )
+    out.write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
+    return spark.read.schema(text_schema).options(**EXPORT_OPTIONS, multiLine="true").csv(path)
 
 
 def append_rows(spark: SparkSession, batch: DataFrame, table: str, schema: T.StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ WITH_SQL = [
     "registry_view", "filter_changes", "status_counts", "triage_order", "category_breaks",
     "bundle_impact_counts", "enrichment_candidates", "flag_polluted", "brief_candidates",
     "resolve_documents", "detect_all", "run_detection", "detection_summary", "detection_history",
-    "detection_trend",
+    "detection_trend", "export_reviews_csv",
 ]
 
 SMOKE = [
@@ -34,13 +35,63 @@ def test_job_matches_sql(spark, root, duck, name):
     assert_matches(getattr(jobs, name)(spark, root), duck, getattr(jobs, f"{name.upper()}_SQL"))
 
 
-@pytest.mark.parametrize("name", SMOKE)
-def test_job_runs_on_odd_rows(spark, name):
-    import os
+# Jobs with a row for every row of a table, by that table.
+ROW_FOR_ROW = {
+    "deadline_days": "registry", "extract_sections": "registry", "extract_code_examples": "registry",
+    "extract_sql_keywords": "registry", "apply_enrichment": "registry", "change_enrichment": "registry",
+    "refresh_bundle_status": "registry",
+}
+
 
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    out = getattr(jobs, name)(spark, odd)
-    assert out.count() >= 0
+@pytest.mark.parametrize("name", SMOKE)
+def test_job_bears_odd_rows(spark, odd_root, name):
+    out = getattr(jobs, name)(spark, odd_root)
+    rows = out.collect()
+    assert all(len(row) == len(out.columns) for row in rows)
+    if name in ROW_FOR_ROW:
+        assert len(rows) >= read_table(spark, odd_root, ROW_FOR_ROW[name]).count()
+
+
+def test_historical_bundles_are_the_inactive_ones(spark, root):
+    active = {r.bundle_id for r in tr.active_bundles(read_table(spark, root, "bundle_feed")).collect()}
+    counts = Counter(
+        r.bundle_id for r in read_table(spark, root, "registry").collect() if not r.unbundled and r.bundle_id and r.bundle_id not in active
+    )
+    expected = [(i + 1, bundle, counts[bundle]) for i, bundle in enumerate(sorted(counts, reverse=True))]
+    assert sorted(tuple(r) for r in jobs.historical_bundles(spark, root).collect()) == expected and expected
+
+
+def test_pages_without_changes_are_diagnosed(spark, root):
+    parsed = {r.bundle_id for r in jobs.extract_change_rows(spark, root).collect()}
+    found = jobs.parse_diagnostics(spark, root).collect()
+    assert found and not parsed & {r.bundle_id for r in found}
+    assert all(len(r.snippet) <= 400 and ("/bcr-" in r.snippet) >= (r.anchors > 0) for r in found)
+
+
+def test_exposure_sums_up_the_detections_of_each_bundle(spark, root):
+    matches = {r.bcr_id: r.matches for r in jobs.detect_all(spark, root).collect()}
+    registry = [r for r in read_table(spark, root, "registry").collect() if not r.unbundled]
+    for row in jobs.bundle_exposure(spark, root).collect():
+        own = [r.bcr_id for r in registry if r.bundle_id == row.bundle_id]
+        hits = [matches[i] for i in own if i in matches]
+        assert tuple(row)[1:] == (len(own), len(hits), sum(h > 0 for h in hits), sum(hits))
+
+
+def test_named_bundles_sync_once(spark, root, tmp_dir):
+    """Made-up requests: a page with changes, one that isn't there and a name that can't be one."""
+    tables = [read_table(spark, root, name) for name in ("registry", "assessments")]
+    pages = read_table(spark, root, "doc_pages")
+    known = next(r.bundle_id for r in jobs.extract_change_rows(spark, root).collect())
+    requests = spark.createDataFrame([(f" {known} ", "Chosen"), ("1999_01", "Enforced"), ("1999-01", "Enforced")], "name string, status string")
+    outcomes = []
+    for run in range(2):
+        done = jobs.sync_named_bundles(spark, *tables, jobs.initial_settings(spark), requests, pages, jobs.NOW, f"{tmp_dir}/{run}")
+        outcomes.append({r.bundle_id: r.outcome for r in done["outcomes"].collect()})
+        tables = [done["registry"], done["assessments"]]
+    assert outcomes[0]["1999_01"] == "fetch_error" and outcomes[0]["1999-01"] == "invalid_id"
+    assert outcomes[1][known] == "none_new"
+    bundle = tables[0].filter((tables[0].bundle_id == known) & ~tables[0].unbundled)
+    assert {r.bundle_status for r in bundle.collect()} == {"Chosen"}
 
 
 def test_bundle_progress_and_urgency(spark, root):
@@ -102,7 +153,7 @@ def test_register_and_seed_are_idempotent(spark, root):
 def test_tracker_sync_rerun_adds_nothing(spark, root, tmp_dir):
     first = jobs.run_sync(
         spark, read_table(spark, root, "registry"), read_table(spark, root, "assessments"),
-        jobs.initial_settings(spark), read_table(spark, root, "bundle_feed"),
+        jobs.initial_settings(spark), tr.sync_bundles(read_table(spark, root, "bundle_feed")),
         read_table(spark, root, "doc_pages"), jobs.NOW, f"{tmp_dir}/a",
     )
     outcomes = {r.bundle_id: r.outcome for r in first["outcomes"].collect()}
@@ -111,7 +162,7 @@ def test_tracker_sync_rerun_adds_nothing(spark, root, tmp_dir):
     assert setting.setting_value is not None
     second = jobs.run_sync(
         spark, first["registry"], first["assessments"], first["settings"],
-        read_table(spark, root, "bundle_feed"), read_table(spark, root, "doc_pages"), jobs.NOW, f"{tmp_dir}/b",
+        tr.sync_bundles(read_table(spark, root, "bundle_feed")), read_table(spark, root, "doc_pages"), jobs.NOW, f"{tmp_dir}/b",
     )
     assert "added" not in {r.outcome for r in second["outcomes"].collect()}
     assert second["registry"].count() == first["registry"].count()
