@@ -244,6 +244,30 @@ def tag_credit_share(attribution: DataFrame) -> DataFrame:
     return per_tag.withColumn("share", F.when(total != 0, F.col("credits") / total))
 
 
+# Share of a day's compute credits up to which cloud services are free.
+FREE_SERVICE_SHARE = 0.1
+
+
+def daily_credit_bill(log: DataFrame, attribution: DataFrame, price: float = 3.0) -> DataFrame:
+    """Per day: compute and cloud-services credits, the part of the latter that is billed, and the cost.
+
+    A day that only one of the tables has counts with 0 for the other.
+    """
+    compute = attribution.groupBy(F.to_date("start_time").alias("day")).agg(
+        F.sum("credits_attributed_compute").alias("compute")
+    )
+    service = once(log, "start_time", "credits_used_cloud_services").groupBy(F.to_date("start_time").alias("day")).agg(
+        F.sum("credits_used_cloud_services").alias("service")
+    )
+    days = compute.join(service, "day", "full").select(
+        "day", F.coalesce("compute", F.lit(0.0)).alias("compute_credits"), F.coalesce("service", F.lit(0.0)).alias("service_credits")
+    )
+    billed = F.greatest(F.col("service_credits") - FREE_SERVICE_SHARE * F.col("compute_credits"), F.lit(0.0))
+    return days.withColumn("billed_service_credits", billed).withColumn(
+        "cost_usd", (F.col("compute_credits") + F.col("billed_service_credits")) * F.lit(price)
+    )
+
+
 def tag_cost_summary(log: DataFrame, now: _dt.datetime | str, hours: int = 4) -> DataFrame:
     """Benchmark-tagged statements strictly within the last ``hours``, per tag and warehouse."""
     rows = once(

@@ -48,6 +48,21 @@ SELECT *, credits / nullif(sum(credits) OVER (PARTITION BY day, warehouse_name),
 """
 
 
+def daily_credit_bill(spark: SparkSession, root: str) -> DataFrame:
+    """What the whole account costs each day, at 3 dollars a credit."""
+    return ops.daily_credit_bill(_log(spark, root), read_table(spark, root, "query_attribution"), price=3.0)
+
+
+DAILY_CREDIT_BILL_SQL = """
+WITH c AS (SELECT CAST(start_time AS DATE) AS day, sum(credits_attributed_compute) AS c FROM query_attribution GROUP BY 1),
+q AS (SELECT DISTINCT * FROM query_history),
+s AS (SELECT CAST(start_time AS DATE) AS day, sum(credits_used_cloud_services) AS s FROM q GROUP BY 1),
+d AS (SELECT day, coalesce(c, 0) AS compute_credits, coalesce(s, 0) AS service_credits FROM c FULL JOIN s USING (day)),
+b AS (SELECT *, greatest(service_credits - 0.1 * compute_credits, 0) AS billed_service_credits FROM d)
+SELECT *, (compute_credits + billed_service_credits) * 3.0 AS cost_usd FROM b
+"""
+
+
 def load_timings(spark: SparkSession, root: str) -> DataFrame:
     return ops.load_timings(_log(spark, root))
 

@@ -11,7 +11,7 @@ from tests.compare import assert_matches
 
 NAMES = [
     "load_timings", "load_summary", "load_detail", "attributed_credits", "reconcile_credits",
-    "service_credits_by_type", "top_service_cost_loads", "recent_loads", "tag_cost_summary", "tag_credit_share",
+    "service_credits_by_type", "top_service_cost_loads", "recent_loads", "tag_cost_summary", "tag_credit_share", "daily_credit_bill",
     "scan_query_history", "daily_error_rate", "error_rate_anomalies", "snapshot_error_rates",
     "snapshot_series", "with_dense_id", "queue_pressure",
 ]
