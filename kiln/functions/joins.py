@@ -14,11 +14,11 @@ BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 _FIXED_WIDTH = 8
 
 
-def estimated_size(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[int, int]:
-    """(rows, estimated bytes) of ``df``, reading at most ``max_rows + 1`` rows.
+def estimated_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, estimated bytes) of ``df``, added up where the rows are.
 
     Text and binary columns count their actual byte lengths; other columns
-    count a fixed width each.  One job over the probed rows.
+    count a fixed width each.
     """
     varying = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
     fixed = (len(df.schema.fields) - len(varying)) * _FIXED_WIDTH
@@ -26,7 +26,7 @@ def estimated_size(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[i
     row_bytes = F.lit(fixed).cast("long")
     for length in lengths:
         row_bytes = row_bytes + length
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
+    probe = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
     return int(probe["n"]), int(probe["b"] or 0)
 
 
@@ -39,7 +39,7 @@ def broadcast_if_small(
     shuffle join (adaptive execution can still pick a broadcast at run time).
     The probe is one cheap job over a dimension-sized input.
     """
-    rows, size = estimated_size(df, max_rows)
+    rows, size = estimated_size(df)
     if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return df

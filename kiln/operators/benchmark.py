@@ -13,12 +13,13 @@ mergeable quantile sketches for logs too large even for one sort.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.columns import success_flag
-from kiln.operators.ordering import exact_quantiles
+from kiln.operators.ordering import exact_quantiles, rank_within_groups
 from kiln.sources.tables import BENCHMARK_RESULTS
 
 GROUP = ["run_id", "warehouse_type", "concurrency_level"]
@@ -289,21 +290,35 @@ def benchmark_summary(results: DataFrame, duration_s: float = 120) -> DataFrame:
     )
 
 
+def measured_cost(results: DataFrame, attribution: DataFrame, duration_s: float = 120, price: float = 2.5) -> DataFrame:
+    """Per run, warehouse and level: cost of 1,000 queries by the run's duration and by attributed credits.
+
+    The estimate takes one credit an hour.  The measured cost is the mean over the
+    statements attributed so far, as attribution is late and incomplete; warm-up
+    statements have tags of their own and don't count.
+    """
+    keys = ["run_id", "warehouse_name", "concurrency_level"]
+    runs = results.groupBy(*keys).agg(F.count_if("success").alias("successes"))
+    tagged = attribution.filter(F.col("query_tag").startswith("IT_BENCH_")).groupBy("query_tag").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("credits_attributed_compute").alias("credits")
+    )
+    tag = F.concat_ws("_", F.lit("IT_BENCH"), "warehouse_name", "concurrency_level", "run_id")
+    return runs.join(tagged, tag == F.col("query_tag"), "left").select(
+        *keys, "successes",
+        F.try_divide(F.lit(1000 * duration_s / 3600 * price), "successes").alias("estimated_cost_per_1000"),
+        F.coalesce("n", F.lit(0)).alias("attributed_queries"), F.coalesce("credits", F.lit(0.0)).alias("attributed_credits"),
+        (F.lit(1000.0 * price) * F.col("credits") / F.col("n")).alias("measured_cost_per_1000"),
+    )
+
+
 def distinct_values(
     sources: Sequence[tuple[str, DataFrame, str, bool]],
 ) -> DataFrame:
     """Sorted distinct non-NULL values per field: ``(field, df, column, descending)``."""
-    parts = []
-    for field, df, column, descending in sources:
-        vals = df.select(F.col(column).cast("string").alias("value")).filter(F.col("value").isNotNull()).distinct()
-        order = F.col("value").desc() if descending else F.col("value").asc()
-        parts.append(
-            vals.select(
-                F.lit(field).alias("field"), "value",
-                F.row_number().over(Window.orderBy(order)).alias("rank"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values = reduce(DataFrame.unionByName, [
+        df.select(F.lit(field).alias("field"), F.col(column).cast("string").alias("value"), F.lit(descending).alias("_falls"))
+        for field, df, column, descending in sources
+    ]).filter(F.col("value").isNotNull()).distinct()
+    order = [F.when(~F.col("_falls"), F.col("value")).asc(), F.col("value").desc()]
+    ranked = rank_within_groups(values, ["field"], order)
+    return ranked.select("field", "value", (F.col("_pos") + 1).cast("int").alias("rank"))

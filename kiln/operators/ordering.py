@@ -149,8 +149,9 @@ def exact_quantiles(
     """
     names = list(names) if names else [_probe_name(p) for p in probs]
     vals = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+    # Equal values are ordered at random, so one that very many rows share (a timeout) is spread too.
     ranked = rank_within_groups(
-        vals, group_cols, [F.col("_v").asc()], pos_col="_pos", count_col="_n"
+        vals.withColumn("_tie", F.rand(0)), group_cols, [F.col("_v").asc(), F.col("_tie").asc()], pos_col="_pos", count_col="_n"
     )
     n = F.col("_n")
     pos = F.col("_pos")

@@ -26,6 +26,7 @@ from kiln.functions.columns import (
 )
 from kiln.functions.joins import BROADCAST_MAX_ROWS
 from kiln.operators.ordering import with_dense_id
+from kiln.session import cut_lineage
 
 LOAD_TAG = "LOAD_TEST_%"
 BENCH_TAG = "IT_BENCH_%"
@@ -103,6 +104,31 @@ def load_summary(timings: DataFrame, price: float = 3.0) -> DataFrame:
     )
 
 
+def optimal_load_size(timings: DataFrame) -> DataFrame:
+    """Per warehouse size with a known rate: time and credits of a load, and both against the next smaller size.
+
+    ``sweet_spot`` marks the fastest size whose loads cost no more credits than those
+    of the smallest one.
+    """
+    rate = credits_per_hour(F.col("warehouse_size"))
+    sizes = timings.filter(rate.isNotNull()).groupBy("warehouse_size").agg(
+        F.count(F.lit(1)).alias("runs"), (F.avg("total_elapsed_time") / 1000).alias("avg_elapsed_sec")
+    ).withColumn("credits_per_load", rate * F.col("avg_elapsed_sec") / 3600)
+    # There are as many rows as sizes, so these windows are small.
+    rank = size_rank(F.col("warehouse_size"))
+    by_size = Window.orderBy(rank)
+    affordable = F.col("credits_per_load") <= F.first("credits_per_load").over(by_size)
+    compared = sizes.select(
+        "*", F.try_divide(F.lag("avg_elapsed_sec").over(by_size), "avg_elapsed_sec").alias("speedup"),
+        F.try_divide("credits_per_load", F.lag("credits_per_load").over(by_size)).alias("credit_ratio"),
+        F.coalesce(affordable, F.lit(False)).alias("_affordable"),
+    )
+    best_first = Window.orderBy(F.col("_affordable").desc(), F.col("avg_elapsed_sec").asc_nulls_last(), rank)
+    return compared.withColumn(
+        "sweet_spot", F.col("_affordable") & (F.row_number().over(best_first) == 1)
+    ).drop("_affordable")
+
+
 def load_detail(timings: DataFrame) -> DataFrame:
     """Every load with its seconds, in size order, then start time, then id."""
     rows = timings.select(
@@ -335,6 +361,43 @@ def error_rate_anomalies(daily: DataFrame, k: float = 2.0) -> DataFrame:
     return out.filter(F.col("error_rate_pct") > F.col("threshold"))
 
 
+SPIKE_DIMENSIONS = ["error_code", "query_type", "warehouse_name", "user_name"]
+
+
+def error_spike_causes(log: DataFrame, as_of: _dt.date | str, days: int = 30, k: float = 2.0) -> DataFrame:
+    """What failed on days with an anomalous error rate, beside what fails on a usual day.
+
+    One row per such day, dimension (error code, statement type, warehouse, user) and
+    value with an error; NULL is a value of its own.  ``usual_errors`` is the mean over
+    all other days of the series, those without such an error included.
+    """
+    daily = cut_lineage(daily_error_rate(log, as_of, days))
+    spikes = error_rate_anomalies(daily, k).select("day", F.lit(True).alias("spike"))
+    marked = daily.join(spikes, "day", "left").select(
+        "day", F.col("errors").alias("day_errors"), F.coalesce("spike", F.lit(False)).alias("spike")
+    )
+    usual_days = marked.filter("not spike").count()
+    start = _dt.datetime.combine(to_date(as_of) - _dt.timedelta(days=days), _dt.time())
+    failed = once(
+        log.filter((F.col("start_time") >= ts_lit(start)) & F.col("error_code").isNotNull()), "start_time", *SPIKE_DIMENSIONS
+    )
+    values = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in SPIKE_DIMENSIONS])
+    # A day has one row in the series, so the marked days are few.
+    counts = (
+        failed.select(F.to_date("start_time").alias("day"), F.inline(values))
+        .groupBy("day", "dimension", "value").agg(F.count(F.lit(1)).alias("errors"))
+        .join(F.broadcast(marked), "day")
+    )
+    usual = counts.filter("not spike").groupBy(F.col("dimension").alias("_d"), F.col("value").alias("_v")).agg(
+        (F.sum("errors") / F.lit(float(usual_days))).alias("usual")
+    )
+    same = (F.col("dimension") == F.col("_d")) & F.col("value").eqNullSafe(F.col("_v"))
+    return counts.filter("spike").join(usual, same, "left").select(
+        "day", "dimension", "value", "errors", (F.col("errors") / F.col("day_errors")).alias("error_share"),
+        F.coalesce("usual", F.lit(0.0)).alias("usual_errors"),
+    )
+
+
 def daily_error_totals(log: DataFrame, as_of: _dt.date | str, days: int = 30) -> DataFrame:
     """Account-wide totals per closed day in ``[as_of - days, as_of)``, rate at 4 dp."""
     day0 = to_date(as_of)

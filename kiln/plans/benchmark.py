@@ -295,6 +295,22 @@ FROM n GROUP BY run_id, warehouse_type, concurrency_level
 """
 
 
+def benchmark_measured_cost(spark: SparkSession, root: str) -> DataFrame:
+    """What benchmark queries really cost, beside the estimate from the run's duration."""
+    return ops.measured_cost(results(spark, root), read_table(spark, root, "query_attribution"), DURATION_S, PRICE)
+
+
+BENCHMARK_MEASURED_COST_SQL = _NORMALIZED + """
+, g AS (SELECT run_id, warehouse_name, concurrency_level, count(*) FILTER (WHERE success) AS successes FROM n GROUP BY ALL),
+a AS (SELECT query_tag, count(*) AS c, sum(credits_attributed_compute) AS s FROM query_attribution GROUP BY query_tag)
+SELECT run_id, warehouse_name, concurrency_level, successes,
+       1000 * 120 / 3600.0 * 2.5 / nullif(successes, 0) AS estimated_cost_per_1000,
+       coalesce(c, 0) AS attributed_queries, coalesce(s, 0) AS attributed_credits,
+       1000 * 2.5 * s / c AS measured_cost_per_1000
+FROM g LEFT JOIN a ON query_tag = 'IT_BENCH_' || warehouse_name || '_' || concurrency_level || '_' || run_id
+"""
+
+
 def distinct_filter_values(spark: SparkSession, root: str) -> DataFrame:
     registry = read_table(spark, root, "registry")
     raw = read_table(spark, root, "benchmark_results")

@@ -102,6 +102,27 @@ FROM g
 """
 
 
+def optimal_load_size(spark: SparkSession, root: str) -> DataFrame:
+    """Which warehouse size loads fastest without costing more than the smallest."""
+    return ops.optimal_load_size(ops.load_timings(_log(spark, root)))
+
+
+OPTIMAL_LOAD_SIZE_SQL = _LOADS + """
+, g AS (
+  SELECT warehouse_size, count(*) AS runs, avg(total_elapsed_time) / 1000 AS avg_elapsed_sec,
+         CASE warehouse_size WHEN 'X-Small' THEN 1 WHEN 'Small' THEN 2 WHEN 'Medium' THEN 4 WHEN 'Large' THEN 8 END AS rate
+  FROM t GROUP BY warehouse_size),
+c AS (SELECT *, rate * avg_elapsed_sec / 3600 AS credits_per_load FROM g WHERE rate IS NOT NULL),
+best AS (SELECT warehouse_size FROM c WHERE credits_per_load <= (SELECT arg_min(credits_per_load, rate) FROM c)
+         ORDER BY avg_elapsed_sec, rate LIMIT 1)
+SELECT warehouse_size, runs, avg_elapsed_sec, credits_per_load,
+       lag(avg_elapsed_sec) OVER (ORDER BY rate) / nullif(avg_elapsed_sec, 0) AS speedup,
+       credits_per_load / nullif(lag(credits_per_load) OVER (ORDER BY rate), 0) AS credit_ratio,
+       warehouse_size IN (FROM best) AS sweet_spot
+FROM c
+"""
+
+
 def load_detail(spark: SparkSession, root: str) -> DataFrame:
     return ops.load_detail(ops.load_timings(_log(spark, root)))
 
@@ -257,6 +278,28 @@ SELECT day, error_rate_pct, threshold FROM s WHERE error_rate_pct > threshold
 """
 
 
+def error_spike_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Where to look first when a day's error rate is out of line."""
+    return ops.error_spike_causes(_log(spark, root), AS_OF, days=30, k=2.0)
+
+
+ERROR_SPIKE_CAUSES_SQL = f"""
+WITH q AS (SELECT DISTINCT *, CAST(start_time AS DATE) AS day FROM query_history WHERE start_time >= TIMESTAMP '2025-12-10 00:00:00'),
+spike AS (SELECT day FROM ({ERROR_RATE_ANOMALIES_SQL})),
+usual AS (SELECT count(DISTINCT day) AS n FROM q WHERE day NOT IN (FROM spike)),
+e AS (
+  SELECT day, 'error_code' AS dimension, error_code AS value FROM q WHERE error_code IS NOT NULL
+  UNION ALL SELECT day, 'query_type', query_type FROM q WHERE error_code IS NOT NULL
+  UNION ALL SELECT day, 'warehouse_name', warehouse_name FROM q WHERE error_code IS NOT NULL
+  UNION ALL SELECT day, 'user_name', user_name FROM q WHERE error_code IS NOT NULL)
+SELECT day, dimension, value, count(*) AS errors,
+       count(*) / (SELECT count(error_code) FROM q WHERE q.day = e.day) AS error_share,
+       (SELECT count(*) FROM e u WHERE u.dimension = e.dimension AND u.value IS NOT DISTINCT FROM e.value
+                                   AND u.day NOT IN (FROM spike)) / (SELECT n FROM usual) AS usual_errors
+FROM e WHERE day IN (FROM spike) GROUP BY day, dimension, value
+"""
+
+
 def _empty_snapshots(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], REGRESSION_SNAPSHOTS)
 

@@ -25,6 +25,7 @@ CASES = [
     ("top_errors", jobs.TOP_ERRORS_SQL),
     ("run_metadata", jobs.RUN_METADATA_SQL),
     ("benchmark_report", jobs.BENCHMARK_REPORT_SQL),
+    ("benchmark_measured_cost", jobs.BENCHMARK_MEASURED_COST_SQL),
     ("distinct_filter_values", jobs.DISTINCT_FILTER_VALUES_SQL),
 ]
 
@@ -98,3 +99,13 @@ def test_exact_quantiles_spread_hot_group(spark):
     h = (len(hot) - 1) * 0.5
     f = int(h)
     assert out["hot"].p50 == hot[f] + (h - f) * (hot[f + 1] - hot[f])
+
+
+def test_measured_cost_takes_exact_tags_only(spark):
+    res = ops.normalize_results(_raw(spark, [10.0] * 4))
+    tags = ["IT_BENCH_WH_10_r1"] * 4 + ["IT_BENCH_WARMUP_WH", "it_bench_wh_10_r1", "IT-BENCH-WH-10-r1", None]
+    attributed = spark.createDataFrame([(tag, 0.0005) for tag in tags], "query_tag string, credits_attributed_compute double")
+    row = ops.measured_cost(res, attributed).first()
+    assert (row.attributed_queries, round(row.measured_cost_per_1000, 9)) == (4, 1.25)
+    none = ops.measured_cost(ops.normalize_results(_raw(spark, [1.0], success="no")), attributed.filter("query_tag is null")).first()
+    assert tuple(none)[3:] == (0, None, 0, 0.0, None)

@@ -12,6 +12,7 @@ from tests.compare import assert_matches
 NAMES = [
     "load_timings", "load_summary", "load_detail", "attributed_credits", "reconcile_credits",
     "service_credits_by_type", "top_service_cost_loads", "recent_loads", "tag_cost_summary", "tag_credit_share", "daily_credit_bill",
+    "optimal_load_size", "error_spike_causes",
     "scan_query_history", "daily_error_rate", "error_rate_anomalies", "snapshot_error_rates",
     "snapshot_series", "with_dense_id", "queue_pressure",
 ]
@@ -90,7 +91,7 @@ def test_dense_ids_are_gap_free_and_partition_free(spark, root):
     assert keys == sorted(keys)
 
 
-@pytest.mark.parametrize("name", ["queue_pressure", "daily_error_rate", "load_summary"])
+@pytest.mark.parametrize("name", ["queue_pressure", "daily_error_rate", "load_summary", "optimal_load_size", "error_spike_causes"])
 def test_job_matches_sql_on_odd_rows(spark, odd_root, odd_duck, name):
     assert_matches(getattr(jobs, name)(spark, odd_root), odd_duck, getattr(jobs, f"{name.upper()}_SQL"))
 
@@ -109,3 +110,33 @@ def test_queue_pressure_example(spark):
     assert got[10].statements == 2 and got[10].queued_sec == 1.0 and got[10].elapsed_sec == 4.0
     assert got[10].queued_pct == 25.0
     assert got[11].statements == 1 and got[11].queued_sec is None and got[11].queued_pct is None
+
+
+def test_sweet_spot_is_the_fastest_size_at_no_extra_cost(spark):
+    t = dt.datetime(2026, 1, 5, 10)
+    runs = [("X-Small", 80_000), ("Small", 40_000), ("Medium", 30_000), ("Medium", None), ("2X-Large", 1)]
+    log = spark.createDataFrame([_log_row(str(i), t, size=size, elapsed=ms) for i, (size, ms) in enumerate(runs)], QUERY_HISTORY)
+    found = {r.warehouse_size: r for r in ops.optimal_load_size(ops.load_timings(log)).collect()}
+    assert {size: (r.runs, r.avg_elapsed_sec, r.sweet_spot) for size, r in found.items()} == {
+        "X-Small": (1, 80.0, False), "Small": (1, 40.0, True), "Medium": (2, 30.0, False)
+    }
+    assert [found[s].credit_ratio for s in ("X-Small", "Small", "Medium")] == [None, 1.0, 1.5]
+    assert found["X-Small"].speedup is None and found["Small"].speedup == 2.0
+
+
+def test_spike_causes_add_up_to_the_errors_of_the_day(spark):
+    rows = []
+    for day in range(1, 11):
+        for i in range(10):
+            failed = i < (8 if day == 9 else 1)
+            start = dt.datetime(2025, 12, 20 + day, i)
+            rows.append(_log_row(f"{day}-{i}", start, err=("7" if i % 2 else "5") if failed else None, qtype=None if i > 5 else "COPY"))
+    log = spark.createDataFrame(rows, QUERY_HISTORY)
+    found = {(r.dimension, r.value): r for r in ops.error_spike_causes(log, "2026-01-09").collect()}
+    assert {r.day for r in found.values()} == {dt.date(2025, 12, 29)}
+    counts = {key: (r.errors, r.error_share, r.usual_errors) for key, r in found.items()}
+    assert counts == {
+        ("error_code", "5"): (4, 0.5, 1.0), ("error_code", "7"): (4, 0.5, 0.0), ("query_type", "COPY"): (6, 0.75, 1.0),
+        ("query_type", None): (2, 0.25, 0.0), ("warehouse_name", "WH"): (8, 1.0, 1.0), ("user_name", "u"): (8, 1.0, 1.0),
+    }
+    assert ops.error_spike_causes(log.filter("error_code is null"), "2026-01-09").count() == 0
