@@ -1,7 +1,7 @@
 """Impact briefs: prompt composition, batch completion and reply parsing.
 
 Prompts are built with native string expressions.  The completion service is
-a caller-supplied Python function applied with ``mapInPandas``, one Arrow
+a caller-supplied Python function applied with ``mapInArrow``, one Arrow
 batch at a time; a failing row yields an error value and the rest continue.
 The result should be persisted before it is stored, so completions are never
 requested twice.
@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiln.functions import text as tx
 from kiln.functions.columns import is_blank
@@ -112,25 +113,30 @@ def build_prompts(df: DataFrame, kind: str = "brief") -> DataFrame:
     return df.select("bcr_id", F.lit(kind).alias("kind"), makers[kind](df).alias("prompt"))
 
 
-COMPLETION_SCHEMA = "bcr_id string, response string, error string"
-
-
 def complete_batches(prompts: DataFrame, complete_fn: Callable[[str], str]) -> DataFrame:
-    """Call ``complete_fn`` for every prompt, batch by batch; per-row failures become errors."""
+    """Call ``complete_fn`` once for every row's ``prompt``; it gives way to ``response`` and ``error``.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out, err = [], []
-            for p in b["prompt"].tolist():
+    A failed call leaves its whole message in ``error``, and the others go on.
+    """
+    kept = prompts.drop("prompt")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            replies, errors = [], []
+            for prompt in batch["prompt"].to_pylist():
+                reply = error = None
                 try:
-                    out.append(complete_fn(p))
-                    err.append(None)
-                except Exception as exc:
-                    out.append(None)
-                    err.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"bcr_id": b["bcr_id"], "response": out, "error": err})
+                    reply = complete_fn(prompt)
+                except Exception as failure:
+                    error = str(failure) or type(failure).__name__
+                replies.append(reply)
+                errors.append(error)
+            columns = [*[batch[name] for name in names], pa.array(replies, pa.string()), pa.array(errors, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "response", "error"])
 
-    return prompts.select("bcr_id", "prompt").mapInPandas(run, COMPLETION_SCHEMA)
+    names = kept.columns
+    schema = T.StructType([*kept.schema.fields, T.StructField("response", T.StringType()), T.StructField("error", T.StringType())])
+    return prompts.select(*names, "prompt").mapInArrow(run, schema)
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -141,7 +147,20 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 def generate_briefs(candidates: DataFrame, complete_fn: Callable[[str], str]) -> DataFrame:
     """Prompt each candidate, complete, parse: (bcr_id, response, error, brief, brief_json)."""
-    return parse_replies(complete_batches(build_prompts(candidates, "brief"), complete_fn))
+    return parse_replies(complete_batches(build_prompts(candidates, "brief").drop("kind"), complete_fn))
+
+
+def repair_rules(failed: DataFrame, complete_fn: Callable[[str], str]) -> DataFrame:
+    """A proposed correction for each row of ``failed(query_id, bcr_id, detection_sql, error)``.
+
+    ``repaired_sql`` is the reply without code fences; where the service fails it is
+    NULL and ``service_error`` says why.  Saved rules aren't changed.
+    """
+    prompts = failed.select("query_id", "bcr_id", F.col("error").alias("failure"), repair_prompt(failed).alias("prompt"))
+    return complete_batches(prompts, complete_fn).select(
+        "query_id", "bcr_id", F.col("failure").alias("error"), tx.strip_code_fences(F.col("response")).alias("repaired_sql"),
+        F.col("error").alias("service_error"),
+    )
 
 
 def offline_brief(prompt: str) -> str:

@@ -10,6 +10,7 @@ rows, so its cost is linear in the rows of a page.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -452,6 +453,32 @@ def extract_sql_keywords(df: DataFrame, text_col: str = "description") -> DataFr
     return df.select("bcr_id", tx.sql_keywords(F.col(text_col)).alias("sql_keywords"))
 
 
+def change_dossier(
+    registry: DataFrame, assessments: DataFrame, rules: DataFrame, results: DataFrame, keys: Sequence[str] | None = None
+) -> DataFrame:
+    """All that is saved about each change, or about those of ``keys``: rule, approval, brief and latest run.
+
+    Of several rules or reviews of a change the one with the greatest id counts, and
+    of several runs the latest; a run without a time comes before all others.
+    """
+    if keys is not None:
+        registry = registry.filter(F.col("bcr_id").isin(list(keys)))
+    rule = rules.groupBy("bcr_id").agg(
+        F.max(F.struct("query_id", "detection_sql", "generated_by", "approved", "approved_by")).alias("rule")
+    )
+    review = assessments.groupBy("bcr_id").agg(F.max(F.struct("assessment_id", "coe_brief")).alias("review"))
+    count = F.coalesce("affected_count", F.lit(0)).cast("long").alias("affected")
+    runs = results.groupBy("bcr_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.max(F.struct("run_at", "result_id", count)).alias("last")
+    )
+    joined = registry.select("bcr_id").join(rule, "bcr_id", "left").join(review, "bcr_id", "left").join(runs, "bcr_id", "left")
+    return joined.select(
+        "bcr_id", "rule.detection_sql", "rule.generated_by", F.coalesce("rule.approved", F.lit(False)).alias("approved"),
+        "rule.approved_by", tx.stored_brief(F.col("review.coe_brief")).alias("brief"), F.coalesce("runs", F.lit(0)).alias("runs"),
+        F.col("last.run_at").alias("last_run_at"), F.col("last.affected").alias("last_affected_count"),
+    )
+
+
 def parse_briefs(assessments: DataFrame) -> DataFrame:
     """Stored briefs as maps, with priority (default TBD) and diagnostic (NONE is absent)."""
     rows = assessments.filter(F.col("coe_brief").isNotNull())

@@ -188,6 +188,12 @@ def extract_sql_keywords(spark: SparkSession, root: str) -> DataFrame:
     return tr.extract_sql_keywords(_t(spark, root, "registry"))
 
 
+def change_dossier(spark: SparkSession, root: str) -> DataFrame:
+    """Everything saved about each change, for a reviewer who opens it."""
+    names = ("registry", "assessments", "detection_queries", "detection_results")
+    return tr.change_dossier(*[_t(spark, root, name) for name in names])
+
+
 def parse_briefs(spark: SparkSession, root: str) -> DataFrame:
     return tr.parse_briefs(_t(spark, root, "assessments"))
 
@@ -412,6 +418,13 @@ def bundle_exposure(spark: SparkSession, root: str) -> DataFrame:
     return det.bundle_exposure(_active(spark, root), _t(spark, root, "registry"), detections)
 
 
+def exposure_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Whom to tell about announced changes, and how soon they must act."""
+    return det.exposure_notices(
+        _log(spark, root), _t(spark, root, "detection_queries"), _t(spark, root, "registry"), _progress(spark, root), days=7, now=NOW
+    )
+
+
 SETTINGS_KEY = "LAST_REFRESH"
 
 

@@ -15,14 +15,18 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV dialect of unloads and staged loads: '"' quoting with '"' as escape, and a
-# NULL marker distinct from the empty string so both survive a round trip.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "multiLine": "true"}
-GZIP_CSV = {**CSV_OPTIONS, "compression": "gzip"}
+# NULL marker distinct from the empty string so both survive a round trip.  Outer
+# spaces belong to a text, and naming the line end keeps other ones within texts.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "multiLine": "true", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+GZIP_CSV = {**CSV_OPTIONS, "compression": "gzip", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -106,6 +110,52 @@ def unload_csv(df: DataFrame, path: str, max_file_bytes: int = 2**30, writers: i
     return file_row_counts(df.sparkSession, path)
 
 
+# Compressed bytes of a file that loads well: smaller ones cost more in overhead, larger ones load one by one.
+LOAD_FILE_BYTES = (100_000_000, 250_000_000)
+
+
+def _file_sizes(spark: SparkSession, path: str, file_bytes: tuple[int, int]) -> Row:
+    """``files``, ``bytes``, ``small`` and ``large`` ones among a stage's data files, whose contents aren't read."""
+    size = F.col("length")
+    return spark.read.format("binaryFile").load(path).agg(
+        F.count(size).alias("files"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes"),
+        F.count_if(size < file_bytes[0]).alias("small"), F.count_if(size > file_bytes[1]).alias("large"),
+    ).first()
+
+
+def compact_stage(spark: SparkSession, stage: str, merged: str, file_bytes: tuple[int, int] = LOAD_FILE_BYTES) -> DataFrame:
+    """Merge the gzip CSV files of ``stage`` into files of ``file_bytes`` in the new folder ``merged``.
+
+    Fields are copied as text, so none is changed, and a line with missing or extra
+    fields stops the job.  Rows are dealt out evenly to as many files as the stage's
+    size asks for.  Merged files may compress otherwise than small ones, so their
+    sizes are looked at, and where they are out of range the rows are dealt anew by
+    the size found.  A stage that is too small for two files becomes one.
+
+    Returns ``(folder, files, bytes, data_rows)`` for the old and the new folder.
+    """
+    fields = spark.read.options(**CSV_OPTIONS).csv(stage).columns
+    text = T.StructType([T.StructField(name, T.StringType()) for name in fields])
+    rows = spark.read.schema(text).options(**CSV_OPTIONS, mode="FAILFAST").csv(stage)
+    before = now = _file_sizes(spark, stage, file_bytes)
+    tried: list[int] = []
+    while not tried or now.small > 1 or now.large:
+        # A tenth below the limit leaves room for files that turn out uneven.
+        count = max(1, -(-now.bytes * 10 // (file_bytes[1] * 9)))
+        if count in tried:
+            raise ValueError(f"{tried} files are all out of the range of {file_bytes} bytes")
+        # Only what this call has written itself is written over.
+        writer = rows.repartition(count).write.mode("overwrite" if tried else "error")
+        writer.options(**GZIP_CSV).csv(merged)
+        tried.append(count)
+        now = _file_sizes(spark, merged, file_bytes)
+    report = [
+        (path, sizes.files, sizes.bytes, spark.read.schema(text).options(**CSV_OPTIONS).csv(path).count())
+        for path, sizes in ((stage, before), (merged, now))
+    ]
+    return spark.createDataFrame(report, "folder string, files long, bytes long, data_rows long")
+
+
 def file_row_counts(spark: SparkSession, path: str) -> DataFrame:
     """Data rows per CSV file of a folder (header lines excluded)."""
     lines = spark.read.options(**CSV_OPTIONS).csv(path)

@@ -79,3 +79,14 @@ def test_very_long_indented_samples_and_the_ninth_phrase(spark):
     rows = spark.createDataFrame([("text\n" + block + "\nend",), ("Some Product Connector, release notes, Native SDK",)], "t string")
     first, second = rows.select(tx.code_examples(F.col("t")), tx.nav_hits(F.col("t"))).collect()
     assert first[0] == [block.replace("    ", "")] and second[1] == 3
+
+
+def test_a_failed_repair_keeps_its_error_and_the_others_go_on(spark):
+    def repair(prompt: str) -> str:
+        if "Error: bad" in prompt:
+            raise ValueError("no " + "e" * 900)
+        return "```sql\nselect 1\n```\n"
+
+    failed = spark.createDataFrame([(2**60 + 1, "a", "select", "odd"), (None, "b", "select", "bad")], "query_id long, bcr_id string, detection_sql string, error string")
+    rows = {r.bcr_id: tuple(r) for r in briefs.repair_rules(failed, repair).collect()}
+    assert rows == {"a": (2**60 + 1, "a", "odd", "select 1", None), "b": (None, "b", "bad", None, "no " + "e" * 900)}

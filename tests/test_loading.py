@@ -111,3 +111,25 @@ def test_one_wide_row_adds_one_file(spark, tmp_dir):
     stage = os.path.join(tmp_dir, "stage")
     assert files.unload_csv(rows, stage, max_file_bytes=16 << 20).agg(F.sum("row_count")).first()[0] == 20_000
     assert files.data_file_count(spark, stage) == 2
+
+
+# Made-up texts for the test that CSV files easily change.
+ODD_TEXTS = ["a\nb", "a\r\nb", "\r", " x ", "\t", '"', '""', "\\", 'x\\"y', "é€😀", "", None, ",", "NULL", "\0", '"a",b\n"']
+
+
+def test_compaction_keeps_every_row_and_the_size_range(spark, tmp_dir):
+    texts = F.array(*[F.lit(text) for text in ODD_TEXTS])
+    rows = spark.range(20_000).select(
+        F.get(texts, F.col("id") % len(ODD_TEXTS)).alias("text"), F.sha2(F.col("id").cast("string"), 256).alias("noise"),
+        F.timestamp_micros(F.col("id")).cast("timestamp_ntz").alias("at"),
+    )
+    rows = rows.unionByName(rows.limit(10))
+    stage = os.path.join(tmp_dir, "stage")
+    rows.repartition(60).write.options(**files.GZIP_CSV).csv(stage)
+    for limits, several in (((100_000, 250_000), True), (files.LOAD_FILE_BYTES, False)):
+        merged = os.path.join(tmp_dir, f"merged-{several}")
+        old, new = files.compact_stage(spark, stage, merged, limits).collect()
+        sizes = [os.path.getsize(os.path.join(merged, name)) for name in os.listdir(merged) if name.endswith(".gz")]
+        assert (old.files, old.data_rows, new.data_rows, new.files, new.bytes) == (60, 20_010, 20_010, len(sizes), sum(sizes))
+        assert (len(sizes) > 1) == several and max(sizes) <= limits[1] and sum(size < limits[0] for size in sizes) <= 1
+        assert _same_rows(files.read_staged(spark, merged, rows.schema).rows, rows)

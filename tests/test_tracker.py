@@ -26,7 +26,7 @@ SMOKE = [
     "historical_bundles", "markdown_synopsis", "html_synopsis", "extract_bundle_dates",
     "extract_change_rows", "parse_diagnostics", "new_changes", "register_changes", "seed_assessments",
     "refresh_bundle_status", "apply_enrichment", "change_enrichment", "record_detections",
-    "bundle_exposure", "tracker_sync", "review_backlog",
+    "bundle_exposure", "tracker_sync", "review_backlog", "change_dossier", "exposure_notices",
 ]
 
 
@@ -39,7 +39,7 @@ def test_job_matches_sql(spark, root, duck, name):
 ROW_FOR_ROW = {
     "deadline_days": "registry", "extract_sections": "registry", "extract_code_examples": "registry",
     "extract_sql_keywords": "registry", "apply_enrichment": "registry", "change_enrichment": "registry",
-    "refresh_bundle_status": "registry",
+    "refresh_bundle_status": "registry", "change_dossier": "registry",
 }
 
 
@@ -284,3 +284,39 @@ def test_review_backlog_brute_force(spark, root):
         r = got[k]
         assert [r.open_reviews, r.high_open, r.action_required, r.not_started] == c
         assert (r.ebd, r.days) == (progress[k[0]].ebd, progress[k[0]].days)
+
+
+def test_dossier_takes_the_latest_of_everything(spark, root):
+    tables = {name: read_table(spark, root, name).collect() for name in ("registry", "assessments", "detection_queries", "detection_results")}
+    briefs = {r.bcr_id: r.brief for r in jobs.parse_briefs(spark, root).collect()}
+    rules = {r.bcr_id: r for r in tables["detection_queries"]}
+    dossier = {r.bcr_id: r for r in jobs.change_dossier(spark, root).collect()}
+    assert set(dossier) == {r.bcr_id for r in tables["registry"]}
+    for bcr_id, row in dossier.items():
+        rule, runs = rules.get(bcr_id), [r for r in tables["detection_results"] if r.bcr_id == bcr_id]
+        assert (row.detection_sql, row.approved) == ((rule.detection_sql, bool(rule.approved)) if rule else (None, False))
+        last = max(runs, key=lambda r: (r.run_at is not None, r.run_at, r.result_id), default=None)
+        assert (row.runs, row.last_run_at, row.last_affected_count) == (
+            (len(runs), last.run_at, last.affected_count or 0) if last else (0, None, None)
+        )
+        assert row.brief == briefs.get(bcr_id)
+    keys = [*sorted(dossier)[:2], "not there"]
+    chosen = tr.change_dossier(*[read_table(spark, root, name) for name in tables], keys=keys)
+    assert sorted(r.bcr_id for r in chosen.collect()) == keys[:2]
+
+
+def test_notices_name_each_users_affected_statements(spark, root):
+    log, rules = read_table(spark, root, "query_history"), read_table(spark, root, "detection_queries")
+    days = {r.bundle_id: r.days for r in jobs.bundle_progress(spark, root).collect()}
+    due = {r.bcr_id: days.get(r.bundle_id) for r in read_table(spark, root, "registry").collect() if not r.unbundled}
+    users = {}
+    for hit in det.rule_matches(det.log_window(log, jobs.NOW, 7), det.active_rules(rules)).collect():
+        users.setdefault(hit.user_name, set()).add((hit.bcr_id, hit.query_id, hit.start_time))
+    expected = {
+        user: (sorted({h[0] for h in hits}), len({h[1] for h in hits}), max(h[2] for h in hits),
+               min((due[h[0]] for h in hits if due.get(h[0]) is not None), default=None))
+        for user, hits in users.items()
+    }
+    assert {r.user_name: tuple(r)[1:] for r in jobs.exposure_notices(spark, root).collect()} == expected and expected
+    affected = {r.bcr_id for r in jobs.detect_all(spark, root).collect() if r.affected}
+    assert {change for changes, *_ in expected.values() for change in changes} == affected
