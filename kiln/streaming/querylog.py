@@ -25,6 +25,7 @@ from kiln.sources.files import path_exists
 from kiln.sources.tables import QUERY_HISTORY
 
 DAY = "_day"
+BATCH = "_batch"
 
 
 def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -139,29 +140,32 @@ def stream_detect_all(
 ) -> DataFrame:
     """Running per-rule counts of distinct matching statements over the whole stream.
 
-    New matches of each micro-batch are stored once (anti join on the day
-    partitions they fall in); the result table is then rebuilt from the stored
-    matches, so a replayed batch cannot double-count.
+    Each micro-batch stores its new matches in a folder of its own and adds their
+    counts to the result of the batch before, so its work doesn't grow with what is
+    stored.  A replayed batch replaces both and doesn't see its earlier matches, so
+    nothing is counted twice or lost.
     """
     rs = cut_lineage(det.active_rules(rules).select("bcr_id", "pattern"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         stmts = batch.filter(F.col("query_id").isNotNull())
-        m = det.rule_matches(stmts, rs).select("bcr_id", "query_id", "start_time").distinct()
-        m = m.withColumn(DAY, F.to_date("start_time"))
-        stored = _existing(s, matches_table, m.schema)
-        if stored is not None:
-            seen = _of_days(stored, m).select("bcr_id", "query_id")
-            m = m.join(seen, ["bcr_id", "query_id"], "left_anti")
-        m.write.mode("append").partitionBy(DAY).parquet(matches_table)
-        all_m = s.read.schema(m.schema).parquet(matches_table)
-        agg = all_m.groupBy("bcr_id").agg(
-            F.count_distinct("query_id").alias("matches"), F.max("start_time").alias("last_match")
-        )
-        res = rs.select("bcr_id").join(agg, "bcr_id", "left").select(
-            "bcr_id", F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches"), "last_match"
+        m = det.rule_matches(stmts, rs).select("bcr_id", "query_id", "start_time")
+        m = cut_lineage(m.dropDuplicates(["bcr_id", "query_id"]).withColumn(DAY, F.to_date("start_time")))
+        new = m
+        if batch_id > 0:
+            stored = s.read.schema(m.schema.add(BATCH, "long")).parquet(matches_table)
+            seen = _of_days(stored, m).filter(F.col(BATCH) < batch_id).select("bcr_id", "query_id")
+            new = m.join(seen, ["bcr_id", "query_id"], "left_anti")
+        target = f"{matches_table}/{BATCH}={batch_id}"
+        new.write.mode("overwrite").partitionBy(DAY).parquet(target)
+        counts = s.read.schema(m.schema).parquet(target).groupBy("bcr_id").agg(
+            F.count("query_id").alias("matches"), F.max("start_time").alias("last_match")
         )
+        if batch_id > 0:
+            counts = counts.unionByName(s.read.parquet(f"{result_table}/batch={batch_id - 1}"))
+        total = counts.groupBy("bcr_id").agg(F.sum("matches").alias("matches"), F.max("last_match").alias("last_match"))
+        res = rs.select("bcr_id").join(total, "bcr_id", "left").select("bcr_id", F.coalesce("matches", F.lit(0)).alias("matches"), "last_match")
         res.write.mode("overwrite").parquet(f"{result_table}/batch={batch_id}")
 
     query = (

@@ -77,3 +77,22 @@ def test_only_the_days_of_a_batch_are_read(spark, tmp_dir):
     read = sq._of_days(spark.read.parquet(table), days.filter("id = 2"))
     assert len(read.inputFiles()) and read.count() == 1
     assert "PartitionFilters: [isnotnull" in read._jdf.queryExecution().toString() or "_day" in read._jdf.queryExecution().toString().split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_detection_counts_survive_late_copies_and_a_replayed_batch(spark, root, tmp_dir):
+    src = os.path.join(tmp_dir, "arrivals")
+    rest, resent = _split_log(root, src)
+    rules = read_table(spark, root, "detection_queries")
+    tables = [os.path.join(tmp_dir, name) for name in ("matches", "result", "checkpoint")]
+
+    def run():
+        return rows_of(sq.stream_detect_all(spark, sq.read_log_stream(spark, src, 1), rules, *tables))
+
+    first = run()
+    pq.write_table(pa.concat_tables([rest, resent]), os.path.join(src, "log-2.parquet"))
+    full = run()
+    assert first != full == rows_of(streams.stream_detect_all(spark, root))
+    # Without its commit, the last batch runs once more.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(tables[2], "commits", name))
+    assert run() == full and os.path.exists(os.path.join(tables[2], "commits", "1"))
