@@ -204,14 +204,15 @@ def batch_point_lookup(
     The top ``k`` is computed once per distinct (account, trade_date) key, before
     requests are attached, so repeated keys do not multiply the ranking work.
     """
+    # Requests are read for their keys and for the answers; generated ones would be made anew each time.
+    requests = cut_lineage(requests.select("request_id", "account_id", "trade_date"))
     keys = requests.select("account_id", "trade_date").distinct()
     cand = positions.join(broadcast_if_small(keys), ["account_id", "trade_date"], "left_semi")
     dim = broadcast_if_small(securities.select("security_id", *SECURITY_ATTRS))
     joined = with_pnl(cand).join(dim, "security_id", "inner")
     w = Window.partitionBy("account_id", "trade_date").orderBy(*_lookup_order())
     top = joined.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    reqs = requests.select("request_id", "account_id", "trade_date")
-    out = reqs.join(top, ["account_id", "trade_date"], "inner")
+    out = requests.join(top, ["account_id", "trade_date"], "inner")
     return out.select("request_id", "rank", *POSITION_COLS, *SECURITY_ATTRS)
 
 

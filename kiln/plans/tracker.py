@@ -206,26 +206,28 @@ def _active(spark: SparkSession, root: str) -> DataFrame:
     return tr.active_bundles(_t(spark, root, "bundle_feed"))
 
 
-def _progress(spark: SparkSession, root: str) -> DataFrame:
-    return tr.bundle_progress(_view(spark, root), _active(spark, root), AS_OF)
+def _view_and_progress(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The registry view, put in order once, and the bundle progress that is read off it."""
+    view = _view(spark, root)
+    return view, tr.bundle_progress(view, _active(spark, root), AS_OF)
 
 
 def bundle_progress(spark: SparkSession, root: str) -> DataFrame:
-    return _progress(spark, root)
+    return _view_and_progress(spark, root)[1]
 
 
 def urgent_changes(spark: SparkSession, root: str) -> DataFrame:
-    return tr.urgent_changes(_view(spark, root), _progress(spark, root))
+    return tr.urgent_changes(*_view_and_progress(spark, root))
 
 
 def review_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Open reviews per active bundle and owner, with the days left to each bundle's default date."""
-    return tr.review_backlog(_view(spark, root), _progress(spark, root))
+    return tr.review_backlog(*_view_and_progress(spark, root))
 
 
 def attention_summary(spark: SparkSession, root: str) -> DataFrame:
-    progress = _progress(spark, root)
-    return tr.attention_summary(tr.urgent_changes(_view(spark, root), progress), progress)
+    view, progress = _view_and_progress(spark, root)
+    return tr.attention_summary(tr.urgent_changes(view, progress), progress)
 
 
 def historical_bundles(spark: SparkSession, root: str) -> DataFrame:
@@ -421,7 +423,7 @@ def bundle_exposure(spark: SparkSession, root: str) -> DataFrame:
 def exposure_notices(spark: SparkSession, root: str) -> DataFrame:
     """Whom to tell about announced changes, and how soon they must act."""
     return det.exposure_notices(
-        _log(spark, root), _t(spark, root, "detection_queries"), _t(spark, root, "registry"), _progress(spark, root), days=7, now=NOW
+        _log(spark, root), _t(spark, root, "detection_queries"), _t(spark, root, "registry"), bundle_progress(spark, root), days=7, now=NOW
     )
 
 
