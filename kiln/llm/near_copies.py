@@ -110,11 +110,13 @@ def _blocks(classes: DataFrame) -> DataFrame:
     clusters = connected_components(keyed.join(shared, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     sized = clusters.join(classes.select("node", "size"), "node")
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
-    counted = sized.groupBy("component").agg(blocks.alias("blocks"))
+    # Only clusters of several blocks are named, so a large one needn't meet in one task to learn its number.
+    large = cut_lineage(sized.groupBy("component").agg(blocks.alias("blocks")).filter("blocks > 1"))
+    counted = clusters.join(broadcast_if_small(large), "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != F.col("own")) | (F.col("blocks") == 1))
     return (
-        clusters.join(counted, "component").withColumn("own", own)
+        counted.withColumn("own", own)
         .select("node", F.col("component").alias("cluster"), "own", F.explode(others).alias("with"))
         .select("node", "cluster", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("other"))
     )
