@@ -12,6 +12,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from enum import Enum
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from kiln.llm.batches import map_texts
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noembed", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Never part of the main text.
-DROPPED = RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "template", "svg", "menu", "dialog", "object", "canvas"}
+DROPPED = RAW | {"head", "nav", "footer", "aside", "button", "select", "template", "svg", "menu", "dialog", "object", "canvas"}
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hgroup", "hr", "html", "li",
@@ -42,6 +43,10 @@ UNWANTED = re.compile(
     r"|notices?|pager|pagination|popup|promo|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)\b",
     re.IGNORECASE,
 )
+# What else the names of page furniture consist of, and what names a wrapper by its neighbours.
+HOLDERS = {"area", "block", "body", "box", "container", "form", "header", "holder", "inner", "items", "list", "outer", "section", "wrap", "wrapper"}
+BESIDE = re.compile(r"(?:has|with|without|no)-")
+DISCUSSIONS = re.compile(r"\b(comments?|disqus|replies)\b", re.IGNORECASE)
 UNWANTED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar"}
 
 _MARKUP = re.compile(
@@ -52,6 +57,15 @@ _ATTRIBUTE = re.compile(
 )
 
 
+class Doubt(Enum):
+    """What the name of an element says against it."""
+
+    NONE = 0
+    MENTION = 1  # page furniture is part of a longer name
+    FURNITURE = 2
+    DISCUSSION = 3  # furniture that often outgrows the article
+
+
 @dataclass(eq=False)
 class Element:
     """An element of a page; ``parts`` holds its elements and pieces of text in order."""
@@ -59,29 +73,44 @@ class Element:
     tag: str
     parent: Element | None = None
     unwanted: bool = False
+    doubt: Doubt = Doubt.NONE
+    holds_article: bool = False
     parts: list = field(default_factory=list)
     length: int = 0
     linked: int = 0
     score: float = 0.0
 
+    @property
+    def prose(self) -> int:
+        """Length of the text outside links."""
+        return self.length - self.linked
 
-def _is_unwanted(tag: str, attributes: str, around: Element) -> bool:
-    """Whether an element within ``around`` is code or page furniture."""
+
+def _judge(tag: str, attributes: str, around: Element) -> tuple[bool, Doubt]:
+    """Whether an element within ``around`` is never main text, and else what its name says against it."""
     if tag in DROPPED:
-        return True
-    if tag in {"html", "body"} | ARTICLES or tag != "header" and not attributes:
-        return False
-    named = tag
+        return True, Doubt.NONE
+    if tag in {"html", "body"} | ARTICLES or tag not in {"header", "form"} and not attributes:
+        return False, Doubt.NONE
+    names = [tag]
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "role" and value.lower() in UNWANTED_ROLES:
-            return True
+            return True, Doubt.NONE
         if name in ("class", "id"):
-            named += " " + value.replace("_", "-")
-    if UNWANTED.search(named):
-        return True
+            names += value.lower().replace("_", "-").split()
     # The header of an article holds its title; that of a page doesn't.
-    return re.search(r"\bheader\b", named, re.IGNORECASE) is not None and _article_around(around) is None
+    in_article = _article_around(around) is not None
+    doubt = Doubt.FURNITURE if tag == "form" else Doubt.NONE
+    for name in names:
+        if BESIDE.match(name) or not UNWANTED.search(name) and (in_article or not re.search(r"\bheader\b", name)):
+            continue
+        if not all(word in HOLDERS or UNWANTED.fullmatch(word) for word in name.split("-")):
+            found = Doubt.MENTION
+        else:
+            found = Doubt.DISCUSSION if DISCUSSIONS.search(name) else Doubt.FURNITURE
+        doubt = max(doubt, found, key=lambda x: x.value)
+    return False, doubt
 
 
 def _article_around(element: Element | None) -> Element | None:
@@ -110,7 +139,7 @@ def parse(page: str) -> Element:
             continue
         while at.parent and _ends(at, tag):
             at = _ends(at, tag)
-        element = Element(tag, at, _is_unwanted(tag, match["attributes"], at))
+        element = Element(tag, at, *_judge(tag, match["attributes"], at))
         at.parts.append(element)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, place)
@@ -118,9 +147,47 @@ def parse(page: str) -> Element:
         elif tag not in VOID and not match["attributes"].endswith("/"):
             at = element
     at.parts.append(page[place:])
+    _drop_furniture(root)
     return root
 
 
+def _drop_furniture(root: Element) -> None:
+    """Mark the elements that their names call furniture, but for wrappers of the page's text.
+
+    A name that only mentions furniture says nothing against an element with an
+    article or with most of the text.  One that is furniture by its whole name, or a
+    form, is spared when the text outside such elements has no article and is shorter.
+    What it holds is then judged like a page.
+    """
+    _measure(root)
+    pages = [root]
+    while pages:
+        page = pages.pop()
+        doubtful, rest, articles, stack = [], page.prose, False, [page]
+        while stack:
+            for part in stack.pop().parts:
+                if isinstance(part, str) or part.unwanted:
+                    continue
+                if part.doubt is not Doubt.NONE:
+                    doubtful.append(part)
+                if part.doubt in (Doubt.NONE, Doubt.MENTION):
+                    articles |= part.tag in ARTICLES
+                    stack.append(part)
+                else:
+                    rest -= part.prose
+        for element in doubtful:
+            if element.doubt is Doubt.MENTION:
+                element.unwanted = not element.holds_article and 2 * element.prose <= rest
+                continue
+            longest = element.prose > rest and not (rest and element.doubt is Doubt.DISCUSSION)
+            # A form may also stand within the article whose text it holds.
+            alone = not articles or element.tag == "form" and _article_around(element) is not None
+            if element.holds_article and not articles or longest and alone:
+                pages.append(element)
+            else:
+                element.unwanted = True
+
+
 def _ends(at: Element, tag: str) -> Element | None:
     """The parent of the nearest open element that ``tag`` ends, if one is open in this block."""
     while at.parent:
@@ -158,16 +225,26 @@ def blocks(root: Element) -> list[str]:
     return found
 
 
-def _score(root: Element) -> list[Element]:
-    """Score all elements; returns those with points."""
-    scored = []
+def _measure(root: Element) -> None:
+    """Find the length of all wanted text below each element, that of links, and whether it holds an article."""
+    root.length = root.linked = 0
     for part, parent in _walk(root):
         if isinstance(part, str):
             parent.length += len(part.strip())
             parent.linked += len(part.strip()) if parent.tag == "a" else 0
-        elif parent is part and part.parent:  # all its parts have been seen
-            part.parent.length += part.length
-            part.parent.linked += part.length if part.tag == "a" else part.linked
+        elif parent is not part:
+            part.length = part.linked = 0
+        else:  # all its parts have been seen
+            parent = part.parent
+            parent.length += part.length
+            parent.linked += part.length if part.tag == "a" else part.linked
+            parent.holds_article |= part.holds_article or part.tag in ARTICLES
+
+
+def _score(root: Element) -> list[Element]:
+    """Score all elements; returns those with points."""
+    scored = []
+    _measure(root)
     for part, parent in _walk(root):
         if isinstance(part, Element) and parent is not part and part.tag in {"p", "pre", "td", "blockquote"} and not part.unwanted:
             text = "".join(x for x, _ in _walk(part) if isinstance(x, str))
