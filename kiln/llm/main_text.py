@@ -1,9 +1,10 @@
 """Main text of web pages by tree scoring.
 
-Every paragraph passes points for its length and commas to the elements around it,
-fewer with each step up.  Points are discounted by the share of text in links.  The
-container with most points is kept, with siblings that score well or read like
-prose.  Elements that are never part of an article are left out beforehand.
+Every block passes points for the length and commas of its own text to the elements
+around it, fewer with each step up.  Points are discounted by the share of text in
+links.  The container with most points tells whether the text is in the page's
+articles.  If not, all blocks around it are kept that aren't mostly links.  Elements
+that are never part of an article are left out beforehand.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from enum import Enum
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +32,7 @@ BLOCKS = {
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hgroup", "hr", "html", "li",
     "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
-PROSE = {"p", "pre", "blockquote", "ul", "ol", "dl", "table", "figure", "h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ARTICLES = {"article", "main"}
 # Elements that the start of one of the others ends.
 ENDED_BY = {
@@ -74,6 +76,7 @@ class Element:
     parent: Element | None = None
     unwanted: bool = False
     doubt: Doubt = Doubt.NONE
+    in_article: bool = False  # also an article itself
     holds_article: bool = False
     parts: list = field(default_factory=list)
     length: int = 0
@@ -100,10 +103,9 @@ def _judge(tag: str, attributes: str, around: Element) -> tuple[bool, Doubt]:
         if name in ("class", "id"):
             names += value.lower().replace("_", "-").split()
     # The header of an article holds its title; that of a page doesn't.
-    in_article = _article_around(around) is not None
     doubt = Doubt.FURNITURE if tag == "form" else Doubt.NONE
     for name in names:
-        if BESIDE.match(name) or not UNWANTED.search(name) and (in_article or not re.search(r"\bheader\b", name)):
+        if BESIDE.match(name) or not UNWANTED.search(name) and (around.in_article or not re.search(r"\bheader\b", name)):
             continue
         if not all(word in HOLDERS or UNWANTED.fullmatch(word) for word in name.split("-")):
             found = Doubt.MENTION
@@ -113,12 +115,6 @@ def _judge(tag: str, attributes: str, around: Element) -> tuple[bool, Doubt]:
     return False, doubt
 
 
-def _article_around(element: Element | None) -> Element | None:
-    while element and element.tag not in ARTICLES:
-        element = element.parent
-    return element
-
-
 def parse(page: str) -> Element:
     """The element tree of a page, without what is never main text.  Missing end tags are made up for."""
     root = at = Element("html")
@@ -139,7 +135,7 @@ def parse(page: str) -> Element:
             continue
         while at.parent and _ends(at, tag):
             at = _ends(at, tag)
-        element = Element(tag, at, *_judge(tag, match["attributes"], at))
+        element = Element(tag, at, *_judge(tag, match["attributes"], at), at.in_article or tag in ARTICLES)
         at.parts.append(element)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, place)
@@ -181,7 +177,7 @@ def _drop_furniture(root: Element) -> None:
                 continue
             longest = element.prose > rest and not (rest and element.doubt is Doubt.DISCUSSION)
             # A form may also stand within the article whose text it holds.
-            alone = not articles or element.tag == "form" and _article_around(element) is not None
+            alone = not articles or element.tag == "form" and element.in_article
             if element.holds_article and not articles or longest and alone:
                 pages.append(element)
             else:
@@ -243,51 +239,79 @@ def _measure(root: Element) -> None:
 
 def _score(root: Element) -> list[Element]:
     """Score all elements; returns those with points."""
-    scored = []
     _measure(root)
+    # The block that holds each element's text, and whether a link is in between.
+    holders, texts, scored = {root: (root, False)}, {}, []
     for part, parent in _walk(root):
-        if isinstance(part, Element) and parent is not part and part.tag in {"p", "pre", "td", "blockquote"} and not part.unwanted:
-            text = "".join(x for x, _ in _walk(part) if isinstance(x, str))
-            if not text.strip():
-                continue
-            points, above, step = 1 + text.count(",") + min(part.length / 100, 3), part.parent, 1
-            while above and step <= 3:
-                if not above.score:
-                    scored.append(above)
-                above.score += points / step
-                above, step = above.parent, step + 1
+        if isinstance(part, str):
+            block, linked = holders[parent]
+            if not linked and part.strip():
+                texts.setdefault(block, []).append(part)
+        elif parent is not part:
+            block, linked = holders[parent]
+            holders[part] = (part, False) if part.tag in BLOCKS else (block, linked or part.tag == "a")
+    for block, own in texts.items():
+        if block.tag in HEADINGS:
+            continue
+        text = "".join(own)
+        points, above, step = 1 + text.count(",") + min(len(text.strip()) / 100, 3), block.parent or block, 1
+        while above and step <= 3:
+            if not above.score:
+                scored.append(above)
+            above.score += points / step
+            above, step = above.parent, step + 1
     for element in scored:
         element.score *= 1 - element.linked / max(element.length, 1)
     return scored
 
 
-def _belongs(sibling: Element, best: Element) -> bool:
-    """Whether a sibling of the best container is part of the same text."""
-    mostly_links = 2 * sibling.linked > sibling.length
-    return not sibling.unwanted and not mostly_links and (sibling.tag in PROSE or sibling.score >= 0.2 * best.score)
+def _articles(root: Element) -> list[Element]:
+    """The articles of a page that are in no other one."""
+    found, stack = [], [root]
+    while stack:
+        part = stack.pop()
+        if part.tag in ARTICLES:
+            found.append(part)
+        else:
+            stack += [x for x in reversed(part.parts) if isinstance(x, Element) and not x.unwanted]
+    return found
+
+
+def _drop_link_lists(container: Element, path: set[Element]) -> None:
+    """Take blocks that are mostly links out of ``container``, but for headings and elements of ``path``.
+
+    Text and inline elements between two blocks count as one block.
+    """
+    kept = []
+    for is_block, group in groupby(container.parts, lambda x: isinstance(x, Element) and x.tag in BLOCKS and x):
+        run = list(group)
+        length = sum(len(x.strip()) if isinstance(x, str) else x.length for x in run)
+        linked = sum(0 if isinstance(x, str) else x.length if x.tag == "a" else x.linked for x in run)
+        if 2 * linked <= length or is_block and is_block.tag in HEADINGS or not path.isdisjoint(run):
+            kept += run
+    container.parts = kept
 
 
 def main_text(page: str) -> str:
     """The main text of a page, one block a line; empty when there is none.
 
-    An article around the best container is taken whole.  A page without
-    paragraphs gives all its text that isn't page furniture.
+    Articles are taken whole when the best container is in one or they hold most of
+    the text.  Any other page gives all its text but page furniture and lists of links.
     """
     root = parse(page)
     scored = _score(root)
     # Of equal scores the innermost wins, as it was the first to get points.
     best = max(scored, key=lambda element: element.score, default=root)
-    if whole := _article_around(best):
-        return "\n".join(blocks(whole))
-    if not scored:
-        return "\n".join(blocks(root))
-    if best.tag in {"body", "html"}:
-        container = best
-    else:
-        container = best.parent
-    kept = Element("div")
-    kept.parts = [x for x in container.parts if x is best or (_belongs(x, best) if isinstance(x, Element) else container is best)]
-    return "\n".join(blocks(kept))
+    path, at = {best}, best
+    while at := at.parent:
+        path.add(at)
+    articles = [x for x in _articles(root) if x in path or 2 * x.linked <= x.length]
+    if best.in_article or articles and 2 * sum(x.prose for x in articles) > root.prose:
+        return "\n".join(text for article in articles for text in blocks(article))
+    for container in path if scored else ():
+        if container is not best or best.tag in {"body", "html"}:
+            _drop_link_lists(container, path)
+    return "\n".join(blocks(root))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
