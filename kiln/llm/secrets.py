@@ -74,7 +74,7 @@ def _scan(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     return map_texts(rows, scan, schema).withColumn("row", F.monotonically_increasing_id())
 
 
-def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
+def find_secrets(docs: DataFrame, repository: str = "source", owner: str = "source") -> DataFrame:
     """``(doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_live, n_examples)`` per row of ``docs``.
 
     ``spans`` lists ``kind:start:end`` in code points, the end exclusive, by start and
@@ -83,6 +83,9 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     the latter.  ``n_live`` and ``n_examples`` sort all candidates by what the corpus
     says of their values.  A null text is empty; a null owner or repository counts as
     no further one.
+
+    Documents without repositories take their owner as ``repository``, so owners alone
+    decide: copies within one source don't make its credentials examples.
     """
     found = cut_lineage(_scan(docs, repository, owner))
     held = found.select("row", "repository", "owner", F.explode("spans").alias("span"))
