@@ -101,26 +101,29 @@ def _served(rows: DataFrame, narrow: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _finish_times(repeats: int) -> Column:
-    """Virtual finish times of a row's turns; none for a source without words."""
+    """Virtual finish times of a row's turns that start by time 1; none for a source without words.
+
+    No source has sent its target before time 1, so the mix needs nothing that starts later.
+    """
     turns = F.array(*[F.lit(float(turn)) for turn in range(repeats)])
     times = F.transform(turns, lambda turn: (turn * F.col("source_size") + F.col("served")) / F.col("target"))
+    times = F.filter(times, lambda time: time - F.col("size") / F.col("target") <= 1)
     return F.when(F.col("target") > 0, times).otherwise(F.array().cast("array<double>"))
 
 
 def _cutoff(queued: DataFrame, budget: int, repeats: int) -> float:
     """Finish time of the last document within ``budget`` words of the merged queues."""
-    # No source has sent its target before time 1, so nothing that starts later is reached.
-    starts_in_time = F.col("finish") - F.col("size") / F.col("target") <= 1
     merged = (
-        queued.filter("size > 0").select("size", "target", F.explode(_finish_times(repeats)).alias("finish"))
-        .filter(starts_in_time).repartitionByRange("finish").sortWithinPartitions("finish")
+        queued.filter("size > 0").select("size", F.explode(_finish_times(repeats)).alias("finish"))
+        .repartitionByRange("finish").sortWithinPartitions("finish")
         .select("size", "finish", F.spark_partition_id().alias("part"))
     )
     merged = cut_lineage(merged)
     last, sent = 0.0, 0
     for part in sorted(merged.groupBy("part").agg(F.sum("size").alias("size"), F.max("finish").alias("last")).collect()):
         if sent + part.size > budget:
-            so_far = F.sum("size").over(Window.orderBy("finish").rowsBetween(Window.unboundedPreceding, 0))
+            # Documents that finish together are taken together or not at all.
+            so_far = F.sum("size").over(Window.orderBy("finish").rangeBetween(Window.unboundedPreceding, Window.currentRow))
             within = merged.filter(F.col("part") == part.part).withColumn("so_far", so_far)
             found = within.filter(F.col("so_far") <= budget - sent).agg(F.max("finish")).first()[0]
             return last if found is None else found

@@ -37,6 +37,16 @@ def test_each_source_comes_near_its_target(documents, monkeypatch):
     assert {(row.doc_id, row.copies) for row in again} == {(row.doc_id, row.copies) for row in found}
 
 
+def test_long_documents_do_not_take_the_mix_over_its_budget(documents):
+    rows = [(i, "w", "ab"[i % 2]) for i in range(200)] + [(200, "w " * 130, "c"), (201, "w " * 400, "d")]
+    taken, target = Counter(), {}
+    for row in mixing.mix(documents(rows), weights=(1,)).select("doc.source", "size", "target", "copies").collect():
+        taken[row.source] += row.size * row.copies
+        target[row.source] = row.target
+    assert sum(taken.values()) <= 730
+    assert all(abs(taken[source] - target[source]) <= longest for source, longest in {"a": 1, "b": 1, "c": 130, "d": 400}.items())
+
+
 def test_a_mix_repeats_rows_and_keeps_their_columns(documents):
     rows = [(1, "a b", "x"), (2, None, "x"), (3, "c d", "y"), (3, "c d", "y"), (None, "e", None)]
     docs = documents(rows).withColumn("size", F.lit("own")).withColumn("copy", F.lit("own")).withColumn("queue", F.lit("own"))
