@@ -1,7 +1,8 @@
 """The operators as jobs over a folder of tables: each takes ``(spark, root)``.
 
-``root`` holds ``documents.parquet`` (``doc_id, text, source, ...``) and
-``pages.parquet`` (``page_id, url, html``).  Tokenizer files are looked for in the
+``root`` holds ``documents.parquet`` (``doc_id, text, source, ...``), ``labels.parquet``
+(``doc_id, quality``), ``pages.parquet`` (``page_id, url, html``) and
+``embeddings.parquet`` (``vec_id, embedding``).  Tokenizer files are looked for in the
 folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm import exact_copies as exact
-from kiln.llm import main_text, mixing, near_copies, packing, quality, secrets, shards, token_counts
+from kiln.llm import main_text, mixing, near_copies, packing, preferences, quality, secrets, shards, token_counts, whitening
 
 # Shards of a training set; names, so that one can be replaced without moving the others' documents.
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -75,3 +76,21 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts of each document and whether it and its source pass."""
     return quality.judge(_documents(spark, root))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely readers are to call each document good, learned from four fifths of the labels.
+
+    Labels of documents that are ``held_out``, by a hash of their ids, are never looked at.
+    """
+    docs = _documents(spark, root)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = spark.read.parquet(f"{root}/labels.parquet").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = preferences.score_documents(docs, preferences.learn_ranking(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight leading components of each embedding in standard deviations."""
+    whitened = whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))

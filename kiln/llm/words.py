@@ -8,6 +8,7 @@ a batch has; a longer text makes a chunk of its own.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,6 +16,9 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+# Spans of more bytes get a cryptographic hash: among long ones, different spans can be made
+# whose sums of byte codes are equal.
+SUMMED_BYTES = 250
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -66,7 +70,11 @@ class Texts:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each span; equal bytes have equal hashes wherever they stand."""
         spans = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
-        return mix64(spans + (ends - starts).astype(np.uint64))
+        found = mix64(spans + (ends - starts).astype(np.uint64))
+        for i in np.flatnonzero(ends - starts > SUMMED_BYTES).tolist():
+            digest = hashlib.blake2b(self.data[starts[i]: ends[i]], digest_size=8).digest()
+            found[i] = int.from_bytes(digest, "little")
+        return found
 
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """The index of the text that each byte position belongs to."""
