@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from enum import Enum
@@ -39,6 +40,9 @@ ENDED_BY = {
     "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
 }
 
+# Elements that hold text directly.  Their ids are anchors, whatever they say.
+PROSE = HEADINGS | {"p", "li", "td", "th", "dt", "dd", "pre", "blockquote", "caption", "figcaption", "summary"}
+
 # Words in the class or id of page furniture, and the roles that say the same.
 UNWANTED = re.compile(
     r"\b(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter"
@@ -46,14 +50,16 @@ UNWANTED = re.compile(
     re.IGNORECASE,
 )
 # What else the names of page furniture consist of, and what names a wrapper by its neighbours.
-HOLDERS = {"area", "block", "body", "box", "container", "form", "header", "holder", "inner", "items", "list", "outer", "section", "wrap", "wrapper"}
+HOLDERS = {
+    "area", "article", "bar", "block", "body", "bottom", "box", "buttons", "container", "entry", "form", "header", "holder", "inner",
+    "items", "left", "links", "list", "outer", "post", "reader", "right", "section", "site", "top", "user", "wrap", "wrapper",
+}
 BESIDE = re.compile(r"(?:has|with|without|no)-")
 DISCUSSIONS = re.compile(r"\b(comments?|disqus|replies)\b", re.IGNORECASE)
 UNWANTED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar"}
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>|<[!?/][^>]*>", re.DOTALL
-)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)|<[!?/]", re.DOTALL)
+_TO_TAG_END = re.compile(r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+>")
 _ATTRIBUTE = re.compile(
     r"(?<![\w-])(class|id|role|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>\"']+))?(?=[\s/]|\Z)", re.IGNORECASE
 )
@@ -63,9 +69,8 @@ class Doubt(Enum):
     """What the name of an element says against it."""
 
     NONE = 0
-    MENTION = 1  # page furniture is part of a longer name
-    FURNITURE = 2
-    DISCUSSION = 3  # furniture that often outgrows the article
+    FURNITURE = 1
+    DISCUSSION = 2  # furniture that often outgrows the article
 
 
 @dataclass(eq=False)
@@ -90,70 +95,132 @@ class Element:
 
 
 def _judge(tag: str, attributes: str, around: Element) -> tuple[bool, Doubt]:
-    """Whether an element within ``around`` is never main text, and else what its name says against it."""
+    """Whether an element within ``around`` is never main text, and else what its name says against it.
+
+    Only a name that consists of nothing but page furniture counts.  Inline elements and
+    headings are never judged by name, others that hold text directly only outside
+    articles and by their class.
+    """
     if tag in DROPPED:
         return True, Doubt.NONE
     if tag in {"html", "body"} | ARTICLES or tag not in {"header", "form"} and not attributes:
         return False, Doubt.NONE
+    named = ("class", "id") if tag not in PROSE else ("class",) if not around.in_article else ()
     names = [tag]
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "role" and value.lower() in UNWANTED_ROLES:
             return True, Doubt.NONE
-        if name in ("class", "id"):
+        if name in named:
             names += value.lower().replace("_", "-").split()
+    if tag in HEADINGS or tag not in BLOCKS:
+        return False, Doubt.NONE
     # The header of an article holds its title; that of a page doesn't.
     doubt = Doubt.FURNITURE if tag == "form" else Doubt.NONE
     for name in names:
         if BESIDE.match(name) or not UNWANTED.search(name) and (around.in_article or not re.search(r"\bheader\b", name)):
             continue
-        if not all(word in HOLDERS or UNWANTED.fullmatch(word) for word in name.split("-")):
-            found = Doubt.MENTION
-        else:
+        if all(word in HOLDERS or UNWANTED.fullmatch(word) for word in name.split("-")):
             found = Doubt.DISCUSSION if DISCUSSIONS.search(name) else Doubt.FURNITURE
-        doubt = max(doubt, found, key=lambda x: x.value)
+            doubt = max(doubt, found, key=lambda x: x.value)
     return False, doubt
 
 
+class _Builder:
+    """The open elements of a page while it is read.  Each is opened and closed once."""
+
+    def __init__(self) -> None:
+        self.root = self.at = Element("html")
+        self.blocks = [self.root]  # open blocks, paragraphs included
+        self.blocks_open = Counter(["html"])
+        self.inline_open = [Counter()]  # open inline elements and paragraphs within each block that isn't a paragraph
+
+    def open(self, element: Element) -> None:
+        self.at = element
+        if element.tag in BLOCKS:
+            self.blocks.append(element)
+            self.blocks_open[element.tag] += 1
+        if element.tag in BLOCKS - {"p"}:
+            self.inline_open.append(Counter())
+        else:
+            self.inline_open[-1][element.tag] += 1
+
+    def close(self, last: Element) -> None:
+        """Close all open elements up to and including ``last``."""
+        while True:
+            element, self.at = self.at, self.at.parent
+            if element.tag in BLOCKS:
+                self.blocks.pop()
+                self.blocks_open[element.tag] -= 1
+            if element.tag in BLOCKS - {"p"}:
+                self.inline_open.pop()
+            else:
+                self.inline_open[-1][element.tag] -= 1
+            if element is last:
+                return
+
+    def start(self, tag: str) -> None:
+        """Close the elements that the start of ``tag`` ends."""
+        while tag in ENDED_BY.get(self.blocks[-1].tag, ()):
+            self.close(self.blocks[-1])
+
+    def end(self, tag: str) -> None:
+        """Close the nearest open ``tag``; an inline one only within its block."""
+        if (self.blocks_open if tag in BLOCKS - {"p"} else self.inline_open[-1])[tag]:
+            found = self.at
+            while found.tag != tag:
+                found = found.parent
+            if found.parent:
+                self.close(found)
+
+
 def parse(page: str) -> Element:
-    """The element tree of a page, without what is never main text.  Missing end tags are made up for."""
-    root = at = Element("html")
-    place = 0
+    """The element tree of a page, without what is never main text.
+
+    Missing end tags are made up for, and a ``<`` that no ``>`` follows is text.  The
+    time taken grows with the length of the page, however malformed it is.
+    """
+    builder = _Builder()
+    place, text_from, quoted = 0, 0, True
     while match := _MARKUP.search(page, place):
-        if match.start() > place:
-            at.parts.append(page[place: match.start()])
         place = match.end()
+        if not match[0].startswith("<!--"):
+            rest = _TO_TAG_END.match(page, place) if quoted else None
+            # Where a quote is never closed, quotes are plain characters from here on.
+            quoted = rest is not None
+            end = rest.end() if rest else page.find(">", place) + 1
+            if not end:
+                break
+            attributes, place = page[place: end - 1], end
+        if match.start() > text_from:
+            builder.at.parts.append(page[text_from: match.start()])
+        text_from = place
         if not match["tag"]:
             continue
         tag = match["tag"].lower()
         if match["end"]:
-            found = at
-            while found and found.tag != tag and not (found.tag in BLOCKS - {"p"} and tag not in BLOCKS):
-                found = found.parent
-            if found and found.parent and found.tag == tag:
-                at = found.parent
+            builder.end(tag)
             continue
-        while at.parent and _ends(at, tag):
-            at = _ends(at, tag)
-        element = Element(tag, at, *_judge(tag, match["attributes"], at), at.in_article or tag in ARTICLES)
+        builder.start(tag)
+        at = builder.at
+        element = Element(tag, at, *_judge(tag, attributes, at), at.in_article or tag in ARTICLES)
         at.parts.append(element)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, place)
-            place = end.end() if end else len(page)
-        elif tag not in VOID and not match["attributes"].endswith("/"):
-            at = element
-    at.parts.append(page[place:])
-    _drop_furniture(root)
-    return root
+            place = text_from = end.end() if end else len(page)
+        elif tag not in VOID and not attributes.endswith("/"):
+            builder.open(element)
+    builder.at.parts.append(page[text_from:])
+    _drop_furniture(builder.root)
+    return builder.root
 
 
 def _drop_furniture(root: Element) -> None:
     """Mark the elements that their names call furniture, but for wrappers of the page's text.
 
-    A name that only mentions furniture says nothing against an element with an
-    article or with most of the text.  One that is furniture by its whole name, or a
-    form, is spared when the text outside such elements has no article and is shorter.
-    What it holds is then judged like a page.
+    Within an article such elements go.  Elsewhere one is spared when the text outside
+    of them has no article and is shorter, and what it holds is then judged like a page.
+    So is a form, which may also stand within the article whose text it holds.
     """
     _measure(root)
     pages = [root]
@@ -164,37 +231,24 @@ def _drop_furniture(root: Element) -> None:
             for part in stack.pop().parts:
                 if isinstance(part, str) or part.unwanted:
                     continue
-                if part.doubt is not Doubt.NONE:
-                    doubtful.append(part)
-                if part.doubt in (Doubt.NONE, Doubt.MENTION):
+                if part.doubt is Doubt.NONE:
                     articles |= part.tag in ARTICLES
                     stack.append(part)
                 else:
+                    doubtful.append(part)
                     rest -= part.prose
         for element in doubtful:
-            if element.doubt is Doubt.MENTION:
-                element.unwanted = not element.holds_article and 2 * element.prose <= rest
-                continue
             longest = element.prose > rest and not (rest and element.doubt is Doubt.DISCUSSION)
-            # A form may also stand within the article whose text it holds.
-            alone = not articles or element.tag == "form" and element.in_article
-            if element.holds_article and not articles or longest and alone:
+            if element.in_article:
+                spared = longest and element.tag == "form"
+            else:
+                spared = not articles and (element.holds_article or longest)
+            if spared:
                 pages.append(element)
             else:
                 element.unwanted = True
 
 
-def _ends(at: Element, tag: str) -> Element | None:
-    """The parent of the nearest open element that ``tag`` ends, if one is open in this block."""
-    while at.parent:
-        if tag in ENDED_BY.get(at.tag, ()):
-            return at.parent
-        if at.tag in BLOCKS:
-            return None
-        at = at.parent
-    return None
-
-
 def _walk(root: Element) -> Iterator[tuple[Element | str, Element]]:
     """All wanted parts below ``root`` in page order, each element again behind its parts."""
     stack = [(part, root) for part in reversed(root.parts)]
