@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kiln.llm import near_copies as module
 from kiln.llm.components import connected_components
 from kiln.llm.exact_copies import drop_exact_copies, exact_copies
-from kiln.llm.near_copies import _blocks, drop_near_copies, near_copies
+from kiln.llm.near_copies import drop_near_copies, near_copies
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -88,14 +88,27 @@ def test_near_copies_equal_a_comparison_of_all_pairs(documents):
         assert found == expected_components(rows, width, 80)
 
 
-def test_a_large_cluster_is_compared_in_blocks(documents, monkeypatch):
+def test_large_clusters_are_split_and_compared_in_blocks(documents, monkeypatch):
     monkeypatch.setattr(module, "BLOCK_ROWS", 10)
     rows = sample_rows()
-    docs = documents(rows)
-    signed = module.signatures(docs, 4).filter("digest is not null").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "bands")
-    assert _blocks(signed).select("one", "other").distinct().count() > 3
-    found = {row.doc_id: tuple(row)[1:] for row in near_copies(docs, 4).collect()}
-    assert found == expected_components(rows, 4, 80)
+    for width in (4, 5):
+        found = {row.doc_id: tuple(row)[1:] for row in near_copies(documents(rows), width).collect()}
+        assert found == expected_components(rows, width, 80)
+
+
+def test_pages_of_one_template_are_not_compared(documents, monkeypatch):
+    compared = []
+    split = module._split
+    monkeypatch.setattr(module, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(module, "_split", lambda sets, percent: compared.append((sets, split(sets, percent))) or compared[-1][1])
+    random_ = random.Random(2)
+    template = [f"t{i}" for i in range(130)]
+    rows = [(i, " ".join(template + [f"w{random_.randrange(10**9)}" for _ in range(60)]), "s") for i in range(600)]
+    rows += [(600 + i, rows[7][1] + f" end {i}", "s") for i in range(3)]
+    found = {row.doc_id: row.component_id for row in near_copies(documents(rows), 4).collect()}
+    assert found == {i: 7 if i >= 600 else i for i in range(603)}
+    before, after = compared[0]
+    assert before.count() > 500 and {row.size for row in after.select("size").collect()} == {187, 189} and after.count() == 4
 
 
 def test_dropping_near_copies_keeps_the_least_id_and_all_columns(documents):
@@ -107,6 +120,14 @@ def test_dropping_near_copies_keeps_the_least_id_and_all_columns(documents):
     assert not kept.filter("doc_id = 3").count()
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_own_text(documents):
+    common = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, common, "x"), (5, common + " more", "x"), (5, "a text of its own that nobody else has", "x"), (7, common + " x", "y"), (1, common + " twice", "y")]
+    assert sorted(row.text for row in drop_near_copies(documents(rows)).collect())[0] == rows[2][1]
+    assert drop_near_copies(documents(rows)).count() == 2
+    assert drop_near_copies(documents([(3, common, "x")] * 50 + [(4, common + " y", "x")])).distinct().count() == 1
+
+
 def test_empty_tables_give_empty_results(documents):
     empty = documents([])
     assert exact_copies(empty).count() == near_copies(empty).count() == drop_exact_copies(empty).count() == drop_near_copies(empty).count() == 0
