@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, root)`` and returns a DataFrame; all but the last
 return the columns of ``docs``.  :func:`run` writes every stage to the shared work
 folder and reads it again, so a lost executor costs one stage at most.
+
+Rows are judged by their texts, so rows that repeat an id keep or lose their place
+each for its own text.  A null or empty text has no words, fails the quality rules and
+goes.  Repeated rows leave one, which the mix may then take more than once.  An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
