@@ -108,17 +108,22 @@ def fails_alone() -> Column:
 def host_rates(judged: DataFrame) -> DataFrame:
     """``(host, documents, failures, rate)`` from ``judged(host, failed)``.
 
-    With ``m`` the mean and ``v`` the variance of the hosts' own rates, the prior is
-    worth ``m (1 - m) / v - 1`` documents that fail at rate ``m``.  Where hosts don't
-    differ, every host gets the mean.  Documents without a host are left out.
+    ``m`` is the mean of the hosts' own rates.  Their variance less what chance alone
+    gives hosts of their sizes is ``v``, and the prior is worth ``m (1 - m) / v - 1``
+    documents that fail at rate ``m``.  Hosts with one document can't show how much
+    chance there is, so ``m`` and ``v`` come from the others, if any.  Where hosts differ
+    no more than by chance, every host gets the mean.  Documents without a host are left out.
     """
     hosts = judged.filter("host is not null").groupBy("host").agg(
         F.count(F.lit(1)).alias("documents"), F.sum(F.col("failed").cast("long")).alias("failures")
     )
     own = F.col("failures") / F.col("documents")
-    prior = hosts.agg(F.avg(own).alias("mean"), F.var_pop(own).alias("variance"))
-    worth = F.greatest(F.try_divide(F.col("mean") * (1 - F.col("mean")), "variance") - 1, F.lit(0.0))
-    shrunk = (F.col("failures") + F.col("mean") * worth) / (F.col("documents") + worth)
+    several = F.when(F.col("documents") > 1, own)
+    chance = F.when(F.col("documents") > 1, own * (1 - own) / (F.greatest(F.col("documents"), F.lit(2)) - 1))
+    prior = hosts.agg(F.coalesce(F.avg(several), F.avg(own)).alias("mean"), (F.var_samp(several) - F.avg(chance)).alias("variance"))
+    worth = F.greatest(F.col("mean") * (1 - F.col("mean")) / F.when(F.col("variance") > 0, F.col("variance")) - 1, F.lit(0.0))
+    # Without a variance the prior outweighs any number of documents.
+    shrunk = F.when(F.col("variance") > 0, (F.col("failures") + F.col("mean") * worth) / (F.col("documents") + worth))
     return hosts.join(F.broadcast(prior)).select(
         "host", "documents", "failures", F.coalesce(shrunk, "mean").alias("rate")
     )
