@@ -190,7 +190,10 @@ def _pattern_of(text: Column) -> Column:
 
 
 def save_detection_rules(rules: DataFrame, edits: DataFrame, now: _dt.datetime | str, generated_by: str = ASSISTED) -> RuleSave:
-    """Insert or replace the saved text per change; blank text is rejected; saving clears approval."""
+    """Insert or replace the saved text per change; blank text is rejected; saving clears approval.
+
+    The pattern always follows the text, so that detection runs what was saved.
+    """
     rejected = edits.filter(is_blank(F.col("text")))
     good = edits.filter(~is_blank(F.col("text")))
     w = Window.partitionBy("bcr_id").orderBy(F.col("_seq").desc())
@@ -205,7 +208,7 @@ def save_detection_rules(rules: DataFrame, edits: DataFrame, now: _dt.datetime |
         "query_id",
         F.coalesce(F.col("bcr_id"), F.col("_eid")).alias("bcr_id"),
         F.when(hit, F.col("_text")).otherwise(F.col("detection_sql")).alias("detection_sql"),
-        F.when(F.col("query_id").isNull(), _pattern_of(F.col("_text"))).otherwise(F.col("pattern")).alias("pattern"),
+        F.when(hit, _pattern_of(F.col("_text"))).otherwise(F.col("pattern")).alias("pattern"),
         F.when(hit, F.lit(generated_by)).otherwise(F.col("generated_by")).alias("generated_by"),
         F.when(hit, F.lit(False)).otherwise(F.col("approved")).alias("approved"),
         "approved_by",

@@ -130,6 +130,53 @@ def _probe_name(p: float) -> str:
     return f"p{int(round(p * 100)):02d}"
 
 
+# Accuracy of the sketches that bracket quantiles: their ranks are off by at most a share of 1 / SKETCHED.
+SKETCHED = 10_000
+
+
+def _wanted(n: Column, p: float, method: str) -> tuple[Column, Column]:
+    """First and last zero-based position, among ``n`` sorted values, that a quantile needs."""
+    if method == "linear":
+        first = F.floor((n - 1).cast("double") * F.lit(p))
+        return first, F.least(first + 1, n - 1)
+    first = F.least(F.floor(n.cast("double") * F.lit(p)), n - 1)
+    return first, first
+
+
+def bracketed(vals: DataFrame, group_cols: Sequence[str], probs: Sequence[float], method: str) -> DataFrame:
+    """The values ``_v`` that can be at the positions which the quantiles of their group need.
+
+    Adds ``_i``, the index of the quantile, ``_n``, the group's number of values, and
+    ``_below``, how many of them are less than all that are returned for that quantile.
+    A sketch gives a narrow range around each wanted position.  A count then checks that
+    the position is in it; should it not be, all values of the group are returned.
+    """
+    slack = 2 / SKETCHED
+    bounds = [min(max(p + side * slack, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    keys = [f"_kiln_q{i}" for i in range(len(group_cols))]
+    sketched = cut_lineage(
+        vals.groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)])
+        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", bounds, SKETCHED).alias("_q"))
+    )
+    same = F.lit(True)
+    for c, k in zip(group_cols, keys):
+        same = same & F.col(c).eqNullSafe(F.col(k))
+    counts, ranges = [F.first("_n").alias("_n"), F.first("_q").alias("_q")], []
+    for i, p in enumerate(probs):
+        low, high = F.col("_q")[2 * i], F.col("_q")[2 * i + 1]
+        counts += [F.count(F.when(F.col("_v") < low, 1)).alias(f"_b{i}"), F.count(F.when(F.col("_v") <= high, 1)).alias(f"_h{i}")]
+        first, last = _wanted(F.col("_n"), p, method)
+        found = (F.col(f"_b{i}") <= first) & (last < F.col(f"_h{i}"))
+        ranges.append(F.struct(
+            F.lit(i).alias("i"), F.when(found, low).alias("low"), F.when(found, high).alias("high"), F.when(found, F.col(f"_b{i}")).otherwise(0).alias("below")
+        ))
+    counted = vals.join(broadcast_if_small(sketched), same).groupBy(*keys).agg(*counts)
+    ranged = cut_lineage(counted.select(*keys, "_n", F.array(*ranges).alias("_ranges")))
+    inside = F.filter("_ranges", lambda x: x["low"].isNull() | F.col("_v").between(x["low"], x["high"]))
+    near = vals.join(broadcast_if_small(ranged), same).select(*group_cols, "_v", "_n", F.explode(inside).alias("_range"))
+    return near.select(*group_cols, "_v", "_n", F.col("_range.i").alias("_i"), F.col("_range.below").alias("_below"))
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -144,45 +191,25 @@ def exact_quantiles(
     q = xf + (h-f)(x(f+1)-xf) -- NumPy's default.
     ``method='rank'``: q = x at zero-based index floor(n * p), capped at n-1.
 
-    Only the few rows at the needed positions leave the ranking step, so the
-    cost is one range-partitioned sort and no group is held by a single task.
+    Most values are only counted: :func:`bracketed` leaves those close to the wanted
+    positions, and only these are shuffled and sorted.  No group is held by a single task.
     """
     names = list(names) if names else [_probe_name(p) for p in probs]
     vals = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+    near = bracketed(vals, group_cols, probs, method)
     # Equal values are ordered at random, so one that very many rows share (a timeout) is spread too.
     ranked = rank_within_groups(
-        vals.withColumn("_tie", F.rand(0)), group_cols, [F.col("_v").asc(), F.col("_tie").asc()], pos_col="_pos", count_col="_n"
+        near.withColumn("_tie", F.rand(0)), [*group_cols, "_i"], [F.col("_v").asc(), F.col("_tie").asc()], pos_col="_pos"
     )
-    n = F.col("_n")
-    pos = F.col("_pos")
-    wanted = F.lit(False)
-    for p in probs:
-        if method == "linear":
-            f = F.floor((n - 1).cast("double") * F.lit(p))
-            wanted = wanted | (pos == f) | (pos == f + 1)
-        else:
-            idx = F.least(F.floor(n.cast("double") * F.lit(p)), n - 1)
-            wanted = wanted | (pos == idx)
-    picked = ranked.filter(wanted)
-    aggs = [F.max("_n").alias("_n")]
-    for i, p in enumerate(probs):
-        if method == "linear":
-            f = F.floor((n - 1).cast("double") * F.lit(p))
-            aggs.append(F.max(F.when(pos == f, F.col("_v"))).alias(f"_lo{i}"))
-            aggs.append(F.max(F.when(pos == f + 1, F.col("_v"))).alias(f"_hi{i}"))
-        else:
-            idx = F.least(F.floor(n.cast("double") * F.lit(p)), n - 1)
-            aggs.append(F.max(F.when(pos == idx, F.col("_v"))).alias(f"_lo{i}"))
-    grouped = picked.groupBy(*group_cols).agg(*aggs)
-    outs = []
+    n, pos = F.col("_n"), F.col("_pos") + F.col("_below")
+    wanted, aggs, outs = F.lit(False), [F.max("_n").alias("_n")], []
     for i, (p, name) in enumerate(zip(probs, names)):
-        lo = F.col(f"_lo{i}")
-        if method == "linear":
-            h = (F.col("_n") - 1).cast("double") * F.lit(p)
-            frac = h - F.floor(h)
-            hi = F.col(f"_hi{i}")
-            q = F.when((frac == 0) | hi.isNull(), lo).otherwise(lo + frac * (hi - lo))
-        else:
-            q = lo
-        outs.append(q.cast("double").alias(name))
-    return grouped.select(*group_cols, *outs)
+        first, last = _wanted(n, p, method)
+        own = F.col("_i") == i
+        wanted = wanted | own & ((pos == first) | (pos == last))
+        aggs += [F.max(F.when(own & (pos == at), F.col("_v"))).alias(f"_{end}{i}") for end, at in (("lo", first), ("hi", last))]
+        low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        place = (n - 1).cast("double") * F.lit(p)
+        part = place - F.floor(place) if method == "linear" else F.lit(0.0)
+        outs.append(F.when((part == 0) | (low == high), low).otherwise(low + part * (high - low)).cast("double").alias(name))
+    return ranked.filter(wanted).groupBy(*group_cols).agg(*aggs).select(*group_cols, *outs)

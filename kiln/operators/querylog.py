@@ -10,6 +10,7 @@ Parquet scan.  Rounded figures are computed from exact integer sums.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -398,14 +399,24 @@ def error_spike_causes(log: DataFrame, as_of: _dt.date | str, days: int = 30, k:
     )
 
 
-def daily_error_totals(log: DataFrame, as_of: _dt.date | str, days: int = 30) -> DataFrame:
-    """Account-wide totals per closed day in ``[as_of - days, as_of)``, rate at 4 dp."""
-    day0 = to_date(as_of)
-    start = _dt.datetime.combine(day0 - _dt.timedelta(days=days), _dt.time())
-    end = _dt.datetime.combine(day0, _dt.time())
-    rows = once(
-        log.filter((F.col("start_time") >= ts_lit(start)) & (F.col("start_time") < ts_lit(end))), "start_time", "error_code"
-    )
+def _closed_days(as_of: _dt.date | str, days: int) -> list[_dt.date]:
+    """The ``days`` days before ``as_of``."""
+    return [to_date(as_of) - _dt.timedelta(days=back) for back in range(days, 0, -1)]
+
+
+def daily_error_totals(log: DataFrame, days: Sequence[_dt.date]) -> DataFrame:
+    """Account-wide totals of each of the given days, rate at 4 dp.
+
+    Neighbouring days make one range of times, so the scan skips what lies between.
+    """
+    wanted, one = F.lit(False), _dt.timedelta(days=1)
+    for first in (day for day in days if day - one not in days):
+        end = first + one
+        while end in days:
+            end += one
+        times = [ts_lit(_dt.datetime.combine(day, _dt.time())) for day in (first, end)]
+        wanted = wanted | (F.col("start_time") >= times[0]) & (F.col("start_time") < times[1])
+    rows = once(log.filter(wanted), "start_time", "error_code")
     agg = rows.groupBy(F.to_date("start_time").alias("snapshot_date")).agg(
         F.count(F.lit(1)).alias("total_queries"),
         F.count(F.when(F.col("error_code").isNotNull(), 1)).alias("error_count"),
@@ -424,10 +435,16 @@ def snapshot_rows(agg: DataFrame) -> DataFrame:
 
 
 def snapshot_error_rates(snapshots: DataFrame, log: DataFrame, as_of: _dt.date | str, days: int = 30) -> DataFrame:
-    """Insert-only merge: add (bundle, day) snapshots not yet stored; stored rows never change."""
-    fresh = daily_error_totals(log, as_of, days)
-    new = fresh.join(snapshots.select("bundle_id", "snapshot_date"), ["bundle_id", "snapshot_date"], "left_anti")
-    return snapshots.select(*fresh.columns).unionByName(new)
+    """Insert-only merge: add the snapshots of days not yet stored; stored rows never change.
+
+    The stored table says which of the ``days`` before ``as_of`` are missing, and only
+    those are read from the log.
+    """
+    window = _closed_days(as_of, days)
+    stored = snapshots.filter((F.col("bundle_id") == ACCOUNT_WIDE) & F.col("snapshot_date").between(window[0], window[-1]))
+    known = {row.snapshot_date for row in stored.select("snapshot_date").distinct().collect()}
+    new = daily_error_totals(log, [day for day in window if day not in known])
+    return snapshots.select(*new.columns).unionByName(new)
 
 
 def snapshot_series(snapshots: DataFrame) -> DataFrame:

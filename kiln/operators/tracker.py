@@ -488,5 +488,5 @@ def parse_briefs(assessments: DataFrame) -> DataFrame:
     return rows.select(
         "bcr_id", brief.alias("brief"),
         F.coalesce(pr, F.lit("TBD")).alias("priority"),
-        F.when(F.upper(diag) != "NONE", diag).alias("diagnostic"),
+        F.when(diag != "NONE", diag).alias("diagnostic"),
     )

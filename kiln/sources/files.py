@@ -187,17 +187,23 @@ def read_staged(
     """
     if fmt == "parquet":
         rows = spark.read.schema(schema).parquet(path)
-        rejects = spark.createDataFrame([], "path string, line string")
+        rejects = spark.createDataFrame([], REJECTS_SCHEMA)
         return StagedRead(rows, rejects)
     if fmt != "csv":
         raise ValueError(f"unknown staged format {fmt!r}")
-    raw = spark.read.schema(with_line(schema)).options(**CSV_OPTIONS, **LINE_OPTION, **(options or {})).csv(path)
-    return split_lines(raw, schema)
+    return split_lines(_read_lines(spark, path, schema, options), schema)
 
 
-# Column that holds the text of a line which doesn't fit the declared schema.
-LINE = "_line"
+def _read_lines(spark: SparkSession, path: str, schema: T.StructType, options: dict[str, str] | None = None) -> DataFrame:
+    """Staged CSV files with the file and, where they don't fit ``schema``, the text of each line."""
+    lines = spark.read.schema(with_line(schema)).options(**CSV_OPTIONS, **LINE_OPTION, **(options or {})).csv(path)
+    return with_file(lines)
+
+
+# Columns that hold the text of a line which doesn't fit the declared schema, and its file.
+LINE, FILE = "_line", "_file"
 LINE_OPTION = {"columnNameOfCorruptRecord": LINE, "mode": "PERMISSIVE"}
+REJECTS_SCHEMA = "path string, line string"
 
 
 def with_line(schema: T.StructType) -> T.StructType:
@@ -205,14 +211,33 @@ def with_line(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(LINE, T.StringType())])
 
 
-def split_lines(raw: DataFrame, schema: T.StructType) -> StagedRead:
+def with_file(lines: DataFrame) -> DataFrame:
+    """Add each line's file."""
+    return lines.select("*", F.col("_metadata.file_path").alias(FILE))
+
+
+def split_lines(lines: DataFrame, schema: T.StructType) -> StagedRead:
     """Tell the lines that fit ``schema`` from those with unreadable, missing or extra fields."""
     # Spark only tries the fields that a query needs, so the test, always true, needs them all.
     tried = F.hash(*schema.names) >= -(2**31)
     return StagedRead(
-        raw.filter(F.col(LINE).isNull() & tried).select(*schema.names),
-        raw.filter(F.col(LINE).isNotNull() & tried).select(F.col("_metadata.file_path").alias("path"), F.col(LINE).alias("line")),
+        lines.filter(F.col(LINE).isNull() & tried).select(*schema.names),
+        lines.filter(F.col(LINE).isNotNull() & tried).select(F.col(FILE).alias("path"), F.col(LINE).alias("line")),
+    )
+
+
+def write_lines(lines: DataFrame, schema: T.StructType, table: str, mode: str) -> tuple[int, int]:
+    """Write the lines that fit ``schema`` to ``table``; returns how many do and how many don't.
+
+    Both are counted during the write, so the lines are parsed once.  Only if some
+    don't fit need they be read again to keep those.
+    """
+    seen = Observation()
+    counted = lines.observe(
+        seen, F.count(F.when(F.col(LINE).isNull(), 1)).alias("good"), F.count(LINE).alias("bad")
     )
+    split_lines(counted, schema).rows.write.mode(mode).parquet(table)
+    return int(seen.get["good"]), int(seen.get["bad"])
 
 
 LOAD_REPORT_SCHEMA = T.StructType(
@@ -248,23 +273,27 @@ def bulk_load(
     ends with exactly ``calls`` copies.  Returns one report row per call with
     the rows and files it loaded, the target's rows after it and its seconds.
     Row counts are observed during the write itself, not by re-reading.  Lines that
-    don't fit the schema are written to the table ``<table>_rejects`` on every call.
+    don't fit the schema are written to the table ``<table>_rejects``, once, as every
+    call meets the same ones; a stage without such lines is parsed once a call.
     """
     if truncate:
         materialize_empty(spark, schema, table)
-    rejects = f"{table}_rejects"
     files = data_file_count(spark, stage)
     before = table_rows(spark, table)
     report = []
     for call in range(1, calls + 1):
-        obs = Observation(f"bulk_load_{call}")
-        staged = read_staged(spark, stage, schema, fmt)
-        batch = staged.rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         t0 = time.perf_counter()
-        batch.write.mode("append").parquet(table)
+        if fmt == "csv":
+            lines = _read_lines(spark, stage, schema)
+            loaded, bad = write_lines(lines, schema, table, "append")
+        else:
+            seen, bad = Observation(), 0
+            read_staged(spark, stage, schema, fmt).rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(table)
+            loaded = int(seen.get["rows"])
         secs = time.perf_counter() - t0
-        staged.rejects.write.mode("overwrite").parquet(rejects)
-        loaded = int(obs.get["rows"])
+        if call == 1:
+            rejects = split_lines(lines, schema).rejects if bad else spark.createDataFrame([], REJECTS_SCHEMA)
+            rejects.write.mode("overwrite").parquet(f"{table}_rejects")
         before += loaded
         report.append((call, loaded, files, before, secs))
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kiln.plans import loading as jobs
 from kiln.sources import files
 from kiln.sources.tables import POSITIONS, read_table
+from kiln.streaming import loads
 from kiln.streaming.loads import load_new_files
 from tests.compare import assert_matches
 
@@ -106,6 +107,54 @@ def test_lines_that_do_not_fit_reach_the_rejects_of_every_load(spark, tmp_dir):
         assert sorted(r.line for r in rejects) == sorted(bad) and all(r.path.endswith("part-0.csv") for r in rejects)
 
 
+def test_a_batch_stopped_between_its_two_writes_is_replaced(spark, tmp_dir, monkeypatch):
+    stage, table, checkpoint = (os.path.join(tmp_dir, name) for name in ("stage", "table", "checkpoint"))
+    os.makedirs(stage)
+    # Made-up lines for the test: two good ones and one that is too short.
+    for i in range(3):
+        with open(os.path.join(stage, f"part-{i}.csv"), "w") as fh:
+            fh.write("\n".join([",".join(POSITIONS.names), *[f"{10 * i + k},7,3,2026-01-05,10,1.00,1.00,0.00" for k in range(2)], f"{i},7"]) + "\n")
+
+    def stop(lines, schema):
+        raise RuntimeError("stopped")
+
+    def written(*args):
+        counts = files.write_lines(*args)
+        monkeypatch.setattr(loads, "split_lines", stop)
+        return counts
+
+    monkeypatch.setattr(loads, "write_lines", written)
+    with pytest.raises(Exception, match="stopped"):
+        load_new_files(spark, stage, table, checkpoint, POSITIONS, max_files_per_trigger=2)
+    monkeypatch.undo()
+    for _ in range(2):
+        loaded = load_new_files(spark, stage, table, checkpoint, POSITIONS, max_files_per_trigger=2)
+        assert sorted(row.position_id for row in loaded.collect()) == [0, 1, 10, 11, 20, 21]
+        assert sorted(row.line for row in spark.read.parquet(f"{table}_rejects").collect()) == ["0,7", "1,7", "2,7"]
+
+
+def test_a_clean_stage_is_parsed_once_a_call(spark, tmp_dir, monkeypatch):
+    reads = []
+    monkeypatch.setattr(files, "split_lines", lambda lines, schema, split=files.split_lines: reads.append(1) or split(lines, schema))
+    rows = spark.range(50).select("id", F.col("id").cast("string").alias("text"))
+    files.unload_csv(rows, os.path.join(tmp_dir, "stage"), max_file_bytes=1 << 20)
+    report = files.bulk_load(spark, os.path.join(tmp_dir, "stage"), os.path.join(tmp_dir, "table"), rows.schema, calls=3)
+    assert [row.rows_loaded for row in report.collect()] == [50] * 3 and len(reads) == 3
+    assert spark.read.parquet(os.path.join(tmp_dir, "table_rejects")).count() == 0
+
+
+def test_listings_and_previews_show_what_is_there(spark, tmp_dir):
+    # Made-up files for the test, a hidden one and one in a folder among them.
+    os.makedirs(os.path.join(tmp_dir, "stage", "deep"))
+    texts = {"a.csv": "x,y,z\n1,two,\n", ".hidden": "12345", "_SUCCESS": "", "deep/b.csv": "x,y,z\n3,four,5\n"}
+    for name, text in texts.items():
+        with open(os.path.join(tmp_dir, "stage", name), "w") as fh:
+            fh.write(text)
+    listed = files.list_stage(spark, os.path.join(tmp_dir, "stage")).collect()
+    assert {row.path.split("/stage/")[1]: row.size for row in listed} == {name: len(text) for name, text in texts.items()}
+    assert all(row.modified is not None for row in listed)
+
+
 def test_one_wide_row_adds_one_file(spark, tmp_dir):
     rows = spark.range(20_000).select("id", F.when(F.col("id") == 7, F.repeat(F.lit("x"), 1_000_000)).otherwise("y").alias("text")).coalesce(1)
     stage = os.path.join(tmp_dir, "stage")

@@ -140,3 +140,14 @@ def test_spike_causes_add_up_to_the_errors_of_the_day(spark):
         ("query_type", None): (2, 0.25, 0.0), ("warehouse_name", "WH"): (8, 1.0, 1.0), ("user_name", "u"): (8, 1.0, 1.0),
     }
     assert ops.error_spike_causes(log.filter("error_code is null"), "2026-01-09").count() == 0
+
+
+def test_snapshots_read_only_missing_days(spark, root, tmp_dir):
+    log = spark.read.parquet(f"{root}/query_history.parquet")
+    merged = ops.snapshot_error_rates(ops.daily_error_totals(log, []), log, "2026-01-09")
+    merged.write.parquet(f"{tmp_dir}/snapshots")
+    stored = spark.read.parquet(f"{tmp_dir}/snapshots")
+    again = ops.snapshot_error_rates(stored.filter("snapshot_date != '2025-12-20'"), log, "2026-01-09")
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("GreaterThanOrEqual(start_time") == 1 and "GreaterThanOrEqual(start_time,2025-12-20T00:00)" in plan
+    assert sorted(map(str, again.collect())) == sorted(map(str, stored.collect())) and stored.count() == 30

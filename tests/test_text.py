@@ -77,6 +77,18 @@ def test_sections(spark):
 def test_sql_keywords(spark):
     d = "What you need to do: use to_char, TO_CHAR and SHOW TABLES"
     assert one(spark, tx.sql_keywords, d) == ["to_char", "TO_CHAR", "SHOW TABLES"]
+    d = "After the change: TO_DATE(TO_DATE( What you need to do: Join\n t1  using (x), SHOW GRANT x, to_charm, grant ALL; join a.b using; show."
+    assert one(spark, tx.sql_keywords, d) == ["Join\n t1  using", "SHOW GRANT", "grant ALL", "TO_DATE"]
+    assert one(spark, tx.sql_keywords, "What you need to do: nothing") == []
+
+
+def test_strip_code_fences(spark):
+    for reply, text in {
+        "```sql\nSELECT 11\n```": "SELECT 11", " ```\nA: b\nC: d\n``` \n": "A: b\nC: d", "SELECT `a`\n\nFROM t": "SELECT `a`\n\nFROM t",
+        "Here:\n```SQL\nSELECT 1```": "Here:\nSELECT 1", "": "", "```": "",
+    }.items():
+        assert one(spark, tx.strip_code_fences, reply) == text
+    assert one(spark, tx.strip_code_fences, None) is None
 
 
 def test_code_examples(spark):
