@@ -19,6 +19,7 @@ from kiln.functions.columns import date_lit, to_date
 from kiln.functions.joins import broadcast_if_small
 from kiln.operators.ordering import with_dense_id
 from kiln.session import cut_lineage
+from kiln.sources.files import path_exists
 
 SECURITY_ATTRS = ["cusip", "security_name", "asset_class", "sector"]
 POSITION_COLS = [
@@ -113,6 +114,61 @@ def batch_portfolio_agg(positions: DataFrame, securities: DataFrame) -> DataFram
     )
 
 
+def refresh_daily_sums(positions: DataFrame, table: str) -> DataFrame:
+    """Bring the stored sums per (trade date, account, security) up to date; return them.
+
+    A day is added up again only if it has another number of positions than were stored,
+    which takes one column to find out: new days come in, and so do late rows of old
+    ones.  Positions are taken to be added, never changed or removed.
+    """
+    keys, spark, exists = ["trade_date", "account_id"], positions.sparkSession, path_exists(positions.sparkSession, table)
+    days = positions.groupBy("trade_date").agg(F.count(F.lit(1)).alias("rows"))
+    if exists:
+        stored = spark.read.parquet(table).groupBy(F.col("trade_date").alias("day")).agg(F.sum("_n").alias("stored"))
+        days = days.join(stored, F.col("trade_date").eqNullSafe(F.col("day")), "left").filter(~F.col("rows").eqNullSafe(F.col("stored")))
+    # One value per day.
+    changed = [row.trade_date for row in days.select("trade_date").collect()]
+    if not changed:
+        return spark.read.parquet(table) if exists else _partial_by_security(positions, keys)
+    wanted = F.col("trade_date").isin([day for day in changed if day is not None])
+    if None in changed:
+        wanted = wanted | F.col("trade_date").isNull()
+    sums = _partial_by_security(positions.filter(wanted), keys)
+    sums.repartitionByRange(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(table)
+    return spark.read.parquet(table)
+
+
+def rollup_daily_sums(sums: DataFrame, securities: DataFrame) -> DataFrame:
+    """The roll-up of :func:`batch_portfolio_agg` from stored daily sums."""
+    out = _rollup(sums, securities, ["account_id"])
+    return out.select(
+        "account_id", "asset_class", "sector", "position_count",
+        "total_market_value", "total_pnl", "avg_market_value",
+    )
+
+
+def client_book_report(accounts: DataFrame, positions: DataFrame) -> DataFrame:
+    """Accounts, positions, market value and profit by account type and status.
+
+    Positions of accounts that aren't listed form a row of their own with ``listed``
+    false.  Positions are added up per account first, so a hot account is one row.
+    """
+    both = F.col("market_value") - F.col("cost_basis")
+    held = positions.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.sum("market_value").alias("mv"), F.sum(both).alias("pnl"))
+    listed = accounts.select("account_id", "account_type", "status", F.lit(True).alias("listed"))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(22,2)")
+
+    book = listed.join(held, "account_id", "full").groupBy("account_type", "status", F.coalesce("listed", F.lit(False)).alias("listed")).agg(
+        F.count(F.lit(1)).alias("accounts"), F.count("n").alias("funded_accounts"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("positions"),
+        total("mv").alias("total_market_value"), total("pnl").alias("total_pnl"),
+    )
+    # One row per type and status, so the window over all of them is small.
+    whole = F.sum("total_market_value").over(Window.partitionBy()).cast("double")
+    return book.withColumn("share", F.when(whole != 0, F.col("total_market_value").cast("double") / whole))
+
+
 def _hash_index(seed: int, tag: str, modulus: Column | int) -> Column:
     """Deterministic index in [0, modulus) from (seed, request_id, tag)."""
     h = F.xxhash64(F.lit(seed), F.col("request_id"), F.lit(tag))

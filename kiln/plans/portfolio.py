@@ -72,6 +72,32 @@ GROUP BY p.account_id, s.asset_class, s.sector
 """
 
 
+def stored_portfolio_agg(spark: SparkSession, root: str) -> DataFrame:
+    """Roll-up for every account from sums that are stored by day."""
+    positions, securities = _pos_sec(spark, root)
+    sums = ops.refresh_daily_sums(positions, new_work_path(spark, "daily_sums"))
+    return ops.rollup_daily_sums(sums, securities)
+
+
+def client_book_report(spark: SparkSession, root: str) -> DataFrame:
+    """What the accounts of each type and status hold, and what unlisted ones do."""
+    return ops.client_book_report(read_table(spark, root, "accounts"), read_table(spark, root, "positions"))
+
+
+CLIENT_BOOK_REPORT_SQL = """
+WITH held AS (
+  SELECT account_id, count(*) AS n, sum(market_value) AS mv,
+         sum(CASE WHEN market_value IS NOT NULL AND cost_basis IS NOT NULL THEN market_value - cost_basis END) AS pnl
+  FROM positions GROUP BY account_id),
+book AS (
+  SELECT a.account_type, a.status, a.account_id IS NOT NULL AS listed, count(*) AS accounts, count(h.n) AS funded_accounts,
+         CAST(coalesce(sum(h.n), 0) AS BIGINT) AS positions, CAST(coalesce(sum(h.mv), 0) AS DECIMAL(22,2)) AS total_market_value,
+         CAST(coalesce(sum(h.pnl), 0) AS DECIMAL(22,2)) AS total_pnl
+  FROM accounts a FULL JOIN held h ON a.account_id = h.account_id GROUP BY ALL)
+SELECT *, CAST(total_market_value AS DOUBLE) / nullif(CAST(sum(total_market_value) OVER () AS DOUBLE), 0) AS share FROM book
+"""
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the portfolio tables."""
     positions, securities = _pos_sec(spark, root)
@@ -119,7 +145,9 @@ def build_store(
     files.materialize(bad, f"{out_dir}/positions_quarantine")
     plain = files.materialize(good, f"{out_dir}/positions")
     files.materialize(securities, f"{out_dir}/securities")
-    files.materialize(ops.clustered(plain, ["account_id", "trade_date", "position_id"]), f"{out_dir}/positions_clustered")
+    files.materialize(
+        ops.clustered(plain, ["account_id", "trade_date", "position_id"]), f"{out_dir}/positions_clustered", looked_up=["position_id", "security_id"]
+    )
     files.materialize(ops.clustered(spark.read.parquet(f"{out_dir}/securities"), ["security_id"]), f"{out_dir}/securities_clustered")
     names = ["positions", "positions_clustered", "securities", "securities_clustered", "positions_quarantine"]
     tables = {n: spark.read.parquet(f"{out_dir}/{n}") for n in names}

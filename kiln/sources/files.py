@@ -299,9 +299,14 @@ def bulk_load(
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 
-def materialize(df: DataFrame, table: str) -> DataFrame:
-    """Create or replace the Parquet table ``table`` with the rows of ``df``; return it."""
-    df.write.mode("overwrite").parquet(table)
+def materialize(df: DataFrame, table: str, looked_up: Sequence[str] = ()) -> DataFrame:
+    """Create or replace the Parquet table ``table`` with the rows of ``df``; return it.
+
+    Each row group gets a Bloom filter of the columns ``looked_up``, so that a search for
+    single values skips most files although they are sorted by other columns.
+    """
+    blooms = {f"parquet.bloom.filter.enabled#{column}": "true" for column in looked_up}
+    df.write.mode("overwrite").options(**blooms, **{"parquet.bloom.filter.adaptive.enabled": "true"}).parquet(table)
     return df.sparkSession.read.parquet(table)
 
 

@@ -102,9 +102,12 @@ BUNDLE_FEED = _struct(("fetched_at", _TS), ("payload", _S))
 
 SETTINGS = _struct(("setting_key", _S), ("setting_value", _S), ("updated_at", _TS))
 
+ACCOUNTS = _struct(("account_id", _L), ("account_number", _S), ("account_type", _S), ("status", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "securities": SECURITIES,
     "positions": POSITIONS,
+    "accounts": ACCOUNTS,
     "benchmark_results": BENCHMARK_RESULTS_RAW,
     "query_history": QUERY_HISTORY,
     "query_attribution": QUERY_ATTRIBUTION,

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "securities", "positions", "benchmark_results", "query_history",
+    "securities", "positions", "accounts", "benchmark_results", "query_history",
     "query_attribution", "stage_files", "doc_pages", "registry", "assessments",
     "detection_queries", "detection_results", "bundle_feed",
 ]

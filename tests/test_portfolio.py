@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators import portfolio as ops
 from kiln.plans import portfolio as jobs
+from kiln.sources import files
 from kiln.sources.tables import POSITIONS, SECURITIES, read_table
 from tests.compare import assert_matches, rows_of
 
@@ -105,3 +108,38 @@ def test_batch_point_lookup_equals_point_lookup(spark, root):
     for rid in (1, 2):
         assert rows_of(batch.filter(F.col("request_id") == rid).drop("request_id")) == single
     assert batch.filter("request_id = 3").count() == 0
+
+
+@pytest.mark.parametrize("odd", [False, True])
+def test_client_book_matches_sql(spark, root, duck, odd_root, odd_duck, odd):
+    assert_matches(jobs.client_book_report(spark, odd_root if odd else root), odd_duck if odd else duck, jobs.CLIENT_BOOK_REPORT_SQL)
+
+
+def test_stored_sums_equal_a_recount_after_late_rows(spark, root, tmp_dir):
+    positions, securities, table = read_table(spark, root, "positions"), read_table(spark, root, "securities"), f"{tmp_dir}/sums"
+    late = F.col("position_id") % 500 == 0
+    for known in (positions.filter((F.col("trade_date") < "2025-12-20") & ~late), positions.filter(F.col("trade_date") < "2026-01-02"), positions):
+        found = ops.rollup_daily_sums(ops.refresh_daily_sums(known, table), securities)
+        assert rows_of(found) == rows_of(ops.batch_portfolio_agg(known, securities))
+    before = {name: os.path.getmtime(f"{table}/{name}") for name in os.listdir(table) if "=" in name}
+    one = positions.filter("trade_date = '2025-12-01'").limit(1).withColumn("position_id", F.lit(-1).cast("long"))
+    ops.refresh_daily_sums(positions.unionByName(one), table)
+    assert [name for name, at in before.items() if os.path.getmtime(f"{table}/{name}") != at] == ["trade_date=2025-12-01"]
+
+
+def scanned_rows(df) -> int:
+    """Rows that the Parquet scan of an executed query returned."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    while plan.children().size():
+        plan = plan.children().apply(0)
+    return int(plan.metrics().get("numOutputRows").get().value())
+
+
+def test_single_positions_are_found_without_reading_all_files(spark, root, tmp_dir):
+    positions = read_table(spark, root, "positions").unionByName(read_table(spark, root, "positions").withColumn("position_id", F.col("position_id") + 10**7))
+    rows = ops.clustered(positions, ["account_id", "trade_date", "position_id"], 8)
+    stored = files.materialize(rows, f"{tmp_dir}/positions", looked_up=["position_id"])
+    wanted = positions.agg(F.percentile_approx("position_id", 0.4)).first()[0]
+    found = stored.filter(F.col("position_id") == wanted)
+    assert scanned_rows(found) <= positions.count() / 4 and found.count() == 1
