@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kiln.functions.joins import estimated_size
 from kiln.operators import ordering
 from kiln.operators.ordering import bracketed, exact_quantiles, rank_within_groups, with_dense_id, with_previous
 
@@ -78,3 +79,9 @@ def test_exact_quantiles_equal_a_full_sort(spark, monkeypatch, sketched):
 def test_only_values_near_a_quantile_are_sorted(spark):
     values = spark.range(100_000).select(F.lit(1).alias("g"), (F.hash("id") % 50_000).cast("double").alias("_v"))
     assert bracketed(values, ["g"], [0.5, 0.95, 0.99], "linear").count() < 1_000
+
+
+def test_estimated_size_counts_what_arrays_and_structs_hold(spark):
+    schema = "n int, text string, runs array<struct<a:long,b:long>>, words array<string>, pair struct<a:long,b:string>"
+    rows = [(1, "abc", [(1, 2)] * 10, ["é", None, "xy"], (1, "z")), (None, None, None, None, None)]
+    assert estimated_size(spark.createDataFrame(rows, schema)) == (2, (8 + 3 + 160 + 4 + 9) + (8 + 0 + 0 + 0 + 8))
