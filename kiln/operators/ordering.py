@@ -5,7 +5,8 @@ on (group, order) keys, so one large group is spread over many partitions.
 Each partition counts its rows per group (a table no bigger than partitions +
 groups); a small window over those counts gives every partition its offset
 inside each group, and a row's position is its offset plus its place in the
-partition.  Dense ids and exact quantiles are built on top of it.
+partition.  Dense ids are built on top of it; exact quantiles
+need only the few values near them (:func:`exact_quantiles`).
 """
 
 from __future__ import annotations
@@ -170,10 +171,12 @@ def bracketed(vals: DataFrame, group_cols: Sequence[str], probs: Sequence[float]
         ranges.append(F.struct(
             F.lit(i).alias("i"), F.when(found, low).alias("low"), F.when(found, high).alias("high"), F.when(found, F.col(f"_b{i}")).otherwise(0).alias("below")
         ))
-    counted = vals.join(broadcast_if_small(sketched), same).groupBy(*keys).agg(*counts)
-    ranged = cut_lineage(counted.select(*keys, "_n", F.array(*ranges).alias("_ranges")))
+    sized = broadcast_if_small(sketched)
+    ranged = vals.join(sized, same).groupBy(*keys).agg(*counts).select(*keys, "_n", F.array(*ranges).alias("_ranges"))
+    if sized is not sketched:  # as many rows, and hardly wider ones
+        ranged = F.broadcast(ranged)
     inside = F.filter("_ranges", lambda x: x["low"].isNull() | F.col("_v").between(x["low"], x["high"]))
-    near = vals.join(broadcast_if_small(ranged), same).select(*group_cols, "_v", "_n", F.explode(inside).alias("_range"))
+    near = vals.join(ranged, same).select(*group_cols, "_v", "_n", F.explode(inside).alias("_range"))
     return near.select(*group_cols, "_v", "_n", F.col("_range.i").alias("_i"), F.col("_range.below").alias("_below"))
 
 
@@ -192,24 +195,23 @@ def exact_quantiles(
     ``method='rank'``: q = x at zero-based index floor(n * p), capped at n-1.
 
     Most values are only counted: :func:`bracketed` leaves those close to the wanted
-    positions, and only these are shuffled and sorted.  No group is held by a single task.
+    positions, about one in 2,500 for each.  Of these, equal ones are counted where they
+    are, and only the different ones of a group and quantile meet in a task to be sorted.
     """
     names = list(names) if names else [_probe_name(p) for p in probs]
-    vals = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+    # Stored once, as the values are read three times and may be costly to make.
+    vals = cut_lineage(df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull()))
     near = bracketed(vals, group_cols, probs, method)
-    # Equal values are ordered at random, so one that very many rows share (a timeout) is spread too.
-    ranked = rank_within_groups(
-        near.withColumn("_tie", F.rand(0)), [*group_cols, "_i"], [F.col("_v").asc(), F.col("_tie").asc()], pos_col="_pos"
-    )
-    n, pos = F.col("_n"), F.col("_pos") + F.col("_below")
-    wanted, aggs, outs = F.lit(False), [F.max("_n").alias("_n")], []
+    keys = [*group_cols, "_i", "_n", "_below"]
+    so_far = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = near.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_same")).withColumn("_end", F.col("_below") + F.sum("_same").over(so_far))
+    n, aggs, outs = F.col("_n"), [F.max("_n").alias("_n")], []
     for i, (p, name) in enumerate(zip(probs, names)):
-        first, last = _wanted(n, p, method)
-        own = F.col("_i") == i
-        wanted = wanted | own & ((pos == first) | (pos == last))
-        aggs += [F.max(F.when(own & (pos == at), F.col("_v"))).alias(f"_{end}{i}") for end, at in (("lo", first), ("hi", last))]
+        for end, at in zip(("lo", "hi"), _wanted(n, p, method)):
+            here = (F.col("_i") == i) & (F.col("_end") - F.col("_same") <= at) & (at < F.col("_end"))
+            aggs.append(F.max(F.when(here, F.col("_v"))).alias(f"_{end}{i}"))
         low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         place = (n - 1).cast("double") * F.lit(p)
         part = place - F.floor(place) if method == "linear" else F.lit(0.0)
         outs.append(F.when((part == 0) | (low == high), low).otherwise(low + part * (high - low)).cast("double").alias(name))
-    return ranked.filter(wanted).groupBy(*group_cols).agg(*aggs).select(*group_cols, *outs)
+    return placed.groupBy(*group_cols).agg(*aggs).select(*group_cols, *outs)
