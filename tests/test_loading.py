@@ -153,6 +153,9 @@ def test_listings_and_previews_show_what_is_there(spark, tmp_dir):
     listed = files.list_stage(spark, os.path.join(tmp_dir, "stage")).collect()
     assert {row.path.split("/stage/")[1]: row.size for row in listed} == {name: len(text) for name, text in texts.items()}
     assert all(row.modified is not None for row in listed)
+    lines = [tuple(row) for row in files.preview_stage(spark, os.path.join(tmp_dir, "stage"), n_cols=4).collect()]
+    assert lines == [("x", "y", "z", None), ("1", "two", None, None)]
+    assert files.preview_stage(spark, os.path.join(tmp_dir, "stage"), n_cols=1, n=1).collect()[0].asDict() == {"c1": "x"}
 
 
 def test_one_wide_row_adds_one_file(spark, tmp_dir):
