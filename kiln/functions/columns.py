@@ -47,6 +47,14 @@ def to_date(value: _dt.date | str) -> _dt.date:
     return _dt.date.fromisoformat(str(value))
 
 
+def epoch_micros(ntz: Column) -> Column:
+    """Microseconds from 1970 to a wall-clock ``timestamp_ntz`` read as UTC, independent of the session's zone."""
+    days = F.datediff(F.to_date(ntz), F.lit("1970-01-01").cast("date")).cast("long")
+    secs = F.hour(ntz).cast("long") * 3600 + F.minute(ntz).cast("long") * 60 + F.second(ntz).cast("long")
+    micros = F.date_format(ntz, "SSSSSS").cast("long")
+    return days * F.lit(86_400_000_000) + secs * F.lit(1_000_000) + micros
+
+
 def success_flag(col: Column) -> Column:
     """Normalised success flag: lower-cased text in ``SUCCESS_WORDS``; NULL is false."""
     return F.coalesce(F.lower(col).isin(SUCCESS_WORDS), F.lit(False))

@@ -15,10 +15,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.functions.columns import success_flag
+from kiln.functions.columns import epoch_micros, success_flag
 from kiln.operators.ordering import exact_quantiles, rank_within_groups
 from kiln.sources.tables import BENCHMARK_RESULTS
 
@@ -311,6 +311,41 @@ def measured_cost(results: DataFrame, attribution: DataFrame, duration_s: float
     )
 
 
+def achieved_concurrency(results: DataFrame) -> DataFrame:
+    """Per group: the peak and average number of queries in flight, failed ones included.
+
+    A query is in flight from its start up to its end.  Rows without a readable start
+    or with an end before it only count as skipped.
+    """
+    begin, end = (epoch_micros(F.col(c)) for c in ("query_start", "query_end"))
+    timed = results.select(*GROUP, begin.alias("begin"), end.alias("end")).withColumn("ok", F.coalesce(F.col("begin") <= F.col("end"), F.lit(False)))
+    ok = F.col("ok")
+    stats = timed.groupBy(*GROUP).agg(
+        F.count_if(ok).alias("queries"), F.count_if(~ok).alias("skipped"),
+        (F.sum(F.when(ok, F.col("end") - F.col("begin"))) / F.nullif(F.max(F.when(ok, F.col("end"))) - F.min(F.when(ok, F.col("begin"))), F.lit(0))).alias("avg_in_flight"),
+    )
+    moves = F.array(F.struct(F.col("begin").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))
+    # Starts less ends per moment, then per second: what is in flight when a second begins is
+    # added up over seconds, so no task runs through a whole group.
+    moments = timed.filter(ok).select(*GROUP, F.inline(moves)).groupBy(*GROUP, "at").agg(F.sum("step").alias("step"))
+    moments = moments.withColumn("second", F.floor(F.col("at") / 1_000_000))
+    before = Window.partitionBy(*GROUP).orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = moments.groupBy(*GROUP, "second").agg(F.sum("step").alias("step")).select(
+        *GROUP, "second", F.coalesce(F.sum("step").over(before), F.lit(0)).alias("running")
+    )
+    inside = Window.partitionBy(*GROUP, "second").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    steps = moments.select(*GROUP, "second", F.sum("step").over(inside).alias("since"))
+    keys = [*GROUP, "second"]
+    s, m = seconds.alias("s"), steps.alias("m")
+    peaks = m.join(s, reduce(Column.__and__, [F.col(f"m.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])).groupBy(
+        *[F.col(f"m.{k}") for k in GROUP]
+    ).agg(F.max(F.col("running") + F.col("since")).alias("peak"))
+    same = reduce(Column.__and__, [F.col(f"a.{k}").eqNullSafe(F.col(f"p.{k}")) for k in GROUP])
+    return stats.alias("a").join(peaks.alias("p"), same, "left").select(
+        *[f"a.{k}" for k in GROUP], "queries", "skipped", F.coalesce("peak", F.lit(0)).alias("peak_in_flight"), "avg_in_flight"
+    )
+
+
 def distinct_values(
     sources: Sequence[tuple[str, DataFrame, str, bool]],
 ) -> DataFrame:

@@ -26,6 +26,7 @@ from kiln.functions.columns import (
     ts_lit,
 )
 from kiln.functions.joins import BROADCAST_MAX_ROWS
+from kiln.functions.statements import statement_shape
 from kiln.operators.ordering import with_dense_id
 from kiln.session import cut_lineage
 
@@ -295,6 +296,79 @@ def daily_credit_bill(log: DataFrame, attribution: DataFrame, price: float = 3.0
     )
 
 
+def cost_estimate_audit(log: DataFrame, metering: DataFrame) -> DataFrame:
+    """Per warehouse and size: credits estimated from elapsed time and listed rates, against the metered ones.
+
+    The measured rate is what an hour of running time really cost, and restates the
+    estimate.  A side without rows counts 0, and NULL is a size of its own.
+    """
+    keys = ["warehouse_name", "warehouse_size"]
+    # Both sides are added up first, and as rows of one table NULL keys meet too.
+    used = once(log.filter(F.col("warehouse_name").isNotNull()), *keys, "total_elapsed_time").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("statements"), F.sum("total_elapsed_time").alias("elapsed")
+    )
+    billed = metering.groupBy(*keys).agg(F.sum("running_seconds").alias("running"), F.sum("credits_used").alias("credits"))
+    sums = used.unionByName(billed, allowMissingColumns=True).groupBy(*keys).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("statements", "elapsed", "running", "credits")]
+    )
+    rate = F.when(F.col("warehouse_size") == "X-Large", 16).otherwise(credits_per_hour(F.col("warehouse_size"))).cast("double")
+    rated = sums.select(
+        *keys, "statements", (F.col("elapsed") / 3_600_000).alias("elapsed_hours"), rate.alias("listed_rate"),
+        (F.col("running") / 3600).alias("running_hours"), F.col("credits").alias("metered_credits"),
+    ).withColumn("measured_rate", F.try_divide("metered_credits", "running_hours"))
+    return rated.select(
+        *keys, "statements", "elapsed_hours", "listed_rate", (F.col("listed_rate") * F.col("elapsed_hours")).alias("estimated_credits"),
+        "running_hours", "metered_credits", "measured_rate", (F.col("measured_rate") * F.col("elapsed_hours")).alias("restated_credits"),
+    )
+
+
+def full_cost_chargeback(metering: DataFrame, attribution: DataFrame, price: float = 3.0) -> DataFrame:
+    """The whole metered bill per day and warehouse, idle time included, charged to the query tags that used it.
+
+    The credits of one warehouse and hour are split in proportion to the tags'
+    attributed credits.  Hours in which nothing is attributed make one row ``unused``
+    a day, so all charges add up to the bill.
+    """
+    hour = F.date_trunc("hour", "start_time").cast("timestamp_ntz").alias("hour")
+    credits = F.coalesce(F.sum("credits_attributed_compute"), F.lit(0.0)).alias("attributed")
+    tags = attribution.groupBy(hour, "warehouse_name", "query_tag").agg(credits)
+    # One row per tag of an hour: a small window, however many statements there were.
+    tags = tags.withColumn("all_tags", F.sum("attributed").over(Window.partitionBy("hour", "warehouse_name")))
+    bill = metering.groupBy(hour, "warehouse_name").agg(F.sum("credits_used").alias("metered"))
+    same = F.col("t.hour").eqNullSafe(F.col("b.hour")) & F.col("t.warehouse_name").eqNullSafe(F.col("b.warehouse_name"))
+    split = F.col("metered") * F.col("attributed") / F.col("all_tags")
+    charged = tags.alias("t").join(bill.alias("b"), same, "left").select(
+        "t.hour", "t.warehouse_name", "query_tag", F.lit(False).alias("unused"), "attributed",
+        F.when(F.col("all_tags") > 0, split).alias("charged"),
+    )
+    unused = bill.alias("b").join(tags.filter("all_tags > 0").alias("t"), same, "left_anti").select(
+        "hour", "warehouse_name", F.lit(None).cast("string").alias("query_tag"), F.lit(True).alias("unused"),
+        F.lit(0.0).alias("attributed"), F.col("metered").alias("charged"),
+    )
+    days = charged.unionByName(unused).groupBy(F.to_date("hour").alias("day"), "warehouse_name", "query_tag", "unused").agg(
+        F.sum("attributed").alias("attributed_credits"), F.coalesce(F.sum("charged"), F.lit(0.0)).alias("charged_credits")
+    )
+    return days.withColumn("cost_usd", F.col("charged_credits") * F.lit(float(price)))
+
+
+def recurring_statement_cost(log: DataFrame, attribution: DataFrame) -> DataFrame:
+    """Per statement shape, whatever the literals: runs, users, failures, elapsed time, credits and the last run.
+
+    Statements are counted by a digest of their shape, so long texts are shuffled once
+    per shape and task and not once per statement.
+    """
+    digest = F.coalesce(F.sha2("shape", 256), F.lit("")).alias("digest")
+    shaped = log.withColumn("shape", statement_shape(F.col("query_text"))).withColumn("digest", digest)
+    credits = attribution.groupBy("query_id").agg(F.sum("credits_attributed_compute").alias("credits"))
+    runs = once(shaped, "digest", "user_name", "error_code", "total_elapsed_time", "start_time").join(credits, "query_id", "left")
+    sums = runs.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_distinct("user_name").alias("users"), F.count("error_code").alias("errors"),
+        (F.sum("total_elapsed_time") / 1000).alias("elapsed_seconds"), F.coalesce(F.sum("credits"), F.lit(0.0)).alias("credits"),
+        F.max("start_time").alias("last_run"),
+    )
+    return shaped.select("digest", "shape").distinct().join(sums, "digest").drop("digest")
+
+
 def tag_cost_summary(log: DataFrame, now: _dt.datetime | str, hours: int = 4) -> DataFrame:
     """Benchmark-tagged statements strictly within the last ``hours``, per tag and warehouse."""
     rows = once(

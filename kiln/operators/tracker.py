@@ -19,6 +19,7 @@ from kiln.functions import text as tx
 from kiln.functions.columns import is_blank, not_true, strip_ws
 from kiln.functions.joins import broadcast_if_small
 from kiln.operators.ordering import with_dense_id, with_previous
+from kiln.operators.querylog import once
 
 DOCS_BASE = "https://docs.example.test"
 BUNDLE_PATH = "/en/release-notes/bcr-bundles/"
@@ -311,6 +312,52 @@ def bundle_progress(view: DataFrame, active: DataFrame, as_of: _dt.date | str) -
     )
 
 
+MILESTONES = ("dbd", "ebd", "ge")
+
+
+def bundle_milestones(registry: DataFrame) -> DataFrame:
+    """(bundle_id, milestone, milestone_date) of each readable date: opt-in, default and general enablement.
+
+    A bundle's first non-blank text in the view's order counts, and of a range of days the first.
+    """
+    order = [x for c in ("unbundled", "impact_default", "category", "bcr_id") for x in (F.col(c).isNull(), F.col(c))]
+    firsts = [
+        F.min(F.when(~is_blank(F.col(c)), F.struct(*[x.alias(f"k{i}") for i, x in enumerate(order)], F.col(c).alias("text"))))["text"].alias(c)
+        for c in MILESTONES
+    ]
+    dates = registry.filter(not_true(F.col("unbundled"))).groupBy("bundle_id").agg(*firsts).unpivot(
+        ["bundle_id"], list(MILESTONES), "milestone", "text"
+    )
+    return dates.select("bundle_id", "milestone", tx.parse_free_date(tx.first_day(F.col("text"))).alias("milestone_date")).filter(
+        "milestone_date IS NOT NULL"
+    )
+
+
+def bundle_regression(registry: DataFrame, log: DataFrame, days: int = 30) -> DataFrame:
+    """Per bundle milestone and error code: how often it occurred in the ``days`` before and from that date on.
+
+    Rates are percentages of all statements of a period; a milestone needs statements
+    in both.  The log is first counted by day and code, so only those counts meet the
+    milestones, each of which names its days.
+    """
+    daily = once(log, "start_time", "error_code").groupBy(F.to_date("start_time").alias("day"), "error_code").agg(F.count(F.lit(1)).alias("n"))
+    named = F.sequence(F.date_sub("milestone_date", days), F.date_add("milestone_date", days - 1))
+    spans = bundle_milestones(registry).withColumn("day", F.explode(named))
+    early = F.col("day") < F.col("milestone_date")
+    before, after = (F.coalesce(F.sum(F.when(x, F.col("n"))), F.lit(0)) for x in (early, ~early))
+    milestone = ["bundle_id", "milestone", "milestone_date"]
+    codes = daily.join(spans, "day").groupBy(*milestone, "error_code").agg(before.alias("errors_before"), after.alias("errors_after"))
+    whole = Window.partitionBy(*milestone)  # a row per error code
+    rated = codes.withColumns({
+        "all_before": F.sum("errors_before").over(whole), "all_after": F.sum("errors_after").over(whole)
+    }).filter("all_before > 0 AND all_after > 0 AND error_code IS NOT NULL")
+    rate_before, rate_after = (F.col(f"errors_{x}") * 100.0 / F.col(f"all_{x}") for x in ("before", "after"))
+    return rated.select(
+        *milestone, "error_code", "errors_before", "errors_after", rate_before.alias("rate_before"), rate_after.alias("rate_after"),
+        F.try_divide(rate_after, rate_before).alias("growth"),
+    )
+
+
 def urgent_changes(view: DataFrame, progress: DataFrame, horizon_days: int = 30) -> DataFrame:
     """Unreviewed High/Medium changes of active bundles whose default date is 0..horizon days away."""
     soon = progress.filter(F.col("days").between(0, horizon_days)).select("bundle_id", "days")

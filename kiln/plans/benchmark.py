@@ -311,6 +311,27 @@ FROM g LEFT JOIN a ON query_tag = 'IT_BENCH_' || warehouse_name || '_' || concur
 """
 
 
+def achieved_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each level of a run really had so many queries in flight."""
+    return ops.achieved_concurrency(ops.distinct_results(read_table(spark, root, "benchmark_results")))
+
+
+ACHIEVED_CONCURRENCY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM benchmark_results),
+t AS (SELECT run_id, warehouse_type, concurrency_level, epoch_us(TRY_CAST(query_start AS TIMESTAMP)) AS b,
+             epoch_us(TRY_CAST(query_end AS TIMESTAMP)) AS e FROM d),
+g AS (SELECT run_id, warehouse_type, concurrency_level, count(*) FILTER (b <= e) AS queries,
+             count(*) - count(*) FILTER (b <= e) AS skipped,
+             sum(e - b) FILTER (b <= e) / nullif(max(e) FILTER (b <= e) - min(b) FILTER (b <= e), 0) AS avg_in_flight FROM t GROUP BY ALL),
+p AS (SELECT x.run_id, x.warehouse_type, x.concurrency_level, x.b, count(*) AS n
+      FROM (SELECT DISTINCT run_id, warehouse_type, concurrency_level, b FROM t WHERE b <= e) x
+      JOIN t y ON x.run_id = y.run_id AND x.warehouse_type = y.warehouse_type AND x.concurrency_level = y.concurrency_level
+              AND y.b <= x.b AND x.b < y.e GROUP BY ALL)
+SELECT run_id, warehouse_type, concurrency_level, queries, skipped, coalesce(max(n), 0) AS peak_in_flight, avg_in_flight
+FROM g LEFT JOIN p USING (run_id, warehouse_type, concurrency_level) GROUP BY ALL
+"""
+
+
 def distinct_filter_values(spark: SparkSession, root: str) -> DataFrame:
     registry = read_table(spark, root, "registry")
     raw = read_table(spark, root, "benchmark_results")

@@ -360,3 +360,65 @@ SELECT warehouse_name, warehouse_size, hour, statements,
        CASE WHEN es > 0 THEN ((qs * 100 * 200 + es) // (2 * es)) / 100.0 END AS queued_pct
 FROM g
 """
+
+
+def cost_estimate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether costs estimated from elapsed time hold against the metered bill."""
+    return ops.cost_estimate_audit(_log(spark, root), read_table(spark, root, "warehouse_metering"))
+
+
+COST_ESTIMATE_AUDIT_SQL = _ONCE + """
+, s AS (SELECT warehouse_name, warehouse_size, count(*) AS n, sum(total_elapsed_time) / 3600000 AS h
+        FROM q WHERE warehouse_name IS NOT NULL GROUP BY ALL),
+b AS (SELECT warehouse_name, warehouse_size, sum(running_seconds) / 3600 AS r, sum(credits_used) AS c
+      FROM warehouse_metering GROUP BY ALL),
+j AS (SELECT coalesce(s.warehouse_name, b.warehouse_name) AS warehouse_name, coalesce(s.warehouse_size, b.warehouse_size) AS warehouse_size,
+             coalesce(n, 0) AS statements, coalesce(h, 0) AS elapsed_hours, coalesce(r, 0) AS running_hours, coalesce(c, 0) AS metered_credits
+      FROM s FULL JOIN b ON s.warehouse_name IS NOT DISTINCT FROM b.warehouse_name
+                        AND s.warehouse_size IS NOT DISTINCT FROM b.warehouse_size),
+l AS (SELECT *, CASE warehouse_size WHEN 'X-Small' THEN 1.0 WHEN 'Small' THEN 2.0 WHEN 'Medium' THEN 4.0 WHEN 'Large' THEN 8.0
+                                    WHEN 'X-Large' THEN 16.0 END::DOUBLE AS listed_rate,
+             metered_credits / nullif(running_hours, 0) AS measured_rate FROM j)
+SELECT warehouse_name, warehouse_size, statements, elapsed_hours, listed_rate, listed_rate * elapsed_hours AS estimated_credits,
+       running_hours, metered_credits, measured_rate, measured_rate * elapsed_hours AS restated_credits
+FROM l
+"""
+
+
+def full_cost_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    """Who pays for the whole warehouse bill, at 3 dollars a credit."""
+    return ops.full_cost_chargeback(read_table(spark, root, "warehouse_metering"), read_table(spark, root, "query_attribution"), price=3.0)
+
+
+FULL_COST_CHARGEBACK_SQL = """
+WITH m AS (SELECT date_trunc('hour', start_time) AS hour, warehouse_name AS w, sum(credits_used) AS metered
+           FROM warehouse_metering GROUP BY ALL),
+a AS (SELECT date_trunc('hour', start_time) AS hour, warehouse_name AS w, query_tag AS tag,
+             coalesce(sum(credits_attributed_compute), 0) AS part FROM query_attribution GROUP BY ALL),
+h AS (SELECT hour, w, sum(part) AS whole FROM a GROUP BY ALL),
+p AS (SELECT a.hour, a.w, tag, false AS unused, part, CASE WHEN whole > 0 THEN metered * part / whole END AS charged
+      FROM a JOIN h ON a.hour = h.hour AND a.w IS NOT DISTINCT FROM h.w
+      LEFT JOIN m ON a.hour = m.hour AND a.w IS NOT DISTINCT FROM m.w
+      UNION ALL
+      SELECT m.hour, m.w, NULL, true, 0, metered FROM m LEFT JOIN h ON m.hour = h.hour AND m.w IS NOT DISTINCT FROM h.w
+      WHERE coalesce(whole, 0) <= 0)
+SELECT CAST(hour AS DATE) AS day, w AS warehouse_name, tag AS query_tag, unused, sum(part) AS attributed_credits,
+       coalesce(sum(charged), 0) AS charged_credits, 3 * coalesce(sum(charged), 0) AS cost_usd
+FROM p GROUP BY ALL
+"""
+
+
+def recurring_statement_cost(spark: SparkSession, root: str) -> DataFrame:
+    """What each recurring statement costs, whatever its literals."""
+    return ops.recurring_statement_cost(_log(spark, root), read_table(spark, root, "query_attribution"))
+
+
+RECURRING_STATEMENT_COST_SQL = _ONCE + r"""
+, a AS (SELECT query_id, sum(credits_attributed_compute) AS credits FROM query_attribution GROUP BY ALL),
+s AS (SELECT *, regexp_replace(regexp_replace(query_text, $$'[^']*'$$, '?', 'g'), '(^|[^\p{L}\p{Nd}_])\d+(\.\d+)?', '\1?', 'g') AS t FROM q),
+x AS (SELECT *, trim(regexp_replace(translate(regexp_replace(t, '\?([,\s]*\?)+', '?', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                              'abcdefghijklmnopqrstuvwxyz'), '\s+', ' ', 'g')) AS shape FROM s)
+SELECT shape, count(*) AS runs, count(DISTINCT user_name) AS users, count(error_code) AS errors,
+       sum(total_elapsed_time) / 1000 AS elapsed_seconds, coalesce(sum(credits), 0) AS credits, max(start_time) AS last_run
+FROM x LEFT JOIN a USING (query_id) GROUP BY shape
+"""

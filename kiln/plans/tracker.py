@@ -420,6 +420,65 @@ def bundle_exposure(spark: SparkSession, root: str) -> DataFrame:
     return det.bundle_exposure(_active(spark, root), _t(spark, root, "registry"), detections)
 
 
+def affected_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Which tables to look at for each announced change."""
+    return det.affected_objects(_log(spark, root), _t(spark, root, "detection_queries"), days=7, now=NOW)
+
+
+AFFECTED_OBJECTS_SQL = _WINDOW + r"""
+, u AS (SELECT DISTINCT bcr_id, query_id, start_time, user_name, query_text FROM m),
+o AS (SELECT * EXCLUDE query_text,
+             list_filter(regexp_extract_all(query_text, '(?i)\b(?:from|join)\s+[\p{L}\p{Nd}_$.]+\(?'), lambda x: NOT ends_with(x, '('))
+             || regexp_extract_all(query_text, '(?i)\b(?:into|update)\s+[\p{L}\p{Nd}_$.]+') AS used,
+             list_transform(regexp_extract_all(query_text, '(?i)([\p{L}\p{Nd}_$.]+)\s+as\s*\(', 1), lambda x: upper(x)) AS defined FROM u),
+n AS (SELECT DISTINCT * FROM (SELECT bcr_id, query_id, start_time, user_name, defined,
+                                     upper(regexp_extract(unnest(used), '\s([^\s]+)$', 1)) AS object_name FROM o)
+      WHERE NOT list_contains(defined, object_name))
+SELECT bcr_id, object_name, count(*) AS statements, count(DISTINCT user_name) AS users, max(start_time) AS last_run
+FROM n GROUP BY ALL
+"""
+
+
+def contradicted_signoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews to open again, as the log speaks against them."""
+    registry, assessments = _t(spark, root, "registry"), _t(spark, root, "assessments")
+    return det.contradicted_signoffs(assessments, registry, _log(spark, root), _t(spark, root, "detection_queries"), days=7, now=NOW)
+
+
+CONTRADICTED_SIGNOFFS_SQL = _WINDOW + """
+, u AS (SELECT DISTINCT bcr_id, query_id, start_time, user_name FROM m),
+c AS (SELECT bcr_id, count(*) AS matches, count(DISTINCT user_name) AS users, max(start_time) AS last_match FROM u GROUP BY ALL),
+t AS (SELECT bcr_id, min(title) AS title FROM registry GROUP BY ALL)
+SELECT assessment_id, a.bcr_id, title, owner, nonprod_status, prod_status, sign_off_date, coalesce(risk_accepted, false) AS risk_accepted,
+       matches, users, last_match
+FROM assessments a JOIN c ON a.bcr_id = c.bcr_id LEFT JOIN t ON a.bcr_id = t.bcr_id
+WHERE nonprod_status IN ('Confirmed Safe', 'N/A') OR prod_status IN ('Confirmed Safe', 'N/A')
+"""
+
+
+def bundle_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Errors that became more or less frequent when a bundle was enabled."""
+    return tr.bundle_regression(_t(spark, root, "registry"), _log(spark, root))
+
+
+BUNDLE_REGRESSION_SQL = _VIEW + r"""
+, f AS (SELECT bundle_id, unnest(['dbd', 'ebd', 'ge']) AS milestone, unnest([
+            first(dbd ORDER BY row_order) FILTER (trim(dbd) <> ''), first(ebd ORDER BY row_order) FILTER (trim(ebd) <> ''),
+            first(ge ORDER BY row_order) FILTER (trim(ge) <> '')]) AS text
+        FROM v WHERE unbundled IS NOT TRUE GROUP BY bundle_id),
+d AS (SELECT bundle_id, milestone, CAST(try_strptime(regexp_replace(trim(text), '^([A-Za-z]+ \d+)-\d+,', '\1,'),
+            ['%B %d, %Y', '%B %d %Y', '%b %d, %Y', '%b %d %Y', '%m/%Y', '%m/%d/%Y', '%Y-%m-%d']) AS DATE) AS day FROM f),
+q AS (SELECT DISTINCT query_id, CAST(start_time AS DATE) AS on_day, error_code FROM query_history),
+j AS (SELECT bundle_id, milestone, day, error_code, on_day < day AS early FROM d JOIN q ON on_day >= day - 30 AND on_day < day + 30),
+t AS (SELECT bundle_id, milestone, day, count(*) FILTER (early) AS b, count(*) FILTER (NOT early) AS a FROM j GROUP BY ALL),
+e AS (SELECT bundle_id, milestone, error_code, count(*) FILTER (early) AS eb, count(*) FILTER (NOT early) AS ea
+      FROM j WHERE error_code IS NOT NULL GROUP BY ALL)
+SELECT bundle_id, milestone, day AS milestone_date, error_code, eb AS errors_before, ea AS errors_after,
+       100.0::DOUBLE * eb / b AS rate_before, 100.0::DOUBLE * ea / a AS rate_after, (100.0::DOUBLE * ea / a) / nullif(100.0::DOUBLE * eb / b, 0) AS growth
+FROM e JOIN t USING (bundle_id, milestone) WHERE a > 0 AND b > 0
+"""
+
+
 def exposure_notices(spark: SparkSession, root: str) -> DataFrame:
     """Whom to tell about announced changes, and how soon they must act."""
     return det.exposure_notices(

@@ -62,6 +62,11 @@ QUERY_ATTRIBUTION = _struct(
     ("start_time", _TS), ("credits_attributed_compute", _D),
 )
 
+WAREHOUSE_METERING = _struct(
+    ("metering_id", _L), ("warehouse_name", _S), ("warehouse_size", _S), ("start_time", _TS),
+    ("running_seconds", _L), ("credits_used", _D),
+)
+
 STAGE_FILES = _struct(("name", _S), ("size", _L), ("md5", _S), ("last_modified", _S))
 
 DOC_PAGES = _struct(("url", _S), ("status", _I), ("body", _S), ("fetched_at", _TS))
@@ -111,6 +116,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "benchmark_results": BENCHMARK_RESULTS_RAW,
     "query_history": QUERY_HISTORY,
     "query_attribution": QUERY_ATTRIBUTION,
+    "warehouse_metering": WAREHOUSE_METERING,
     "stage_files": STAGE_FILES,
     "doc_pages": DOC_PAGES,
     "registry": REGISTRY,

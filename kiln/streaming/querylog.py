@@ -14,10 +14,11 @@ and adds nothing, so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.functions.columns import epoch_micros
 from kiln.operators import detection as det
 from kiln.operators.querylog import ACCOUNT_WIDE, snapshot_rows
 from kiln.session import cut_lineage
@@ -36,14 +37,6 @@ def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def utc_instant(ntz: Column) -> Column:
-    """A wall-clock ``timestamp_ntz`` as the UTC instant (``timestamp``), independent of session zone."""
-    days = F.datediff(F.to_date(ntz), F.lit("1970-01-01").cast("date")).cast("long")
-    secs = F.hour(ntz).cast("long") * 3600 + F.minute(ntz).cast("long") * 60 + F.second(ntz).cast("long")
-    micros = F.date_format(ntz, "SSSSSS").cast("long")
-    return F.timestamp_micros(days * F.lit(86_400_000_000) + secs * F.lit(1_000_000) + micros)
-
-
 def _existing(spark: SparkSession, table: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(table) if path_exists(spark, table) else None
 
@@ -107,7 +100,7 @@ def stream_error_rates(
     A day closes when the watermark (greatest start time seen minus
     ``lateness``) passes its end; rows later than that may be dropped.
     """
-    ev = stream.select("query_id", "error_code", utc_instant(F.col("start_time")).alias("_ts")).filter(
+    ev = stream.select("query_id", "error_code", F.timestamp_micros(epoch_micros(F.col("start_time"))).alias("_ts")).filter(
         F.col("query_id").isNotNull() & F.col("_ts").isNotNull()
     )
     ev = ev.withWatermark("_ts", lateness).dropDuplicates(["query_id", "_ts"])

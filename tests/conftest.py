@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "securities", "positions", "accounts", "benchmark_results", "query_history",
     "query_attribution", "stage_files", "doc_pages", "registry", "assessments",
-    "detection_queries", "detection_results", "bundle_feed",
+    "detection_queries", "detection_results", "bundle_feed", "warehouse_metering",
 ]
 
 

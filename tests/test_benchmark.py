@@ -26,6 +26,7 @@ CASES = [
     ("run_metadata", jobs.RUN_METADATA_SQL),
     ("benchmark_report", jobs.BENCHMARK_REPORT_SQL),
     ("benchmark_measured_cost", jobs.BENCHMARK_MEASURED_COST_SQL),
+    ("achieved_concurrency", jobs.ACHIEVED_CONCURRENCY_SQL),
     ("distinct_filter_values", jobs.DISTINCT_FILTER_VALUES_SQL),
 ]
 
@@ -109,3 +110,20 @@ def test_measured_cost_takes_exact_tags_only(spark):
     assert (row.attributed_queries, round(row.measured_cost_per_1000, 9)) == (4, 1.25)
     none = ops.measured_cost(ops.normalize_results(_raw(spark, [1.0], success="no")), attributed.filter("query_tag is null")).first()
     assert tuple(none)[3:] == (0, None, 0, 0.0, None)
+
+
+def test_queries_in_flight(spark):
+    def runs(level, *times):
+        return [
+            ("r", None, "WH", "STANDARD", level, "POINT_LOOKUP", i, begin, end, 1.0, "no", None, "MIXED")
+            for i, (begin, end) in enumerate((f"2026-01-01T00:00:{a}" if a else None, f"2026-01-01T00:00:{b}" if b else "soon") for a, b in times)
+        ]
+
+    rows = [
+        *runs(10, ("00", "04"), ("02", "06"), ("04", "08")), *runs(25, ("05", "04"), (None, "04"), ("05", None)), *runs(50, ("03", "03")),
+        *runs(75, ("00.1", "00.3"), ("00.2", "09"), ("07.5", "07.6"), ("07.55", "08")), *runs(None, ("00", "01")),
+    ]
+    found = ops.achieved_concurrency(ops.distinct_results(spark.createDataFrame(rows, BENCHMARK_RESULTS_RAW)))
+    got = {r.concurrency_level: (r.queries, r.skipped, r.peak_in_flight) for r in found.collect()}
+    assert got == {10: (3, 0, 2), 25: (0, 3, 0), 50: (1, 0, 0), 75: (4, 0, 3), None: (1, 0, 1)}
+    assert {r.concurrency_level: r.avg_in_flight for r in found.filter("concurrency_level <= 50").collect()} == {10: 1.5, 25: None, 50: None}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import re
 
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 
 from kiln.functions import text as tx
 from kiln.operators import briefs
-from kiln.operators.detection import detect_all, detection_summary
+from kiln.operators.detection import affected_objects, contradicted_signoffs, detect_all, detection_summary, rule_matches
+from kiln.sources.tables import ASSESSMENTS, REGISTRY
 
 # Made-up statements and patterns for the test.
 STATEMENTS = ["SELECT a FROM t", "copy c:\\data\\x", "Größe_1", "GRÖSSE 1", "100% of a_b", "a\nb", "", None, "x" * 500]
@@ -22,15 +25,61 @@ def matches(pattern: str, statement: str | None) -> bool:
     return statement is not None and re.fullmatch(regex, statement.lower(), re.DOTALL) is not None
 
 
+def log_of(spark, statements):
+    """A log of one statement a text, each by a user of its own."""
+    log = spark.createDataFrame([(str(i), text, f"u{i}") for i, text in enumerate(statements)], "query_id string, query_text string, user_name string")
+    return log.select("*", F.lit("2026-01-05").cast("timestamp_ntz").alias("start_time"), F.lit("w").alias("warehouse_name"))
+
+
 def test_patterns_match_as_plain_like(spark):
-    log = spark.createDataFrame([(str(i), text) for i, text in enumerate(STATEMENTS)], "query_id string, query_text string")
-    log = log.select("*", F.lit("2026-01-05").cast("timestamp_ntz").alias("start_time"), F.lit("u").alias("user_name"), F.lit("w").alias("warehouse_name"))
+    log = log_of(spark, STATEMENTS)
     rules = spark.createDataFrame([(p, p, True) for p in PATTERNS], "bcr_id string, pattern string, approved boolean")
     expected = {p: sum(matches(p, text) for text in STATEMENTS) for p in PATTERNS}
     assert {r.bcr_id: r.matches for r in detect_all(log, rules, days=None).collect()} == expected
     assert {r.bcr_id: r.affected_count for r in detection_summary(log, rules, days=None).collect()} == expected
 
 
+def test_many_patterns_are_looked_up_by_letters(spark):
+    statements = [*STATEMENTS, "😀ab 123", "select * from table_77 where id = 7007", "İstanbul straße", "aaaaaa", "table_1 Table_77"]
+    patterns = [*PATTERNS, "%😀ab%", "%i̇st%SSE", "%stras%", "aaa%aaa", "%aaaa%aaaa%", *[f"%TABLE_{i}%" for i in range(200)], *[f"%id = {i}%" for i in range(7000, 7010)]]
+    rules = spark.createDataFrame([(f"{p} {k}", p) for p in patterns for k in range(2)], "bcr_id string, pattern string")
+    found = rule_matches(log_of(spark, statements), rules, tried=0)
+    expected = {(f"{p} {k}", str(i)) for p in patterns for i, text in enumerate(statements) if matches(p, text) for k in range(2)}
+    rows = [(row.bcr_id, row.query_id) for row in found.collect()]
+    assert set(rows) == expected and len(rows) == len(expected)
+    named = rules.filter("pattern LIKE '%TABLE%'")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rule_matches(log_of(spark, statements), named, tried=0).explain()
+    assert "BroadcastHashJoin" in plan.getvalue() and "NestedLoop" not in plan.getvalue() and "Cartesian" not in plan.getvalue()
+
+
+def test_objects_of_matching_statements(spark):
+    # Made-up statements for the test.
+    statements = [
+        "with x as (select a from s.t) insert into u select * from x join f(1)", "UPDATE\n u set fromage = 1",
+        "select 'from q' from Größe$1 x where a.upfrom b", "select * from update v", "nothing", None, "from " + "x" * 50_000,
+    ]
+    rules = spark.createDataFrame([("a", "%"), ("a", "%from%"), ("b", "%zz%")], "bcr_id string, pattern string")
+    rows = {r.object_name: (r.bcr_id, r.statements, r.users) for r in affected_objects(log_of(spark, statements), rules, days=None).collect()}
+    assert rows == {name: ("a", n, n) for name, n in (("S.T", 1), ("U", 2), ("Q", 1), ("GRÖSSE$1", 1), ("UPDATE", 1), ("V", 1), ("X" * 50_000, 1))}
+
+
+def test_signoffs_that_the_log_contradicts(spark):
+    def review(number, bcr, nonprod, prod, accepted=None):
+        return (number, bcr, "b", nonprod, prod, None, "o", None, None, None, accepted, None, None, None)
+
+    reviews = spark.createDataFrame([
+        review(1, "a", "Confirmed Safe", None), review(2, "a", "confirmed safe", "N/A", True), review(3, "a", "Tested", None),
+        review(4, "b", "N/A", "N/A"), review(5, None, "N/A", "N/A"), review(6, "c", "N/A", None),
+    ], ASSESSMENTS)
+    registry = spark.createDataFrame([tuple({"bcr_id": "a", "title": "T"}.get(name) for name in REGISTRY.names)], REGISTRY)
+    rules = spark.createDataFrame([("a", "%ONE%"), ("a", "%o%"), ("b", "%zz%"), ("c", "two")], "bcr_id string, pattern string")
+    found = contradicted_signoffs(reviews, registry, log_of(spark, ["one", "Two", None]), rules, days=None).collect()
+    assert sorted((r.assessment_id, r.title, r.risk_accepted, r.matches, r.users) for r in found) == [
+        (1, "T", False, 2, 2), (2, "T", True, 2, 2), (6, None, False, 1, 1)
+    ]
+
+
 CHANGE = "bcr_id string, title string, category string, effective_impact string, ebd string, description string"
 
 

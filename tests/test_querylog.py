@@ -3,16 +3,18 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from kiln.functions.statements import statement_shape
 from kiln.operators import querylog as ops
 from kiln.plans import querylog as jobs
-from kiln.sources.tables import QUERY_HISTORY, REGRESSION_SNAPSHOTS
+from kiln.sources.tables import QUERY_ATTRIBUTION, QUERY_HISTORY, REGRESSION_SNAPSHOTS, WAREHOUSE_METERING
 from tests.compare import assert_matches
 
 NAMES = [
     "load_timings", "load_summary", "load_detail", "attributed_credits", "reconcile_credits",
     "service_credits_by_type", "top_service_cost_loads", "recent_loads", "tag_cost_summary", "tag_credit_share", "daily_credit_bill",
-    "optimal_load_size", "error_spike_causes",
+    "optimal_load_size", "error_spike_causes", "cost_estimate_audit", "full_cost_chargeback", "recurring_statement_cost",
     "scan_query_history", "daily_error_rate", "error_rate_anomalies", "snapshot_error_rates",
     "snapshot_series", "with_dense_id", "queue_pressure",
 ]
@@ -151,3 +153,37 @@ def test_snapshots_read_only_missing_days(spark, root, tmp_dir):
     plan = again._jdf.queryExecution().executedPlan().toString()
     assert plan.count("GreaterThanOrEqual(start_time") == 1 and "GreaterThanOrEqual(start_time,2025-12-20T00:00)" in plan
     assert sorted(map(str, again.collect())) == sorted(map(str, stored.collect())) and stored.count() == 30
+
+
+def test_statements_with_other_literals_share_a_shape(spark):
+    texts = {
+        "SELECT a1 FROM t WHERE id IN (1, 22) AND n = 'it''s'": "select a1 from t where id in (?) and n = ?",
+        "x = 1.5\t- 2.5.7  ": "x = ? - ?.?",
+        "É = 'a\nb', 'open": "É = ?, 'open",
+        "v(" + ", ".join(map(str, range(20_000))) + ")": "v(?)",
+        "": "", None: None,
+    }
+    rows = spark.createDataFrame([(text, shape) for text, shape in texts.items()], "text string, shape string")
+    assert [r.got for r in rows.select("shape", statement_shape(F.col("text")).alias("got")).collect()] == list(texts.values())
+
+
+def test_idle_hours_are_charged_and_all_charges_add_up(spark):
+    t = dt.datetime(2026, 1, 5, 10)
+    hours = [(i, w, "Small", t + dt.timedelta(hours=h), 3600, c) for i, (w, h, c) in enumerate([("W", 0, 0.4), ("W", 0, 0.6), ("W", 1, 2.0), (None, 0, 4.0)])]
+    used = [("q", tag, w, t + dt.timedelta(minutes=m), c) for tag, w, m, c in [
+        ("team_a", "W", 5, 0.3), (None, "W", 50, 0.1), ("", "W", 70, None), ("late", "W", 200, 1.0), ("x", None, 1, 5.0)
+    ]]
+    out = ops.full_cost_chargeback(spark.createDataFrame(hours, WAREHOUSE_METERING), spark.createDataFrame(used, QUERY_ATTRIBUTION))
+    rows = {(r.warehouse_name, r.query_tag, r.unused): (r.attributed_credits, round(r.charged_credits, 9)) for r in out.collect()}
+    assert rows == {
+        ("W", "team_a", False): (0.3, 0.75), ("W", None, False): (0.1, 0.25), ("W", "", False): (0.0, 0.0),
+        ("W", "late", False): (1.0, 0.0), ("W", None, True): (0.0, 2.0), (None, "x", False): (5.0, 4.0),
+    }
+
+
+def test_estimates_are_restated_at_the_measured_rate(spark):
+    t = dt.datetime(2026, 1, 5, 10)
+    log = spark.createDataFrame([_log_row("a", t, size="Small", elapsed=36_000_000)] * 2 + [_log_row("b", t, size=None, elapsed=None)], QUERY_HISTORY)
+    bill = spark.createDataFrame([(1, "WH", "Small", t, 14_400, 10.0), (2, "WH", None, t, 0, 1.0)], WAREHOUSE_METERING)
+    rows = {r.warehouse_size: tuple(r)[2:] for r in ops.cost_estimate_audit(log, bill).collect()}
+    assert rows == {"Small": (1, 10.0, 2.0, 20.0, 4.0, 10.0, 2.5, 25.0), None: (1, 0.0, None, None, 0.0, 1.0, None, None)}

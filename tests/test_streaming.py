@@ -55,7 +55,8 @@ def test_stream_closed_days_equal_batch_totals(spark, root, tmp_dir):
     got = out.select("snapshot_date", "total_queries", "error_count", "error_rate")
     latest = pc.max(table.column("start_time")).as_py()
     watermark = latest - dt.timedelta(hours=6)
-    batch = qlog.daily_error_totals(read_table(spark, root, "query_history"), watermark.date(), days=400)
+    closed = [watermark.date() - dt.timedelta(days=n) for n in range(1, 401)]
+    batch = qlog.daily_error_totals(read_table(spark, root, "query_history"), closed)
     want = batch.select("snapshot_date", "total_queries", "error_count", "error_rate")
     assert got.count() > 0
     assert rows_of(got) == rows_of(want)

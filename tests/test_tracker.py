@@ -17,7 +17,7 @@ WITH_SQL = [
     "registry_view", "filter_changes", "status_counts", "triage_order", "category_breaks",
     "bundle_impact_counts", "enrichment_candidates", "flag_polluted", "brief_candidates",
     "resolve_documents", "detect_all", "run_detection", "detection_summary", "detection_history",
-    "detection_trend", "export_reviews_csv",
+    "detection_trend", "export_reviews_csv", "affected_objects", "contradicted_signoffs", "bundle_regression",
 ]
 
 SMOKE = [
@@ -320,3 +320,22 @@ def test_notices_name_each_users_affected_statements(spark, root):
     assert {r.user_name: tuple(r)[1:] for r in jobs.exposure_notices(spark, root).collect()} == expected and expected
     affected = {r.bcr_id for r in jobs.detect_all(spark, root).collect() if r.affected}
     assert {change for changes, *_ in expected.values() for change in changes} == affected
+
+
+def test_errors_before_and_after_a_milestone(spark):
+    def change(bcr, dbd, ebd=None, unbundled=False, impact="High"):
+        known = {"bcr_id": bcr, "bundle_id": "b", "dbd": dbd, "ebd": ebd, "unbundled": unbundled, "impact_default": impact}
+        return tuple(known.get(name) for name in REGISTRY.names)
+
+    registry = spark.createDataFrame([
+        change("1", " ", "soon"), change("2", "January 5-7, 2026"), change("3", "May 1, 2025", impact="Low"), change("0", "May 2, 2025", unbundled=True),
+    ], REGISTRY)
+    statements = [("2025-12-06", 2, 400, "E"), ("2026-01-05", 3, 100, "E"), ("2026-02-03", 1, 0, "N"), ("2025-12-05", 9, 9, "E"), ("2026-02-04", 9, 9, "E")]
+    log = [
+        (f"{day} {i}", dt.datetime.fromisoformat(day), code if i < errors else None)
+        for day, errors, total, code in statements for i in range(max(errors, total) - (day == "2026-01-05"))
+    ]
+    log = spark.createDataFrame(log + log[:5], "query_id string, start_time timestamp_ntz, error_code string")
+    found = {r.error_code: tuple(r)[:3] + tuple(r)[4:] for r in tr.bundle_regression(registry, log).collect()}
+    key = ("b", "dbd", dt.date(2026, 1, 5))
+    assert found == {"E": (*key, 2, 3, 0.5, 3.0, 6.0), "N": (*key, 0, 1, 0.0, 1.0, None)}
