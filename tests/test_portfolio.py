@@ -5,12 +5,15 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from kiln.operators import portfolio as ops
+from kiln.operators.benchmark import achieved_concurrency
 from kiln.plans import portfolio as jobs
+from kiln.plans.lookups import lookup_benchmark_run, timed_lookups
 from kiln.sources import files
-from kiln.sources.tables import POSITIONS, SECURITIES, read_table
+from kiln.sources.tables import BENCHMARK_RESULTS, POSITIONS, SECURITIES, read_table
 from tests.compare import assert_matches, rows_of
 
 
@@ -143,3 +146,15 @@ def test_single_positions_are_found_without_reading_all_files(spark, root, tmp_d
     wanted = positions.agg(F.percentile_approx("position_id", 0.4)).first()[0]
     found = stored.filter(F.col("position_id") == wanted)
     assert scanned_rows(found) <= positions.count() / 4 and found.count() == 1
+
+
+def test_lookups_are_timed_on_both_layouts_and_failures_recorded(spark, root):
+    results = lookup_benchmark_run(spark, root, levels=(1, 3), requests=4)
+    assert results.columns == BENCHMARK_RESULTS.names
+    groups = {(r.warehouse_type, r.concurrency_level): r.queries for r in achieved_concurrency(results).collect()}
+    assert groups == {(kind, level): 4 for kind in ("STANDARD", "INTERACTIVE") for level in (1, 3)}
+    assert results.filter("success AND error_message IS NULL AND latency_ms > 0").count() == 16
+    broken = spark.range(1).withColumnRenamed("id", "other")
+    request = Row(account_id=1, trade_date="2026-01-05", query_type="POINT_LOOKUP")
+    (row,) = timed_lookups({"STANDARD": ("broken", broken, broken)}, [request], [1])
+    assert row[-3] is False and "account_id" in row[-2]
