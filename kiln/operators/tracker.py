@@ -325,12 +325,9 @@ def bundle_milestones(registry: DataFrame) -> DataFrame:
         F.min(F.when(~is_blank(F.col(c)), F.struct(*[x.alias(f"k{i}") for i, x in enumerate(order)], F.col(c).alias("text"))))["text"].alias(c)
         for c in MILESTONES
     ]
-    dates = registry.filter(not_true(F.col("unbundled"))).groupBy("bundle_id").agg(*firsts).unpivot(
-        ["bundle_id"], list(MILESTONES), "milestone", "text"
-    )
-    return dates.select("bundle_id", "milestone", tx.parse_free_date(tx.first_day(F.col("text"))).alias("milestone_date")).filter(
-        "milestone_date IS NOT NULL"
-    )
+    texts = registry.filter(not_true(F.col("unbundled"))).groupBy("bundle_id").agg(*firsts)
+    dates = texts.select("bundle_id", *[tx.parse_free_date(tx.first_day(F.col(c))).alias(c) for c in MILESTONES])
+    return dates.unpivot(["bundle_id"], list(MILESTONES), "milestone", "milestone_date").filter("milestone_date IS NOT NULL")
 
 
 def bundle_regression(registry: DataFrame, log: DataFrame, days: int = 30) -> DataFrame:
