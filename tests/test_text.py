@@ -82,6 +82,11 @@ def test_sql_keywords(spark):
     assert one(spark, tx.sql_keywords, "What you need to do: nothing") == []
 
 
+def test_sql_keywords_of_very_long_sections(spark):
+    d = "What you need to do: " + "join show_ " * 50_000 + "SHOW \n b"
+    assert one(spark, tx.sql_keywords, d) == ["SHOW \n b"]
+
+
 def test_strip_code_fences(spark):
     for reply, text in {
         "```sql\nSELECT 11\n```": "SELECT 11", " ```\nA: b\nC: d\n``` \n": "A: b\nC: d", "SELECT `a`\n\nFROM t": "SELECT `a`\n\nFROM t",
