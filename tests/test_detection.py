@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions import text as tx
 from kiln.operators import briefs
+from kiln.operators import detection as det
 from kiln.operators.detection import affected_objects, contradicted_signoffs, detect_all, detection_summary, rule_matches
 from kiln.sources.tables import ASSESSMENTS, REGISTRY
 
@@ -80,6 +81,21 @@ def test_signoffs_that_the_log_contradicts(spark):
     ]
 
 
+# Reports on a log, rules and empty tables by their columns.
+REPORTS = {
+    "detect_all": lambda log, rules, empty: detect_all(log, rules, days=None),
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_statements_are_not_paired_with_every_change(spark, name):
+    rules = spark.createDataFrame([(f"c{i}", "%from%") for i in range(30)], "bcr_id string, pattern string")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        REPORTS[name](log_of(spark, STATEMENTS), rules, lambda columns: spark.createDataFrame([], columns)).explain("formatted")
+    shuffles = [step for step in plan.getvalue().split("\n\n") if "Exchange" in step.lstrip().split("\n")[0]]
+    assert shuffles and not any("bcr_id" in step and "query_id" in step for step in shuffles)
+
+
 CHANGE = "bcr_id string, title string, category string, effective_impact string, ebd string, description string"
 
 
