@@ -84,6 +84,7 @@ def test_signoffs_that_the_log_contradicts(spark):
 # Reports on a log, rules and empty tables by their columns.
 REPORTS = {
     "detect_all": lambda log, rules, empty: detect_all(log, rules, days=None),
+    "bundle_exposure": lambda log, rules, empty: det.bundle_exposure(empty("bundle_id string"), empty(REGISTRY), detect_all(log, rules, days=None)),
 }
 
 
