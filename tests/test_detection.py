@@ -85,6 +85,7 @@ def test_signoffs_that_the_log_contradicts(spark):
 REPORTS = {
     "detect_all": lambda log, rules, empty: detect_all(log, rules, days=None),
     "bundle_exposure": lambda log, rules, empty: det.bundle_exposure(empty("bundle_id string"), empty(REGISTRY), detect_all(log, rules, days=None)),
+    "affected_objects": lambda log, rules, empty: affected_objects(log, rules, days=None),
 }
 
 
