@@ -87,6 +87,7 @@ REPORTS = {
     "bundle_exposure": lambda log, rules, empty: det.bundle_exposure(empty("bundle_id string"), empty(REGISTRY), detect_all(log, rules, days=None)),
     "affected_objects": lambda log, rules, empty: affected_objects(log, rules, days=None),
     "contradicted_signoffs": lambda log, rules, empty: contradicted_signoffs(empty(ASSESSMENTS), empty(REGISTRY), log, rules, days=None),
+    "exposure_notices": lambda log, rules, empty: det.exposure_notices(log, rules, empty(REGISTRY), empty("bundle_id string, days int"), days=None),
 }
 
 
