@@ -100,6 +100,15 @@ def test_statements_are_not_paired_with_every_change(spark, name):
     assert shuffles and not any("bcr_id" in step and "query_id" in step for step in shuffles)
 
 
+def test_summaries_keep_the_matches_of_a_shared_pattern_once(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(det, "cut_lineage", lambda rows: kept.append(rows.count()) or rows)
+    rules = spark.createDataFrame([(f"c{i}", "%a%", "x") for i in range(30)], "bcr_id string, pattern string, detection_sql string")
+    log = log_of(spark, ["a", "b", "A b"])
+    found = detection_summary(log.unionByName(log), rules, days=None)
+    assert kept == [2] and {(r.bcr_id, r.affected_count) for r in found.collect()} == {(f"c{i}", 2) for i in range(30)}
+
+
 CHANGE = "bcr_id string, title string, category string, effective_impact string, ebd string, description string"
 
 
