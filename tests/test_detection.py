@@ -14,7 +14,7 @@ from kiln.functions import text as tx
 from kiln.operators import briefs
 from kiln.operators import detection as det
 from kiln.operators.detection import affected_objects, contradicted_signoffs, detect_all, detection_summary, rule_matches
-from kiln.sources.tables import ASSESSMENTS, REGISTRY
+from kiln.sources.tables import ASSESSMENTS, DETECTION_RESULTS, REGISTRY
 
 # Made-up statements and patterns for the test.
 STATEMENTS = ["SELECT a FROM t", "copy c:\\data\\x", "Größe_1", "GRÖSSE 1", "100% of a_b", "a\nb", "", None, "x" * 500]
@@ -107,6 +107,8 @@ def test_summaries_keep_the_matches_of_a_shared_pattern_once(spark, monkeypatch)
     log = log_of(spark, ["a", "b", "A b"])
     found = detection_summary(log.unionByName(log), rules, days=None)
     assert kept == [2] and {(r.bcr_id, r.affected_count) for r in found.collect()} == {(f"c{i}", 2) for i in range(30)}
+    recorded = det.record_detections(spark.createDataFrame([], DETECTION_RESULTS), found, rules, "u", "2026-01-10")
+    assert sorted((r.result_id, r.affected_count) for r in recorded.collect()) == [(i, 2) for i in range(1, 31)]
 
 
 CHANGE = "bcr_id string, title string, category string, effective_impact string, ebd string, description string"
