@@ -135,26 +135,28 @@ def stream_detect_all(
 
     Each micro-batch stores its new matches in a folder of its own and adds their
     counts to the result of the batch before, so its work doesn't grow with what is
-    stored.  A replayed batch replaces both and doesn't see its earlier matches, so
+    stored.  Changes with the same patterns share their matches.  A replayed batch replaces both and doesn't see its earlier matches, so
     nothing is counted twice or lost.
     """
     rs = cut_lineage(det.active_rules(rules).select("bcr_id", "pattern"))
+    sets = cut_lineage(det.rule_sets(rs))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        stmts = batch.filter(F.col("query_id").isNotNull())
-        m = det.rule_matches(stmts, rs).select("bcr_id", "query_id", "start_time")
-        m = cut_lineage(m.dropDuplicates(["bcr_id", "query_id"]).withColumn(DAY, F.to_date("start_time")))
+        stmts = batch.filter(F.col("query_id").isNotNull()).select("query_id", "start_time", "query_text")
+        m = det.rule_set_matches(stmts, sets).select("rule_set", "query_id", "start_time")
+        m = cut_lineage(m.dropDuplicates(["rule_set", "query_id"]).withColumn(DAY, F.to_date("start_time")))
         new = m
         if batch_id > 0:
             stored = s.read.schema(m.schema.add(BATCH, "long")).parquet(matches_table)
-            seen = _of_days(stored, m).filter(F.col(BATCH) < batch_id).select("bcr_id", "query_id")
-            new = m.join(seen, ["bcr_id", "query_id"], "left_anti")
+            seen = _of_days(stored, m).filter(F.col(BATCH) < batch_id).select("rule_set", "query_id")
+            new = m.join(seen, ["rule_set", "query_id"], "left_anti")
         target = f"{matches_table}/{BATCH}={batch_id}"
         new.write.mode("overwrite").partitionBy(DAY).parquet(target)
-        counts = s.read.schema(m.schema).parquet(target).groupBy("bcr_id").agg(
+        counts = s.read.schema(m.schema).parquet(target).groupBy("rule_set").agg(
             F.count("query_id").alias("matches"), F.max("start_time").alias("last_match")
         )
+        counts = sets.join(counts, "rule_set").drop("rule_set")
         if batch_id > 0:
             counts = counts.unionByName(s.read.parquet(f"{result_table}/batch={batch_id - 1}"))
         total = counts.groupBy("bcr_id").agg(F.sum("matches").alias("matches"), F.max("last_match").alias("last_match"))

@@ -15,6 +15,7 @@ from kiln.operators import briefs
 from kiln.operators import detection as det
 from kiln.operators.detection import affected_objects, contradicted_signoffs, detect_all, detection_summary, rule_matches
 from kiln.sources.tables import ASSESSMENTS, DETECTION_RESULTS, REGISTRY
+from kiln.streaming import querylog as sq
 
 # Made-up statements and patterns for the test.
 STATEMENTS = ["SELECT a FROM t", "copy c:\\data\\x", "Größe_1", "GRÖSSE 1", "100% of a_b", "a\nb", "", None, "x" * 500]
@@ -111,6 +112,15 @@ def test_summaries_keep_the_matches_of_a_shared_pattern_once(spark, monkeypatch)
     assert sorted((r.result_id, r.affected_count) for r in recorded.collect()) == [(i, 2) for i in range(1, 31)]
 
 
+def test_a_stream_stores_the_matches_of_a_shared_pattern_once(spark, tmp_dir):
+    log, matches, result, checkpoint = (os.path.join(tmp_dir, name) for name in ("log", "matches", "result", "checkpoint"))
+    log_of(spark, ["a", "b", "A b"]).write.parquet(log)
+    rules = spark.createDataFrame([(f"c{i}", "%a%") for i in range(30)], "bcr_id string, pattern string")
+    found = sq.stream_detect_all(spark, sq.read_log_stream(spark, log), rules, matches, result, checkpoint)
+    assert {(r.bcr_id, r.matches) for r in found.collect()} == {(f"c{i}", 2) for i in range(30)}
+    assert spark.read.parquet(matches).count() == 2
+
+
 CHANGE = "bcr_id string, title string, category string, effective_impact string, ebd string, description string"
 
 
