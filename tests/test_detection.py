@@ -112,6 +112,25 @@ def test_summaries_keep_the_matches_of_a_shared_pattern_once(spark, monkeypatch)
     assert sorted((r.result_id, r.affected_count) for r in recorded.collect()) == [(i, 2) for i in range(1, 31)]
 
 
+def test_counts_shuffle_no_matches_and_spread_the_log(spark):
+    rules = spark.createDataFrame([(f"c{i}", f"%{i}%") for i in range(30)], "bcr_id string, pattern string")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        detect_all(log_of(spark, STATEMENTS), rules, days=None).explain("formatted")
+    steps = plan.getvalue().split("\n\n")
+    shuffles = [step for step in steps if "Exchange" in step.lstrip().split("\n")[0]]
+    assert any("hashpartitioning(query_id" in step for step in shuffles)
+    # Matches are counted before they are sent on.
+    assert not any("rule_set" in step and "query_id" in step for step in shuffles)
+
+
+def test_copies_and_varied_rows_of_a_statement_count_once(spark):
+    texts = ["a b", "a b", "a c", None, "b"]
+    log = log_of(spark, texts).withColumn("query_id", F.when(F.col("user_name") != "u4", "q"))
+    rules = spark.createDataFrame([("one", "%a%"), ("two", "%a%"), ("two", "%b%"), ("none", "%zz%")], "bcr_id string, pattern string")
+    assert {r.bcr_id: r.matches for r in detect_all(log, rules, days=None).collect()} == {"one": 1, "two": 2, "none": 0}
+    assert {r.bcr_id: r.affected_count for r in detection_summary(log, rules, days=None).collect()} == {"one": 2, "two": 3, "none": 0}
+
+
 def test_a_stream_stores_the_matches_of_a_shared_pattern_once(spark, tmp_dir):
     log, matches, result, checkpoint = (os.path.join(tmp_dir, name) for name in ("log", "matches", "result", "checkpoint"))
     log_of(spark, ["a", "b", "A b"]).write.parquet(log)
