@@ -131,6 +131,17 @@ def test_copies_and_varied_rows_of_a_statement_count_once(spark):
     assert {r.bcr_id: r.affected_count for r in detection_summary(log, rules, days=None).collect()} == {"one": 2, "two": 3, "none": 0}
 
 
+def test_examples_are_the_latest_however_far_back(spark):
+    log = log_of(spark, [f"{'rare' if i in (3, 700) else 'often'} {i}" for i in range(1000)])
+    log = log.withColumn("start_time", F.expr("timestamp_ntz'2026-01-05' + make_dt_interval(0, 0, int(query_id))"))
+    log = log.unionByName(log.filter("query_id = '999'")).unionByName(log.limit(1).withColumn("start_time", F.lit(None).cast("timestamp_ntz")))
+    sets = det.rule_sets(spark.createDataFrame([("a", "%often%"), ("b", "%rare%"), ("c", "%zz%")], "bcr_id string, pattern string"))
+    found = det.latest_examples(log, sets, pairs=30).collect()
+    assert sorted((r.rule_set[0], r._r, r.t) for r in found) == [
+        ("%often%", 1, "often 999"), ("%often%", 2, "often 998"), ("%often%", 3, "often 997"), ("%rare%", 1, "rare 700"), ("%rare%", 2, "rare 3")
+    ]
+
+
 def test_a_stream_stores_the_matches_of_a_shared_pattern_once(spark, tmp_dir):
     log, matches, result, checkpoint = (os.path.join(tmp_dir, name) for name in ("log", "matches", "result", "checkpoint"))
     log_of(spark, ["a", "b", "A b"]).write.parquet(log)
