@@ -143,6 +143,28 @@ def test_a_clean_stage_is_parsed_once_a_call(spark, tmp_dir, monkeypatch):
     assert spark.read.parquet(os.path.join(tmp_dir, "table_rejects")).count() == 0
 
 
+def test_a_sizing_run_spreads_a_payload_of_one_file_over_all_cores(spark, tmp_dir):
+    rows = spark.range(1000).select("id", F.col("id").cast("decimal(12,2)").alias("money")).coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    done = jobs.sizing_run(spark, rows, rows.schema, tmp_dir, sizes={"SMALL": {}}, runs=2, spread_rows=1000)
+    assert [(row.run, row.rows_loaded, row.target_rows) for row in done["loads"].orderBy("run").collect()] == [(1, 1000, 1000), (2, 1000, 2000)]
+    assert {row.files_loaded for row in done["loads"].collect()} == {2 * cores}
+    assert _same_rows(spark.read.parquet(os.path.join(tmp_dir, "target_small")), rows.unionByName(rows))
+
+
+def test_loads_of_an_unload_keep_every_value(spark, tmp_dir):
+    numbers = ["0", "-0.000000000000000001", "0.000000000000000001", "99999999999999999999.999999999999999999", "-1234567.5", "1000", None]
+    days = ["0001-01-01", "1582-10-15", "1969-12-31", "2024-02-29", "9999-12-31", "2026-01-05", None]
+    rows = spark.createDataFrame(list(zip(numbers, days)), "number string, day string").select(
+        F.col("number").cast("decimal(38,18)").alias("exact"), F.col("number").cast("double").alias("rough"), F.col("day").cast("date").alias("day"),
+        F.col("day").cast("timestamp_ntz").alias("at"), F.col("number").cast("decimal(38,18)").isNull().alias("none"),
+    )
+    stage, table = os.path.join(tmp_dir, "stage"), os.path.join(tmp_dir, "table")
+    files.unload_csv(rows, stage)
+    assert files.bulk_load(spark, stage, table, rows.schema, options=files.UNLOADED).first().rows_loaded == len(numbers)
+    assert _same_rows(spark.read.parquet(table), rows)
+
+
 def test_listings_and_previews_show_what_is_there(spark, tmp_dir):
     # Made-up files for the test, a hidden one and one in a folder among them.
     os.makedirs(os.path.join(tmp_dir, "stage", "deep"))
